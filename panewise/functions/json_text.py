@@ -1,17 +1,30 @@
 """Strict JSON as column expressions.
 
-Spark's parsers stop after the first value and ignore what follows, so ``{...}{...}`` would pass
-for one object. The text is therefore parsed as the first element of an array whose second
-element is a seal: the seal comes out in second place only if the text is exactly one value.
+``from_json`` is Spark's fastest parser, but it ignores text after the first value and turns any
+value into a string. There are therefore two readings. The quick one uses ``from_json`` and says
+whether those two habits can have played a part. The exact one goes through a variant, which
+keeps JSON types, and is several times slower.
 """
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
-from panewise.schemas import BIGINT, DOUBLE, STRING
+from panewise.schemas import BIGINT, DOUBLE, STRING, record
+
+_UNREADABLE = "_unreadable"
+_STRICT = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _UNREADABLE,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+# What ``from_json`` puts into a string field that holds an array, object, number or boolean.
+_OTHER_TYPE_AS_TEXT = r'\A(?:[\[{"]|(?:true|false|[-+.\deE]++)\z)'
 
 # Drawn at random, so that no sender can forge it.
 _SEAL = f"seal{uuid.uuid4().hex}"
@@ -22,31 +35,54 @@ def encode_object(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
 
 
+def parse_quickly(text: Column, schema: StructType) -> Column:
+    """The quick reading as a struct, to be trusted only if it :func:`is_certain`.
+
+    It is tried on texts whose only closing brace is their last byte: nothing can follow there.
+    """
+    closes_last = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    is_flat = text.startswith("{") & closes_last & F.is_valid_utf8(text)
+    return F.when(is_flat, F.from_json(text, record(schema, **{_UNREADABLE: STRING}), _STRICT))
+
+
+def is_certain(quick: Column, schema: StructType) -> Column:
+    """Whether a quick reading met no fault, and none of its strings can be a converted value."""
+    true_strings = [
+        quick[field.name].isNull() | ~quick[field.name].rlike(_OTHER_TYPE_AS_TEXT)
+        for field in schema
+        if field.dataType == STRING
+    ]
+    return reduce(and_, true_strings, quick.isNotNull() & quick[_UNREADABLE].isNull())
+
+
 def parse_sealed(text: Column) -> Column:
-    """The sealed text as a variant, for :func:`unseal`; null if it cannot be an object."""
+    """The exact reading, for :func:`unseal`; null if the text cannot be an object.
+
+    The text is parsed as the start of an array that ends with a seal. The seal comes out in
+    second place only if the text is exactly one value.
+    """
     opens_object = text.startswith("{") | text.rlike(r"\A[ \t\r\n]*+\{")
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":1}}]'))
     return F.when(opens_object & F.is_valid_utf8(text), F.try_parse_json(sealed))
 
 
-def unseal(parsed: Column) -> Column:
-    """The object as a variant if the text was exactly one JSON object, else null."""
-    intact = F.try_variant_get(parsed, f"$[1].{_SEAL}", "variant").isNotNull()
-    return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
+def unseal(sealed: Column) -> Column:
+    """The object as a map of variants if the text was exactly one JSON object, else null."""
+    intact = F.try_variant_get(sealed, f"$[1].{_SEAL}", "bigint").isNotNull()
+    return F.when(intact, F.try_variant_get(sealed, "$[0]", "map<string, variant>"))
 
 
-def typed_field(document: Column, name: str, kind: DataType) -> Column:
-    """A top-level field of a variant object if it has the JSON type of ``kind``, else null.
+def typed_value(value: Column, kind: DataType) -> Column:
+    """A variant as ``kind`` if it has that JSON type, else null.
 
     Nothing is converted: ``"20"`` and ``3.5`` are not integers, and ``17`` is not a string.
     """
-    value = F.try_variant_get(document, f"$['{name}']", "variant")
     if kind == DOUBLE:
         matches = json_type(value) == "number"
     elif kind in (STRING, BIGINT):
         matches = F.schema_of_variant(value) == kind.simpleString().upper()
     else:
-        raise TypeError(f"field {name} must be string, bigint or double, not {kind.simpleString()}")
+        raise TypeError(f"a field must be string, bigint or double, not {kind.simpleString()}")
     return F.when(matches, value.try_cast(kind))
 
 

@@ -8,6 +8,7 @@ from panewise.operators import checks, decoding
 from panewise.operators.ordering import with_sort_position
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid
 from panewise.schemas import BIGINT, STRING, record
+from panewise.sources.filesystem import rewriter
 from panewise.sources.lines import read_lines
 from panewise.sources.quarantine import LINE_EVIDENCE, screened
 
@@ -32,7 +33,7 @@ def sort_results(
     keep = ["date", "file_name", "split_start", "raw_line"]
     with screened(checked, keep, LINE_EVIDENCE, quarantine, reused=True) as lines:
         report = with_sort_position(lines, "date").select(REPORT.names).orderBy(*_REPORT_ORDER)
-        report.write.mode("overwrite").parquet(report_path)
+        rewriter(report, report_path).parquet(report_path)
 
 
 def read_report(spark: SparkSession, path: str, fields: StructType | None = None) -> DataFrame:

@@ -1 +1 @@
-"""Models learned from stored events: predictions, forecasts and baselines."""
+"""What can be learned from stored events: baselines, predictions, forecasts and anomalies."""

@@ -62,12 +62,11 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
 def profile_fields(lines: DataFrame) -> DataFrame:
     """Every top-level key and JSON type in the lines, with how often and where it occurs."""
-    entries = F.posexplode_outer(F.col("document").cast("map<string, variant>"))
+    entries = F.posexplode_outer("document")
     # Each object has one leading row, even an empty one. Counting those gives the number of
     # objects without parsing the lines a second time.
     profile = (
-        decoding.parse_documents(lines, "raw_line")
-        .where(F.isnotnull("document"))
+        decoding.only_objects(lines, "raw_line")
         .select("line_id", "file_name", entries.alias("place", "field_name", "value"))
         .groupBy("field_name", json_text.json_type(F.col("value")).alias("json_type"))
         .agg(

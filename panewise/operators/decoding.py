@@ -20,12 +20,11 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(row)))
 
 
-def parse_documents(frame: DataFrame, text: str) -> DataFrame:
-    """Add ``document``: the named column as a variant, null unless exactly one JSON object."""
-    # Without this an object that repeats a key is refused; with it the last value counts.
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = evaluate_once(frame, sealed=json_text.parse_sealed(F.col(text).cast("string")))
-    return evaluate_once(parsed, document=json_text.unseal(F.col("sealed"))).drop("sealed")
+def only_objects(frame: DataFrame, text: str) -> DataFrame:
+    """The rows whose text is exactly one JSON object, with ``document``: a map of its fields."""
+    parsed = _parse_exactly(frame, F.col(text).cast("string"))
+    if_present = F.when(F.isnotnull("document"), F.array("document"))
+    return parsed.withColumn("document", F.explode(if_present))
 
 
 def decode(frame: DataFrame, text: str, schema: StructType) -> DataFrame:
@@ -33,13 +32,22 @@ def decode(frame: DataFrame, text: str, schema: StructType) -> DataFrame:
 
     ``is_object`` tells whether the column is valid UTF-8 and exactly one JSON object. A field
     that is absent, null or of another JSON type is null and leaves the other fields intact.
+    Only the texts whose quick reading leaves a doubt are read a second time.
     """
+    raw, quick, certain = F.col(text).cast("string"), F.col("quick"), F.col("certain")
+    first_reading = frame.withColumn("quick", json_text.parse_quickly(raw, schema)).withColumn(
+        "certain", json_text.is_certain(quick, schema)
+    )
+    both_readings = _parse_exactly(first_reading, F.when(~certain, raw))
     document = F.col("document")
     fields = {
-        field.name: json_text.typed_field(document, field.name, field.dataType) for field in schema
+        field.name: F.when(certain, quick[field.name]).otherwise(
+            json_text.typed_value(document[field.name], field.dataType)
+        )
+        for field in schema
     }
-    decoded = evaluate_once(parse_documents(frame, text), is_object=document.isNotNull(), **fields)
-    return decoded.drop("document")
+    decoded = evaluate_once(both_readings, is_object=certain | document.isNotNull(), **fields)
+    return decoded.drop("quick", "certain", "document")
 
 
 def decode_events(
@@ -55,7 +63,21 @@ def decode_results(frame: DataFrame, text: str, schema: StructType) -> DataFrame
     return evaluate_once(decode(frame, text, schema), window_end=times.parse_date(F.col("date")))
 
 
+def decode_own(messages: DataFrame, schema: StructType) -> DataFrame:
+    """The records in messages that one of these jobs has sent; any other message is an error."""
+    options = {"mode": "FAILFAST"}
+    record = F.from_json(F.col("payload").cast("string"), schema, options)
+    return messages.select(F.inline(F.array(record)))
+
+
 def event_records(events: DataFrame) -> DataFrame:
     """Typed events with the fields under which they are sent as JSON."""
     timestamp = times.format_event_time(F.col("event_time")).alias("timestamp")
     return events.select(timestamp, *schemas.EVENT_DETAILS.names)
+
+
+def _parse_exactly(frame: DataFrame, text: Column) -> DataFrame:
+    # Without this an object that repeats a key is refused; with it the last value counts.
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    sealed = frame.withColumn("sealed", json_text.parse_sealed(text))
+    return sealed.withColumn("document", json_text.unseal(F.col("sealed"))).drop("sealed")

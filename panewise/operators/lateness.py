@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 from panewise.operators import measures, metrics, windows
 from panewise.operators.metrics import CLIENT
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid
+from panewise.schemas import INT, STRING, TIMESTAMP, record
+
+LATE_EVENT = record(
+    translation_id=STRING,
+    client_name=STRING,
+    event_time=TIMESTAMP,
+    publish_time=TIMESTAMP,
+    windows_missed=INT,
+    first_missed_date=STRING,
+    last_missed_date=STRING,
+)
 
 # Allowed lateness settings worth comparing, in seconds.
 USUAL_DELAYS = (0, 10, 60, 300, 600, 3600, 86400)

@@ -22,14 +22,14 @@ def is_delivered() -> Column:
     return F.col("event_name") == schemas.DELIVERED
 
 
+def is_measurable() -> Column:
+    """Whether an event has a time and a speed."""
+    return F.isnotnull("event_time") & F.isnotnull("nr_words") & (F.col("duration") != 0)
+
+
 def is_measurable_delivery() -> Column:
-    """Whether an event counts in the delivery metrics: delivered, with a time and a speed."""
-    return (
-        is_delivered()
-        & F.isnotnull("event_time")
-        & F.isnotnull("nr_words")
-        & (F.col("duration") != 0)
-    )
+    """Whether an event counts in the delivery metrics."""
+    return is_delivered() & is_measurable()
 
 
 def words_per_second() -> Column:
@@ -92,12 +92,15 @@ def delivery_metrics(
     grid: WindowGrid = DEFAULT_GRID,
     keys: Sequence[str] = CLIENT,
     extra: Sequence[Measure] = (),
+    selected: Column | None = None,
 ) -> DataFrame:
     """Count, words, slowest speed and mean duration of delivered events per key and window.
 
-    ``extra`` measures of the caller's own are appended as further columns.
+    ``extra`` measures of the caller's own are appended as further columns. ``selected`` picks
+    other events than the delivered ones.
     """
-    deliveries = events.where(is_measurable_delivery())
+    deliveries = events.where(is_delivered() if selected is None else selected)
+    deliveries = deliveries.where(is_measurable())
     windows = aggregate_windows(deliveries, grid, keys, [*delivery_measures(), *extra])
     extra_names = [measure.name for measure in extra]
     return windows.select(*keys, *delivery_figures(), grid.date(), *extra_names)

@@ -1,11 +1,11 @@
-"""Small marker files on any file system that Spark can write to."""
+"""Folders and small marker files, on any file system that Spark can write to."""
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -19,6 +19,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a pattern."""
+    system, located = _locate(spark, pattern)
+    return len(system.globStatus(located) or ())
+
+
+def rewriter(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose output takes the place of a job's earlier output at ``path``.
+
+    A path that holds anything else is refused, so that a mistyped one costs no data.
+    """
+    spark = rows.sparkSession
+    system, located = _locate(spark, path)
+    others = count_matches(spark, f"{path}/[!_.]*") - count_matches(spark, f"{path}/part-*")
+    if others or system.isFile(located):
+        raise FileExistsError(f"{path} holds something other than the output of a job")
+    return rows.write.mode("overwrite")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, located = _locate(spark, path)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.operators.checks import is_blank
+from panewise.sources.filesystem import rewriter
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
@@ -27,7 +28,7 @@ def stream_lines(spark: SparkSession, pattern: str, max_files: int | None = None
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per row in place of any earlier output, and return what is stored."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    rewriter(rows, path).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.json(path, rows.schema, mode="FAILFAST")
 
 

@@ -23,8 +23,9 @@ class PartitionedTable:
     partition: str
 
     def exists(self) -> bool:
-        """Whether the table has been written."""
-        return filesystem.exists(self.spark, self.path)
+        """Whether any rows have been written."""
+        contents = f"{self.path}/{{{self.partition}=*,_staging}}"
+        return filesystem.count_matches(self.spark, contents) > 0
 
     def read(self) -> DataFrame:
         """The stored rows; none if the table has not been written yet."""

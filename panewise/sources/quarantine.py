@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panewise import schemas
 from panewise.session import cached
+from panewise.sources.filesystem import rewriter
 
 # The columns that show a bad record as it arrived.
 LINE_EVIDENCE = ("file_name", "raw_line")
@@ -56,7 +57,7 @@ def screened(
     fault = F.when(F.isnotnull("reason"), F.struct(*evidence, "reason")).alias("fault")
     with cached(checked.select(*keep, fault)) as rows:
         bad = rows.where(F.isnotnull("fault")).select("fault.*")
-        bad.write.mode("overwrite").parquet(quarantine)
+        rewriter(bad, quarantine).parquet(quarantine)
         yield rows.where(F.isnull("fault")).drop("fault")
 
 

@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 
 class Sink(Protocol):
@@ -24,6 +25,10 @@ class TableSink:
         """A writer that appends to the table."""
         return rows.writeStream.format("parquet").option("path", self.path)
 
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The rows of all finished micro-batches."""
+        return spark.read.schema(schema).parquet(self.path)
+
 
 @dataclass(frozen=True)
 class ConsoleSink:

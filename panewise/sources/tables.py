@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panewise.schemas import BIGINT, EVENT_DETAILS, MESSAGE, STRING, TIMESTAMP, record
+from panewise.sources.filesystem import rewriter
 
 TABLE_SCHEMAS = {
     # Decoded but uncleaned events, one row per delivery from the event topic.
@@ -64,5 +65,5 @@ def stream_parquet(
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return what is stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rewriter(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

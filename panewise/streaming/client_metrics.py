@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from panewise import schemas
 from panewise.functions import times
-from panewise.operators import checks, lateness, metrics
+from panewise.operators import checks, decoding, lateness, metrics
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid
 from panewise.sources.sinks import Sink
 from panewise.sources.tables import EventFeed
 from panewise.sources.topics import Topic
 from panewise.streaming.closing import ON_TIME, Closing, close_windows
+from panewise.streaming.copies import thin_copies
 from panewise.streaming.dead_letters import guard
 from panewise.streaming.runner import Heartbeat, Run, run_streams, run_windowed
 
@@ -36,6 +37,8 @@ def send_topic_metrics(
     events, side_writers = guard(checked, quarantine)
     heartbeat = Heartbeat(spark, run)
     identity = schemas.ENVELOPE.names if deduplicate else ()
+    if deduplicate:
+        events = thin_copies(events.select(*identity, *metrics.DELIVERY_COLUMNS), identity)
     results = closed_metrics(events, heartbeat.stream(), grid, closing, identity)
     writers = {"metrics": sink.writer(results), **side_writers}
     run_windowed(spark, writers, run, heartbeat, source.read_limit)
@@ -55,6 +58,12 @@ def send_feed_metrics(
     run_windowed(spark, {"metrics": sink.writer(results)}, run, heartbeat, feed.read_limit)
 
 
+def read_sent(spark: SparkSession, topic: Topic, closing: Closing = ON_TIME) -> DataFrame:
+    """The results that a job with this ``closing`` has sent to a topic so far."""
+    marks = {"as_of": schemas.STRING, "is_final": schemas.BOOLEAN} if closing.previews else {}
+    return decoding.decode_own(topic.read(spark), schemas.record(schemas.CLIENT_METRICS, **marks))
+
+
 def send_late_events(
     events: DataFrame,
     sink: Sink,

@@ -15,9 +15,11 @@ from panewise.sources.partitioned_table import PartitionedTable
 from panewise.sources.quarantine import MESSAGE_EVIDENCE, accepted, for_load, screened
 from panewise.sources.sinks import Sink
 from panewise.sources.topics import Topic
+from panewise.streaming.copies import thin_copies
 from panewise.streaming.dead_letters import guard
 from panewise.streaming.runner import Run, run_batches, run_streams
 
+DELIVERY = schemas.record(schemas.record(message_id=BIGINT), CLIENT_METRICS)
 ALERT = schemas.record(
     client_name=STRING, date=STRING, message_id=BIGINT, average_delivery_time=DOUBLE
 )
@@ -36,7 +38,7 @@ def deliver_metrics(
     """
     decoded = decoding.decode(source.subscribe(spark), "payload", CLIENT_METRICS)
     messages, side_writers = guard(checks.check_encoding(decoded, "payload"), quarantine)
-    delivered = accepted(messages).select("message_id", *CLIENT_METRICS.names)
+    delivered = accepted(messages).select(DELIVERY.names)
     run_streams(spark, {"deliveries": sink.writer(delivered), **side_writers}, run)
 
 
@@ -49,12 +51,13 @@ def send_slow_alerts(
     store. Messages that cannot be read raise no alert.
     """
     fields = schemas.pick(CLIENT_METRICS, "client_name", "date", "average_delivery_time")
-    alerts = (
+    slow = (
         decoding.decode_results(source.subscribe(spark), "payload", fields)
         .where(F.isnotnull("window_end") & (F.col("average_delivery_time") > threshold))
         .select(ALERT.names)
-        .dropDuplicates(["client_name", "date"])
     )
+    window = ["client_name", "date"]
+    alerts = thin_copies(slow, window).dropDuplicates(window)
     run_streams(spark, {"alerts": sink.writer(alerts)}, run)
 
 
