@@ -4,6 +4,8 @@
 value into a string. There are therefore two readings. The quick one uses ``from_json`` and says
 whether those two habits can have played a part. The exact one goes through a variant, which
 keeps JSON types, and is several times slower.
+
+An escape for half a surrogate pair has no form in UTF-8, and is read as a question mark.
 """
 
 import uuid

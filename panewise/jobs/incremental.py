@@ -25,6 +25,7 @@ def load_new_files(
     the same files and number, by which the table knows what it has already counted.
     """
     table = moving_average_table(spark, table_path, grid)
+    table.claim("its own file log")
 
     def merge(lines: DataFrame, load: int) -> None:
         set_aside = for_load(quarantine, load)

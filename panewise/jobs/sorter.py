@@ -37,12 +37,13 @@ def sort_results(
 
 
 def read_report(spark: SparkSession, path: str, fields: StructType | None = None) -> DataFrame:
-    """A report in date order, with ``sort_position``: its raw lines, or ``fields`` of them."""
+    """A report in date order with ``sort_position``. Its fields are inferred unless given."""
     report = spark.read.schema(REPORT).parquet(path)
+    in_order = report.orderBy(*_REPORT_ORDER).select("raw_line", "sort_position")
     if fields is None:
-        return report.orderBy(*_REPORT_ORDER).select("raw_line", "sort_position")
-    decoded = decoding.decode(report, "raw_line", fields)
-    return decoded.orderBy(*_REPORT_ORDER).select(*fields.names, "sort_position")
+        columns = decoding.infer_columns(report, "raw_line")
+        return decoding.only_objects(in_order, "raw_line").select(*columns, "sort_position")
+    return decoding.decode(in_order, "raw_line", fields).select(*fields.names, "sort_position")
 
 
 def average_and_sort(

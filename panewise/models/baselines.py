@@ -85,7 +85,7 @@ def _clip_in_passes(histograms: DataFrame, pending: DataFrame, deviations: int)
     """Each pass is written out, so lineage stays short however many are needed."""
 
     @F.pandas_udf(_PASS)
-    def judge(sums: pd.DataFrame) -> pd.DataFrame:
+    def assess(sums: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for values in sums.itertuples(index=False):
             least, most, count, total, upper, mixed, lower = map(int, values)
@@ -110,16 +110,16 @@ def _clip_in_passes(histograms: DataFrame, pending: DataFrame, deviations: int)
     spark = histograms.sparkSession
     results = new_folder(spark, "baselines")
     while not pending.isEmpty():
-        judged = (
+        assessed = (
             lookup(histograms, pending, "client_name")
             .where("duration BETWEEN low AND high")
             .groupBy("client_name", "nr_events", "nr_rounds")
             .agg(*[value.alias(name) for name, value in sums.items()])
-            .withColumn("outcome", judge(F.struct(*sums)))
+            .withColumn("outcome", assess(F.struct(*sums)))
         )
-        judged = materialize(judged.select("*", "outcome.*").drop("outcome"), "clipping")
-        judged.where(settled).select(BASELINE.names).write.mode("append").parquet(results)
-        pending = judged.where(~settled).selectExpr(
+        assessed = materialize(assessed.select("*", "outcome.*").drop("outcome"), "clipping")
+        assessed.where(settled).select(BASELINE.names).write.mode("append").parquet(results)
+        pending = assessed.where(~settled).selectExpr(
             "client_name", "nr_events", "low", "high", "nr_rounds + 1 AS nr_rounds"
         )
     return spark.read.schema(BASELINE).parquet(results)

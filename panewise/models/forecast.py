@@ -25,8 +25,8 @@ def forecast_volume(events: DataFrame, start: datetime, hours: int = 48) -> Data
         raise ValueError("forecast at least one hour, from a whole hour that has a time zone")
     first = int(start.timestamp()) // times.HOUR
     last = first + hours - 1
-    hour = F.col("hour")
-    hourly = events.groupBy(times.whole_units(F.col("event_time"), times.HOUR).alias("hour")).count()
+    hour, event_hour = F.col("hour"), times.whole_units(F.col("event_time"), times.HOUR)
+    hourly = events.groupBy(event_hour.alias("hour")).count()
 
     share = (1 + 2 * sum(F.col(name) * wave for name, wave in _waves().items())) / _HOURS_PER_DAY
     own_level = F.when(_is_weekend(_day()), F.col("weekend")).otherwise(F.col("working_day"))

@@ -39,6 +39,9 @@ class WindowGrid:
             if isinstance(seconds, bool) or not isinstance(seconds, int) or seconds < 1:
                 raise ValueError(f"window {name} must be whole seconds above 0, not {seconds!r}")
 
+    def __str__(self) -> str:
+        return f"windows of {self.size} s every {self.period} s"
+
     def first_open(self, time: Column, grace: Column | int = 0) -> Column:
         """The first window whose end, put off by ``grace`` seconds, lies after an instant."""
         return F.floor((F.unix_seconds(time) - grace - (self.size - self.period)) / self.period)

@@ -89,7 +89,7 @@ def audit_event_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 AUDIT_EVENT_VALUES_SQL = """
-    WITH judged AS (
+    WITH checked AS (
         SELECT client_name, coalesce(translation_id, '') = '' AS missing_id,
             event_time IS NULL AS missing_time,
             coalesce(event_name, '') NOT IN (
@@ -102,7 +102,7 @@ AUDIT_EVENT_VALUES_SQL = """
         FROM translation_events)
     SELECT client_name, rule_name, count(*) FILTER (broken) AS nr_rows,
         nr_rows / count(*) AS row_share
-    FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE client_name) INTO NAME rule_name VALUE broken)
+    FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE client_name) INTO NAME rule_name VALUE broken)
     GROUP BY client_name, rule_name HAVING nr_rows > 0"""
 
 

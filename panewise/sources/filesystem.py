@@ -77,6 +77,15 @@ def add_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise OSError(f"cannot add {name} to {folder}")
 
 
+def pin_settings(spark: SparkSession, folder: str, settings: str) -> None:
+    """Note what a folder's content was computed with, and refuse to go on with anything else."""
+    pinned = read_text(spark, f"{folder}/_settings")
+    if not pinned:
+        add_file(spark, folder, "_settings", settings)
+    elif pinned != settings:
+        raise ValueError(f"{folder} was started with {pinned}, and cannot go on with {settings}")
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """An unused path under ``parent``, removed again if the block ends without an error."""

@@ -33,7 +33,9 @@ def strictly(checked: DataFrame, evidence: Sequence[str]) -> DataFrame:
     """All records; running the frame fails at the first one that has a fault, and shows it."""
     shown = [F.col(name).cast("string") for name in evidence]
     failure = F.raise_error(F.concat_ws(": ", F.lit("bad record"), "reason", *shown))
-    return checked.where(F.when(F.isnull("reason"), True).otherwise(failure))
+    # Rows pass through a generator, or a later filter could drop a bad one before it is checked.
+    row = F.when(F.isnull("reason"), F.struct(*checked.columns)).otherwise(failure)
+    return checked.select(F.inline(F.array(row)))
 
 
 @contextmanager

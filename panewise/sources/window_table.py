@@ -16,6 +16,7 @@ from panewise.operators import measures, metrics, sketches
 from panewise.operators.measures import Measure
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid, aggregate_windows
 from panewise.schemas import BIGINT, BINARY, DATE, DOUBLE, STRING
+from panewise.sources.filesystem import pin_settings
 from panewise.sources.partitioned_table import PartitionedTable
 
 
@@ -37,6 +38,10 @@ class WindowTable:
         """The published columns of all rows."""
         return self._storage().read().select(self.published.names)
 
+    def claim(self, loader: str) -> None:
+        """Refuse a table that has other windows, or whose loads another loader has numbered."""
+        pin_settings(self.spark, self.path, f"{self.grid} loaded by {loader}")
+
     def add(self, events: DataFrame, load: int) -> None:
         """Insert the windows that the events create and update those that they touch.
 
@@ -109,13 +114,14 @@ def client_metrics_table(
 
 def client_speed_table(spark: SparkSession, path: str, grid: WindowGrid) -> WindowTable:
     """The 5th percentile and the median of speed per client and window, within 1% by rank."""
+    speeds = sketches.double_quantiles("speeds", metrics.words_per_second())
     return WindowTable(
         spark,
         path,
         grid,
         counted=metrics.is_measurable_delivery(),
         keys=metrics.CLIENT,
-        measures=[measures.count(), sketches.double_quantiles("speeds", metrics.words_per_second())],
+        measures=[measures.count(), speeds],
         figures={
             "speed_p05": F.kll_sketch_get_quantile_double("speeds", F.lit(0.05)),
             "speed_p50": F.kll_sketch_get_quantile_double("speeds", F.lit(0.5)),

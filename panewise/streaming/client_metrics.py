@@ -9,13 +9,14 @@ from panewise import schemas
 from panewise.functions import times
 from panewise.operators import checks, decoding, lateness, metrics
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid
+from panewise.sources.filesystem import pin_settings
 from panewise.sources.sinks import Sink
 from panewise.sources.tables import EventFeed
 from panewise.sources.topics import Topic
-from panewise.streaming.closing import ON_TIME, Closing, close_windows
+from panewise.streaming.closing import ON_TIME, Clock, Closing, close_windows
 from panewise.streaming.copies import thin_copies
 from panewise.streaming.dead_letters import guard
-from panewise.streaming.runner import Heartbeat, Run, run_streams, run_windowed
+from panewise.streaming.runner import Heartbeat, Run, Until, run_streams, run_windowed
 
 
 def send_topic_metrics(
@@ -35,7 +36,7 @@ def send_topic_metrics(
     """
     checked = checks.check_deliveries(source.subscribe(spark), "payload")
     events, side_writers = guard(checked, quarantine)
-    heartbeat = Heartbeat(spark, run)
+    heartbeat = _prepare(spark, run, grid, closing)
     identity = schemas.ENVELOPE.names if deduplicate else ()
     if deduplicate:
         events = thin_copies(events.select(*identity, *metrics.DELIVERY_COLUMNS), identity)
@@ -53,7 +54,7 @@ def send_feed_metrics(
     closing: Closing = ON_TIME,
 ) -> None:
     """As :func:`send_topic_metrics`, for events that are already decoded."""
-    heartbeat = Heartbeat(spark, run)
+    heartbeat = _prepare(spark, run, grid, closing)
     results = closed_metrics(feed.subscribe(spark), heartbeat.stream(), grid, closing)
     run_windowed(spark, {"metrics": sink.writer(results)}, run, heartbeat, feed.read_limit)
 
@@ -101,5 +102,16 @@ def closed_metrics(
     )
     shown = [*metrics.CLIENT, *metrics.delivery_figures(), grid.date()]
     if closing.previews:
-        shown += [times.format_date(F.unix_seconds("due")).alias("as_of"), "is_final"]
+        ahead = F.col("ahead")
+        as_of = grid.end_seconds(F.col("window")) + closing.allowed_lateness - ahead
+        shown += [times.format_date(as_of).alias("as_of"), (ahead == 0).alias("is_final")]
     return windows.select(*shown)
+
+
+def _prepare(spark: SparkSession, run: Run, grid: WindowGrid, closing: Closing) -> Heartbeat:
+    """Make sure that the open windows of an earlier run mean the same in this one."""
+    if closing.clock == Clock.STANDING and run.until == Until.STOPPED:
+        raise ValueError("under a standing clock, a job that never ends would never send anything")
+    settings = f"{grid} closed {closing.allowed_lateness} s late by {closing.clock}"
+    pin_settings(spark, run.checkpoint, settings)
+    return Heartbeat(spark, run)

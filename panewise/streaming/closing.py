@@ -71,7 +71,7 @@ def close_windows(
     measures: Sequence[Measure],
     identity: Sequence[str] = (),
 ) -> DataFrame:
-    """The measures per key and ``window``, with the time they were ``due`` and ``is_final``.
+    """The measures per key and ``window``, with ``ahead``: 0, or the seconds of a preview.
 
     Every row and every beat moves the clock, but only the rows that are ``counted`` are
     aggregated; ``columns`` are those that the keys and measures read. Rows that agree in the
@@ -87,7 +87,8 @@ def close_windows(
     watermark = clocked.schema["clock"].metadata
 
     def due(window: str, grace: Column | int) -> Column:
-        seconds = grid.end_seconds(F.col(window)) + grace
+        # A watermark starts at the epoch, and would take any earlier window for closed.
+        seconds = F.greatest(grid.end_seconds(F.col(window)) + grace, F.lit(1))
         return F.timestamp_seconds(seconds).alias("due", metadata=watermark)
 
     # A filter would be moved below the watermark and hide uncounted rows from the clock.
@@ -96,15 +97,12 @@ def close_windows(
         remembered = placed.select("*", due("last_window", closing.allowed_lateness))
         placed = remembered.dropDuplicates([*identity, "due"]).drop("due")
 
-    grace, last = F.col("grace"), F.col("last_window")
-    graces = sorted({closing.allowed_lateness - ahead for ahead in (0, *closing.previews)})
+    grace, last = closing.allowed_lateness - F.col("ahead"), F.col("last_window")
     first = F.greatest("first_window", grid.first_open(F.col("arrival"), grace))
-    is_final = F.unix_seconds("due") == grid.end_seconds(F.col("window")) + graces[-1]
     return (
-        placed.withColumn("grace", F.explode(F.lit(graces)))
+        placed.withColumn("ahead", F.explode(F.lit(sorted({0, *closing.previews}))))
         .withColumn("window", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .select(*columns, "window", due("window", grace))
-        .groupBy(*keys, "window", "due")
+        .select(*columns, "window", "ahead", due("window", grace))
+        .groupBy("due", *keys, "window", "ahead")
         .agg(*[measure.started() for measure in measures])
-        .withColumn("is_final", is_final)
     )

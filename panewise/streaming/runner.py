@@ -117,7 +117,8 @@ def run_streams(
         queries = []
         with default_settings(spark, STATE_SETTINGS):
             for name, writer in writers.items():
-                query = writer.trigger(**trigger).start(checkpointLocation=f"{run.checkpoint}/{name}")
+                checkpoint = f"{run.checkpoint}/{name}"
+                query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
                 cleanup.callback(query.stop)
                 queries.append(query)
         finished = any if live else all

@@ -70,7 +70,8 @@ class SilenceLog:
                 "is_last": F.lead("resumed_at").over(in_order).isNull(),
             }
         )
-        clock = F.timestamp_micros(F.lit(signs.agg(F.unix_micros(F.max("publish_time"))).first()[0]))
+        newest = signs.agg(F.unix_micros(F.max("publish_time"))).first()[0]
+        clock = F.timestamp_micros(F.lit(newest))
         never = F.lit(None).cast(TIMESTAMP)
         ended = _gap("previous", "resumed_at", "active_until", "resumed_at", "slot_day")
         lasting = _gap("active_until", never, never, clock, F.lit(_STILL_SILENT))
