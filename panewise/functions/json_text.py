@@ -37,6 +37,11 @@ def encode_object(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
 
 
+def parse_own(text: Column, schema: StructType) -> Column:
+    """The struct in a text that :func:`encode_object` wrote; unreadable text is an error."""
+    return F.from_json(text.cast("string"), schema, {"mode": "FAILFAST"})
+
+
 def parse_quickly(text: Column, schema: StructType) -> Column:
     """The quick reading as a struct, to be trusted only if it :func:`is_certain`.
 

@@ -85,13 +85,6 @@ def decode_results(frame: DataFrame, text: str, schema: StructType) -> DataFrame
     return evaluate_once(decode(frame, text, schema), window_end=times.parse_date(F.col("date")))
 
 
-def decode_own(messages: DataFrame, schema: StructType) -> DataFrame:
-    """The records in messages that one of these jobs has sent; any other message is an error."""
-    options = {"mode": "FAILFAST"}
-    record = F.from_json(F.col("payload").cast("string"), schema, options)
-    return messages.select(F.inline(F.array(record)))
-
-
 def event_records(events: DataFrame) -> DataFrame:
     """Typed events with the fields under which they are sent as JSON."""
     timestamp = times.format_event_time(F.col("event_time")).alias("timestamp")

@@ -74,7 +74,7 @@ def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
     work = new_folder(spark, "late-events")
     sink = TableSink(f"{work}/late_events")
     send_late_events(event_feed(folder).subscribe(spark), sink, run_in(work))
-    return sink.read(spark, lateness.LATE_EVENT)
+    return sink.records(spark, lateness.LATE_EVENT)
 
 
 STREAM_LATE_EVENTS_SQL = f"""

@@ -1,20 +1,21 @@
 """The publisher and the streaming client metrics, run over the stored topics.
 
-Each query returns what was sent, decoded from the topic that it was sent to.
+Each query returns what was sent, as read back from the topic or table that received it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panewise import schemas
+from panewise.functions.json_text import parse_own
 from panewise.functions.times import MINUTE
 from panewise.jobs.publisher import publish_events
-from panewise.operators.decoding import decode
 from panewise.plans import sql_parts as sql
 from panewise.plans.staging import arrive_in_halves, event_feed, event_topic, run_in
 from panewise.session import new_folder
+from panewise.sources.sinks import TableSink
 from panewise.sources.tables import EventFeed, read_events, read_table
 from panewise.sources.topics import FolderTopic
-from panewise.streaming.client_metrics import read_sent, send_feed_metrics, send_topic_metrics
+from panewise.streaming.client_metrics import result_schema, send_feed_metrics, send_topic_metrics
 from panewise.streaming.closing import ON_TIME, Clock, Closing
 from panewise.streaming.replay import replay_events
 from panewise.streaming.runner import Until
@@ -25,7 +26,8 @@ def publish_events_job(spark: SparkSession, folder: str) -> DataFrame:
     topic = FolderTopic(new_folder(spark, "event-topic"))
     publish_events(read_events(spark, folder), topic)
     texts = topic.read(spark).selectExpr("string(payload) AS payload")
-    return decode(texts, "payload", schemas.EVENT).drop("is_object")
+    decoded = texts.withColumn("event", parse_own(texts.payload, schemas.EVENT))
+    return decoded.select("payload", "event.*")
 
 
 PUBLISH_EVENTS_JOB_SQL = f"""
@@ -46,7 +48,10 @@ PUBLISH_TO_SUBSCRIBER_JOB_SQL = sql.delivery_metrics(sql.STORED_EVENTS)
 
 def stream_client_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     """From the event topic to the metrics topic: each client's window once, when it closes."""
-    return _drain_topic(spark, folder)
+    work = new_folder(spark, "client-metrics")
+    target, run = FolderTopic(f"{work}/metrics"), run_in(work, Until.DRAINED)
+    send_topic_metrics(spark, event_topic(folder), target, run, quarantine=f"{work}/quarantine")
+    return target.records(spark, result_schema())
 
 
 STREAM_CLIENT_METRICS_JOB_SQL = sql.delivery_metrics(sql.TOPIC_EVENTS, counted=sql.IN_TIME)
@@ -83,14 +88,14 @@ def stream_event_time_lateness(spark: SparkSession, folder: str) -> DataFrame:
     The topic arrives in two halves. Events of the second miss the windows that the first closed.
     """
     work = new_folder(spark, "event-time-metrics")
-    source, target = FolderTopic(f"{work}/events"), FolderTopic(f"{work}/metrics")
+    source, target = FolderTopic(f"{work}/events"), TableSink(f"{work}/metrics")
     closing = Closing(Clock.EVENT_TIME, delay=2 * MINUTE)
     for is_complete in arrive_in_halves(read_table(spark, folder, "event_messages"), source.path):
         run = run_in(work, Until.DRAINED if is_complete else Until.CAUGHT_UP)
         send_topic_metrics(
             spark, source, target, run, closing=closing, quarantine=f"{work}/quarantine"
         )
-    return read_sent(spark, target)
+    return target.records(spark, result_schema())
 
 
 _STILL_OPEN_SQL = "in_first_half OR window_end > coalesce((FROM clock), '-infinity')"
@@ -128,11 +133,11 @@ STREAM_CLOSED_WINDOWS_SQL = sql.delivery_metrics(
 def stream_restart_job(spark: SparkSession, folder: str) -> DataFrame:
     """All that is sent by a job that stops halfway, with windows open, and is started again."""
     work = new_folder(spark, "restart")
-    feed, target = EventFeed(f"{work}/events"), FolderTopic(f"{work}/metrics")
+    feed, target = EventFeed(f"{work}/events"), TableSink(f"{work}/metrics")
     for is_complete in arrive_in_halves(read_events(spark, folder), feed.path):
         run = run_in(work, Until.DRAINED if is_complete else Until.CAUGHT_UP)
         send_feed_metrics(spark, feed, target, run)
-    return read_sent(spark, target)
+    return target.records(spark, result_schema())
 
 
 STREAM_RESTART_JOB_SQL = sql.delivery_metrics(sql.STORED_EVENTS, counted=sql.IN_TIME)
@@ -142,7 +147,7 @@ def _drain_topic(
     spark: SparkSession, folder: str, closing: Closing = ON_TIME, deduplicate: bool = False
 ) -> DataFrame:
     work = new_folder(spark, "topic-metrics")
-    target = FolderTopic(f"{work}/metrics")
+    target = TableSink(f"{work}/metrics")
     send_topic_metrics(
         spark,
         event_topic(folder),
@@ -152,13 +157,13 @@ def _drain_topic(
         quarantine=f"{work}/quarantine",
         deduplicate=deduplicate,
     )
-    return read_sent(spark, target, closing)
+    return target.records(spark, result_schema(closing))
 
 
 def _run_feed(
     spark: SparkSession, folder: str, until: Until, closing: Closing = ON_TIME
 ) -> DataFrame:
     work = new_folder(spark, "feed-metrics")
-    target = FolderTopic(f"{work}/metrics")
+    target = TableSink(f"{work}/metrics")
     send_feed_metrics(spark, event_feed(folder), target, run_in(work, until), closing=closing)
-    return read_sent(spark, target)
+    return target.records(spark, result_schema())

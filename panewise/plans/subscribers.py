@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panewise.operators import published
-from panewise.operators.decoding import decode_own
 from panewise.plans import sql_parts as sql
 from panewise.plans.staging import metrics_topic, run_in
 from panewise.schemas import CLIENT_METRICS
@@ -22,7 +21,7 @@ def subscribe_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     subscriber.deliver_metrics(
         spark, metrics_topic(folder), sink, run_in(work), f"{work}/quarantine"
     )
-    return sink.read(spark, subscriber.DELIVERY)
+    return sink.records(spark, subscriber.DELIVERY)
 
 
 SUBSCRIBE_METRICS_JOB_SQL = f"""
@@ -66,7 +65,7 @@ def stream_slow_client_alerts(spark: SparkSession, folder: str) -> DataFrame:
     work = new_folder(spark, "alerts")
     target = FolderTopic(f"{work}/alerts")
     subscriber.send_slow_alerts(spark, metrics_topic(folder), target, run_in(work))
-    return decode_own(target.read(spark), subscriber.ALERT)
+    return target.records(spark, subscriber.ALERT)
 
 
 def metrics_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:

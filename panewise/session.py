@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the folder that all executors share."""
     return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -20,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_one_machine(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="panewise-"))
     return context.getCheckpointDir()

@@ -25,7 +25,7 @@ class TableSink:
         """A writer that appends to the table."""
         return rows.writeStream.format("parquet").option("path", self.path)
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def records(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of all finished micro-batches."""
         return spark.read.schema(schema).parquet(self.path)
 

@@ -7,9 +7,10 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from panewise import schemas
-from panewise.functions.json_text import encode_object
+from panewise.functions.json_text import encode_object, parse_own
 from panewise.sources.tables import stream_parquet
 
 
@@ -37,6 +38,10 @@ class FolderTopic:
         """All messages sent so far."""
         return spark.read.schema(schemas.MESSAGE).parquet(self.path)
 
+    def records(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The rows that these jobs have sent so far, decoded again."""
+        return self.read(spark).select(parse_own(F.col("payload"), schema).alias("r")).select("r.*")
+
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the first one on."""
         return stream_parquet(spark, self.path, schemas.MESSAGE, self.read_limit)

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panewise import schemas
 from panewise.functions import times
-from panewise.operators import checks, decoding, lateness, metrics
+from panewise.operators import checks, lateness, metrics
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid
 from panewise.sources.filesystem import pin_settings
 from panewise.sources.sinks import Sink
@@ -59,10 +60,10 @@ def send_feed_metrics(
     run_windowed(spark, {"metrics": sink.writer(results)}, run, heartbeat, feed.read_limit)
 
 
-def read_sent(spark: SparkSession, topic: Topic, closing: Closing = ON_TIME) -> DataFrame:
-    """The results that a job with this ``closing`` has sent to a topic so far."""
+def result_schema(closing: Closing = ON_TIME) -> StructType:
+    """The fields of the results that a job with this ``closing`` sends."""
     marks = {"as_of": schemas.STRING, "is_final": schemas.BOOLEAN} if closing.previews else {}
-    return decoding.decode_own(topic.read(spark), schemas.record(schemas.CLIENT_METRICS, **marks))
+    return schemas.record(schemas.CLIENT_METRICS, **marks)
 
 
 def send_late_events(

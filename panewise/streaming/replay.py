@@ -36,7 +36,7 @@ def replay_events(events: DataFrame, folder: str, grid: WindowGrid = DEFAULT_GRI
         quarantine=f"{folder}/quarantine",
     )
     deliver_metrics(spark, metrics_topic, received, Run(f"{folder}/subscription", Until.CAUGHT_UP))
-    return received.read(spark, schemas.CLIENT_METRICS)
+    return received.records(spark, schemas.CLIENT_METRICS)
 
 
 def _publish_once(events: DataFrame, folder: str) -> FolderTopic:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from panewise.session import default_settings
+from panewise.session import default_settings, is_one_machine
 from panewise.sources import filesystem
 
 # State lives on the executors' disks rather than their heaps, and only its changes are uploaded.
@@ -22,6 +22,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a local disk the default manager starts several shell commands for every file it renames.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 # Seconds since the epoch, close to the greatest timestamp that Spark can hold.
 _END_OF_TIME = 9 * 10**12
@@ -115,7 +122,7 @@ def run_streams(
     trigger = {"processingTime": interval} if live else {"availableNow": True}
     with ExitStack() as cleanup:
         queries = []
-        with default_settings(spark, STATE_SETTINGS):
+        with default_settings(spark, _stream_settings(spark)):
             for name, writer in writers.items():
                 checkpoint = f"{run.checkpoint}/{name}"
                 query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
@@ -127,6 +134,13 @@ def run_streams(
                 watch(queries[0])
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_one_machine(spark):
+        return STATE_SETTINGS
+    store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STATE_SETTINGS | LOCAL_SETTINGS | store_per_core
+
+
 def _poll(queries: Sequence[StreamingQuery]) -> list[bool]:
     """Wait a moment for each query and tell whether it has ended; raise if it has failed."""
     return [query.awaitTermination(_POLL_SECONDS) for query in queries]

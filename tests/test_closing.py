@@ -15,7 +15,7 @@ from panewise import schemas
 from panewise.operators.windows import WindowGrid
 from panewise.sources.topics import FolderTopic
 from panewise.streaming import replay
-from panewise.streaming.client_metrics import read_sent, send_topic_metrics
+from panewise.streaming.client_metrics import result_schema, send_topic_metrics
 from panewise.streaming.closing import ON_TIME, Clock, Closing
 from panewise.streaming.dead_letters import read_dead_letters
 from panewise.streaming.runner import Run, Until
@@ -60,7 +60,7 @@ class Job:
         return self.sent()
 
     def sent(self):
-        return rows_of(read_sent(self.spark, self.target, self.closing))
+        return rows_of(self.target.records(self.spark, result_schema(self.closing)))
 
     def nr_open_windows(self):
         return self.spark.read.load(f"{self.folder}/checkpoint/metrics", "statestore").count()

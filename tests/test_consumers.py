@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from panewise import schemas
-from panewise.operators.decoding import decode_own
 from panewise.plans import sql_parts
 from panewise.plans.catalog import defining_sql
 from panewise.sources import window_table
@@ -121,7 +120,7 @@ def test_each_slow_window_raises_one_alert(spark, odd, source, run, tmp_path):
         SELECT {", ".join(subscriber.ALERT.names)} FROM {sql_parts.PUBLISHED_METRICS}
         WHERE window_end IS NOT NULL AND average_delivery_time > 60"""
     causes = set(rows_of(run_sql(odd, slow_messages)))
-    alerts = rows_of(decode_own(target.read(spark), subscriber.ALERT))
+    alerts = rows_of(target.records(spark, subscriber.ALERT))
     assert set(alerts) < causes
     assert_same_rows([alert[:2] for alert in alerts], {cause[:2] for cause in causes})
 
