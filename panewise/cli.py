@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from panewise.jobs import backfill, corrections, incremental, publisher, result_runs, sorter
@@ -34,8 +35,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     builder = SparkSession.builder.appName(f"panewise {args.job}").config("spark.ui.enabled", False)
     try:
         args.command(builder.config(map=dict(args.conf)).getOrCreate(), args)
-    except (FileExistsError, ValueError) as refusal:
-        parser.exit(1, f"{parser.prog}: {refusal}\n")
+    except (FileExistsError, PySparkException, ValueError) as failure:
+        parser.exit(1, f"{parser.prog}: {failure}\n")
+    except KeyboardInterrupt:
+        parser.exit(130, f"{parser.prog}: interrupted\n")
 
 
 def _parser() -> ArgumentParser:
@@ -202,7 +205,7 @@ def _client_metrics(spark: SparkSession, args: Namespace) -> None:
 
 @_job("subscribe", *_STREAM, _argument("--table", "table to deliver to"), _QUARANTINE)
 def _subscribe(spark: SparkSession, args: Namespace) -> None:
-    """Decode the metrics topic and print it, or deliver it to a table."""
+    """Decode the metrics topic and deliver it to a table, or watch it on the console."""
     sink = TableSink(args.table) if args.table else ConsoleSink()
     subscriber.deliver_metrics(spark, _source(args), sink, _run(args), args.quarantine)
 

@@ -1,6 +1,6 @@
 """Data quality reports on event files, stored events and metric messages."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewise import schemas
@@ -140,3 +140,35 @@ def merge_copies(events: DataFrame) -> DataFrame:
     return events.groupBy("translation_id", "event_time", *details).agg(
         F.min("publish_time").alias("first_publish_time"), F.count("*").alias("nr_copies")
     )
+
+
+def reused_ids(events: DataFrame) -> DataFrame:
+    """The translation ids that stand for more than one event, copies aside."""
+    return (
+        merge_copies(events.where(F.col("translation_id") != ""))
+        .groupBy("translation_id")
+        .agg(
+            F.count("*").alias("nr_events"),
+            F.sum("nr_copies").alias("nr_rows"),
+            F.count_if(F.col("event_name") == schemas.DELIVERED).alias("nr_delivered"),
+            F.min("event_time").alias("first_event_time"),
+            F.max("event_time").alias("last_event_time"),
+        )
+        .where("nr_events > 1")
+    )
+
+
+def name_variants(events: DataFrame) -> DataFrame:
+    """The client names that differ from a commoner one only by case, padding or Unicode form.
+
+    ``usual_name`` is the spelling with the most rows; ties go to the least by code point.
+    """
+    spellings = events.dropna(subset="client_name").groupBy("client_name").count()
+    alike = Window.partitionBy(F.collate(F.trim("client_name"), "UNICODE_CI"))
+    commonest_first = alike.orderBy(F.desc("count"), "client_name")
+    return spellings.select(
+        "client_name",
+        F.col("count").alias("nr_rows"),
+        F.first("client_name").over(commonest_first).alias("usual_name"),
+        F.first("count").over(commonest_first).alias("usual_nr_rows"),
+    ).where("client_name <> usual_name")

@@ -129,7 +129,10 @@ def versus_others(events: DataFrame, grid: WindowGrid = DEFAULT_GRID) -> DataFra
 
 
 def slowest_clients(events: DataFrame, grid: WindowGrid = DEFAULT_GRID, top: int = 5) -> DataFrame:
-    """The ``top`` clients by mean duration in each window; ties go by name, null last."""
+    """The ``top`` clients by mean duration in each window; ties go by name, null last.
+
+    Spark applies the limit in each task before the shuffle, so a window's clients never all meet.
+    """
     ranking = Window.partitionBy("window").orderBy(
         F.desc("average_delivery_time"), F.asc_nulls_last("client_name")
     )
@@ -164,7 +167,10 @@ def slowest_translations(events: DataFrame, grid: WindowGrid = DEFAULT_GRID) ->
 def slow_episodes(
     events: DataFrame, grid: WindowGrid = DEFAULT_GRID, threshold: float = 60
 ) -> DataFrame:
-    """Unbroken runs of windows in which a client's mean duration is above ``threshold``."""
+    """Unbroken runs of windows in which a client's mean duration is above ``threshold``.
+
+    Only slow windows are put in order per client: at most one row per period, however busy it is.
+    """
     in_order = Window.partitionBy(*CLIENT).orderBy("window")
     return (
         _delivery_windows(events, grid, metrics.duration_measures())

@@ -1,6 +1,6 @@
 """Reports from published metric messages, for when the events behind them are gone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewise import schemas
@@ -31,7 +31,7 @@ def hourly_rollup(messages: DataFrame, window_size: int = 600) -> DataFrame:
     )
     return (
         latest(tiles, ["window_end", "client_name"], NEWEST_MESSAGE)
-        .groupBy("client_name", (F.ceil(end / times.HOUR) * times.HOUR).alias("hour_end"))
+        .groupBy("client_name", _hour_end())
         .agg(
             F.count("*").alias("nr_windows"),
             F.sum("nr_events").alias("nr_events"),
@@ -41,5 +41,32 @@ def hourly_rollup(messages: DataFrame, window_size: int = 600) -> DataFrame:
                 "average_delivery_time"
             ),
         )
-        .withColumn("hour_end", times.format_date(F.col("hour_end")))
     )
+
+
+def publish_delays(messages: DataFrame, deadline: int = 60) -> DataFrame:
+    """Per hour of window ends, how many seconds after its end each window was first published.
+
+    Windows that took longer than ``deadline`` seconds are overdue.
+    """
+    fields = schemas.pick(schemas.CLIENT_METRICS, "client_name", "date")
+    delay = (F.unix_micros(F.min("publish_time")) - F.unix_micros("window_end")) / 1e6
+    return (
+        decoding.decode_results(messages, "payload", fields)
+        .dropna(subset="window_end")
+        .groupBy("window_end", "client_name")
+        .agg(delay.alias("delay"))
+        .groupBy(_hour_end())
+        .agg(
+            F.count("*").alias("nr_windows"),
+            F.count_if(F.col("delay") > deadline).alias("nr_overdue"),
+            F.avg("delay").alias("mean_delay"),
+            F.max("delay").alias("max_delay"),
+        )
+    )
+
+
+def _hour_end() -> Column:
+    """The first whole hour at or after ``window_end``, as a date."""
+    hours = F.ceil(F.unix_seconds("window_end") / times.HOUR)
+    return times.format_date(hours * times.HOUR).alias("hour_end")

@@ -89,7 +89,8 @@ def smoothed_durations(events: DataFrame, weight: float = 0.2, step: int = 60) -
 
     The recurrence is unrolled into a running sum of scaled terms. So that the scale cannot
     overflow, the series is cut into stretches over which a weight vanishes, and each stretch
-    starts from the end of the one before it.
+    starts from the end of the one before it. A client's series is scanned in one piece, but has
+    at most one row per step, however busy the client is.
     """
     if not 0 < weight < 1:
         raise ValueError(f"weight must lie between 0 and 1, not {weight}")

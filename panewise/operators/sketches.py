@@ -34,14 +34,11 @@ def double_quantiles(name: str, value: Column | str) -> Measure:
     )
 
 
-def distinct_values(name: str, column: str) -> Measure:
-    """A sketch of the non-null values for ``theta_sketch_estimate``.
-
-    Values are hashed first, because the sketch would skip the empty string.
-    """
+def distinct_values(name: str, value: Column | str) -> Measure:
+    """A sketch of the non-null values for ``theta_sketch_estimate``."""
     return Measure(
         name,
-        F.theta_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _THETA_BITS),
+        F.theta_sketch_agg(value, _THETA_BITS),
         lambda sketch: F.theta_union_agg(sketch, _THETA_BITS),
     )
 
@@ -64,10 +61,10 @@ def distinct_activity(events: DataFrame, grid: WindowGrid = DEFAULT_GRID) -> Dat
 
     The estimates depend only on the set of values, not on their order or on repeats.
     """
-    sketches = [
-        distinct_values("nr_clients", "client_name"),
-        distinct_values("nr_translations", "translation_id"),
-    ]
-    estimates = [F.theta_sketch_estimate(each.name).alias(each.name) for each in sketches]
-    windows = aggregate_windows(events, grid, (), [measures.count(), *sketches])
+    counted = {"nr_clients": "client_name", "nr_translations": "translation_id"}
+    # Texts are hashed first, because a sketch would skip the empty one.
+    hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in counted.values()}
+    sketches = [distinct_values(name, column) for name, column in counted.items()]
+    windows = aggregate_windows(events.withColumns(hashes), grid, (), [measures.count(), *sketches])
+    estimates = [F.theta_sketch_estimate(name).alias(name) for name in counted]
     return windows.select(grid.date(), "nr_events", *estimates)

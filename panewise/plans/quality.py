@@ -118,6 +118,34 @@ DEDUPLICATE_EVENTS_SQL = f"""
     FROM {sql.STORED_EVENTS} GROUP BY ALL"""
 
 
+def reused_translation_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids that different events share, and that are therefore unsafe to deduplicate by."""
+    return audits.reused_ids(read_events(spark, folder))
+
+
+REUSED_TRANSLATION_IDS_SQL = f"""
+    SELECT translation_id, count(*) AS nr_events, sum(nr_copies)::BIGINT AS nr_rows,
+        count(*) FILTER (event_name = 'translation_delivered') AS nr_delivered,
+        min(event_time) AS first_event_time, max(event_time) AS last_event_time
+    FROM ({DEDUPLICATE_EVENTS_SQL}) WHERE translation_id <> ''
+    GROUP BY translation_id HAVING nr_events > 1"""
+
+
+def client_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stray spellings of a client's name, each of which splits that client's metrics."""
+    return audits.name_variants(read_events(spark, folder))
+
+
+CLIENT_NAME_VARIANTS_SQL = """
+    SELECT client_name, nr_rows, first(client_name) OVER alike AS usual_name,
+        first(nr_rows) OVER alike AS usual_nr_rows
+    FROM (SELECT client_name, count(*) AS nr_rows FROM translation_events GROUP BY ALL)
+    WINDOW alike AS (
+        PARTITION BY lower(nfc_normalize(trim(client_name, ' ')))
+        ORDER BY nr_rows DESC, client_name)
+    QUALIFY client_name <> usual_name"""
+
+
 def audit_metric_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The published metrics that a dashboard should not trust, and why."""
     return audits.audit_metrics(read_table(spark, folder, "metric_messages"))

@@ -86,3 +86,18 @@ METRICS_HOURLY_ROLLUP_SQL = f"""
             AND total_nr_words + slowest_translation + average_delivery_time IS NOT NULL
         ORDER BY publish_time DESC, message_id DESC)
     GROUP BY ALL"""
+
+
+def metric_publish_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How fresh the published metrics were, hour by hour."""
+    return published.publish_delays(metrics_topic(folder).read(spark))
+
+
+METRIC_PUBLISH_DELAYS_SQL = f"""
+    SELECT {sql.date_text("date_trunc('hour', window_end + INTERVAL 3599 SECOND)")} AS hour_end,
+        count(*) AS nr_windows, count(*) FILTER (delay > 60) AS nr_overdue,
+        avg(delay) AS mean_delay, max(delay) AS max_delay
+    FROM (
+        SELECT window_end, epoch(min(publish_time) - window_end) AS delay
+        FROM {sql.PUBLISHED_METRICS} WHERE window_end IS NOT NULL GROUP BY client_name, window_end)
+    GROUP BY ALL"""

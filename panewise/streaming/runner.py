@@ -1,5 +1,6 @@
 """Starting, supervising and ending the streaming queries of a job."""
 
+import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
@@ -34,6 +35,8 @@ LOCAL_SETTINGS = {
 _END_OF_TIME = 9 * 10**12
 _POLL_SECONDS = 1
 
+_log = logging.getLogger(__name__)
+
 
 class Until(StrEnum):
     """When a streaming job returns."""
@@ -115,7 +118,7 @@ def run_streams(
 ) -> None:
     """Run named writers side by side, each with its own checkpoint. If one fails, all stop.
 
-    While the job runs until it is stopped, ``watch`` is called regularly with the first query.
+    ``watch`` is called with the first query, regularly and at the end.
     """
     live = run.until == Until.STOPPED
     interval = f"{run.trigger_seconds} seconds"
@@ -128,9 +131,11 @@ def run_streams(
                 query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
                 cleanup.callback(query.stop)
                 queries.append(query)
-        finished = any if live else all
-        while not finished(_poll(queries)):
-            if live and watch is not None:
+        finished = False
+        while not finished:
+            ended = _poll(queries)
+            finished = any(ended) if live else all(ended)
+            if watch is not None:
                 watch(queries[0])
 
 
@@ -159,9 +164,30 @@ def run_windowed(
     read_limit: int | None,
 ) -> None:
     """Run a job whose first writer closes windows, and see to it that they do close."""
+    reported = -1
+
+    def watch(query: StreamingQuery) -> None:
+        nonlocal reported
+        reported = _report_stragglers(query, reported)
+        if run.until == Until.STOPPED:
+            heartbeat.beat_if_idle(query)
+
     if run.until == Until.DRAINED:
         # Time may end together with the last input, but not ahead of input that is held back.
         if read_limit is not None:
-            run_streams(spark, writers, replace(run, until=Until.CAUGHT_UP))
+            run_streams(spark, writers, replace(run, until=Until.CAUGHT_UP), watch)
         heartbeat.end_time()
-    run_streams(spark, writers, run, heartbeat.beat_if_idle)
+    run_streams(spark, writers, run, watch)
+
+
+def _report_stragglers(query: StreamingQuery, reported: int) -> int:
+    """Warn of events read after their window was sent; return the last micro-batch looked at."""
+    last = query.lastProgress
+    if last is None or last.batchId <= reported:
+        return reported
+    for progress in query.recentProgress:
+        if progress.batchId > reported and progress.numInputRows:
+            reported = progress.batchId
+            if progress.stateOperators[0].numRowsDroppedByWatermark:
+                _log.warning("batch %d has events for closed windows; raise the delay", reported)
+    return reported

@@ -9,12 +9,16 @@ from tests.support import (
     assert_same_rows,
     event,
     event_json,
+    event_messages,
+    message,
+    metrics_json,
     plain_averages,
     plain_metrics,
     write_lines,
 )
 
 EVENTS = [event("10:00:30"), event("10:03:00", client_name=None, duration=31)]
+ONCE = "--checkpoint ~/checkpoint --until caught-up"
 
 
 @pytest.fixture
@@ -43,6 +47,46 @@ def test_publish_stream_and_subscribe(spark, tmp_path, call):
     assert_same_rows(received, plain_metrics(EVENTS))
 
 
+@pytest.mark.parametrize(
+    ("command", "nr_rows"),
+    [
+        ("backfill ~/events.jsonl ~/out --days 2025-03-30 2025-03-30", 20),
+        ("load-new-files ~/*.jsonl ~/out", 13),
+        ("store-on-time ~/stored ~/out --allowed-lateness 60", 6),
+        ("merge-late ~/stored ~/out", 5),
+        (f"archive ~/events ~/out {ONCE} --quarantine ~/bad", 2),
+        (f"dead-letters ~/events ~/out {ONCE}", 1),
+        (f"revise-metrics ~/events ~/out {ONCE} --quarantine ~/bad", 20),
+        (f"revise-average ~/events ~/out {ONCE} --quarantine ~/bad", 13),
+        (f"current-metrics ~/metrics ~/out {ONCE}", 2),
+        (f"status-board ~/metrics ~/out {ONCE}", 1),
+        (f"alerts ~/metrics ~/out {ONCE} --threshold 19.5", 2),
+    ],
+    ids=lambda value: str(value).split()[0],
+)
+def test_job_writes_its_output(spark, tmp_path, call, command, nr_rows):
+    write_lines(tmp_path / "events.jsonl", map(event_json, EVENTS))
+    arrive(tmp_path / "stored", [event("10:00:30", "10:05:00")], "translation_events")
+    arrive(tmp_path / "events", [*event_messages(EVENTS), message(9, "10:04:00", "")])
+    results = [message(n, "10:05:00", metrics_json(f"10:0{n}:00")) for n in (1, 2)]
+    arrive(tmp_path / "metrics", results)
+    call(command)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == nr_rows
+
+
+def test_subscriber_prints_messages_with_their_ids(tmp_path, call, capsys):
+    arrive(tmp_path / "metrics", [message(4711, "10:00:01", metrics_json("10:00:00"))])
+    call(f"subscribe ~/metrics {ONCE}")
+    assert "|4711" in capsys.readouterr().out
+
+
+def test_a_failed_job_exits_with_its_reason(tmp_path, call, capsys):
+    write_lines(tmp_path / "events.jsonl", ["{}"])
+    with pytest.raises(SystemExit, match="1"):
+        call("moving-average ~/events.jsonl ~/results")
+    assert "bad record: bad_timestamp" in capsys.readouterr().err
+
+
 def test_a_query_can_be_stored(spark, samples, tmp_path, call):
     call(f"query lateness_loss_by_delay {samples}/sf0.001 --output ~/losses")
     assert spark.read.parquet(f"{tmp_path}/losses").count() == 7

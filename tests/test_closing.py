@@ -125,6 +125,13 @@ def test_a_delay_lets_messages_arrive_out_of_order(job):
     assert_same_rows(job.run(Until.DRAINED, read_limit=1), plain_metrics(events))
 
 
+def test_without_a_delay_a_straggler_is_reported(job, caplog):
+    for when in ("10:02:00", "10:02:10", "10:00:30"):
+        job.receive(event(when))
+    job.run(read_limit=1)
+    assert caplog.messages == ["batch 2 has events for closed windows; raise the delay"]
+
+
 def test_event_time_closes_windows_where_there_is_no_publish_time(job):
     job.closing = Closing(Clock.EVENT_TIME, delay=60)
     first = [event("10:00:30"), event("10:05:10"), event("2131-01-01 00:00:00")]

@@ -56,6 +56,11 @@ def test_reports_need_no_single_task_cross_join_or_python(spark, samples, plan_o
     assert not re.findall("SinglePartition|Cartesian|NestedLoop|Python|collect_list", plan)
 
 
+def test_rankings_are_cut_before_the_last_shuffle(spark, samples, plan_of):
+    plan = plan_of(QUERIES["slowest_clients_per_window"](spark, str(samples / "sf0.001")))
+    assert "WindowGroupLimit" in plan.partition("Exchange")[2]
+
+
 def test_filters_do_not_make_json_be_parsed_again(spark, samples, plan_of):
     lines = read_table(spark, str(samples / "sf0.001"), "event_lines")
     good = accepted(checks.check_deliveries(lines, "raw_line")).where("duration > 1")
