@@ -16,7 +16,7 @@ from panewise.jobs.moving_average import write_moving_average
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid
 from panewise.plans.catalog import QUERIES
 from panewise.sources.sinks import ConsoleSink, TableSink
-from panewise.sources.tables import replace_table
+from panewise.sources.tables import write_table
 from panewise.sources.topics import Topic, topic_at
 from panewise.streaming import archive, client_metrics, dead_letters, replay, revisions, subscriber
 from panewise.streaming.closing import Clock, Closing
@@ -97,6 +97,7 @@ _STREAM = (
     _argument("--trigger", "seconds per micro-batch", type=positive, default=Run.trigger_seconds),
     _argument("--quiet", "seconds a message may lag", type=positive, default=Run.quiet_seconds),
     _argument("--read-limit", "most files or Kafka records per micro-batch", type=positive),
+    _argument("--tasks", "tasks that decode each micro-batch", type=positive),
 )
 
 
@@ -105,7 +106,7 @@ def _grid(args: Namespace) -> WindowGrid:
 
 
 def _source(args: Namespace) -> Topic:
-    return topic_at(args.source, args.read_limit)
+    return topic_at(args.source, args.read_limit, args.tasks)
 
 
 def _run(args: Namespace) -> Run:
@@ -122,7 +123,7 @@ def _moving_average(spark: SparkSession, args: Namespace) -> None:
     write_moving_average(spark, args.files, args.output, _grid(args), args.quarantine)
 
 
-@_job("sort", _FILES, _argument("report", "folder for the report"), _QUARANTINE, _SHOW)
+@_job("sort", _FILES, _argument("report", "new folder for the report"), _QUARANTINE, _SHOW)
 def _sort(spark: SparkSession, args: Namespace) -> None:
     """Sort result files by date into a report, and print its start."""
     sorter.sort_results(spark, args.files, args.report, args.quarantine)
@@ -267,10 +268,10 @@ def _alerts(spark: SparkSession, args: Namespace) -> None:
     "query",
     _argument("name", "one of: %(choices)s", choices=sorted(QUERIES), metavar="name"),
     _argument("folder", "folder with the stored tables"),
-    _argument("--output", "Parquet table for the whole result"),
+    _argument("--output", "new Parquet table for the whole result"),
     _SHOW,
 )
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on the stored tables."""
     rows = QUERIES[args.name](spark, args.folder)
-    _show(replace_table(rows, args.output) if args.output else rows, args)
+    _show(write_table(rows, args.output) if args.output else rows, args)

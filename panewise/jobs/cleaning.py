@@ -1,25 +1,25 @@
-"""Jobs that turn raw events into tidy tables. Each replaces its table and returns it."""
+"""Jobs that turn raw events into tidy tables. Each writes a new table and returns it."""
 
 from pyspark.sql import DataFrame
 
 from panewise import schemas
 from panewise.operators import audits, checks, decoding
 from panewise.sources.quarantine import rejected
-from panewise.sources.tables import replace_table
+from panewise.sources.tables import write_table
 
 
 def write_decoded_lines(lines: DataFrame, path: str) -> DataFrame:
     """Store the eight event fields of every line that is a JSON object, and where it came from."""
     decoded = decoding.decode(lines, "raw_line", schemas.EVENT).where("is_object")
-    return replace_table(decoded.drop("raw_line", "is_object"), path)
+    return write_table(decoded.drop("raw_line", "is_object"), path)
 
 
 def write_bad_lines(lines: DataFrame, path: str) -> DataFrame:
     """Store every line that would stop a strict moving average, with its reason."""
     checked = checks.check_durations(lines.where(~checks.is_blank()), "raw_line")
-    return replace_table(rejected(checked, lines.columns), path)
+    return write_table(rejected(checked, lines.columns), path)
 
 
 def write_distinct_events(events: DataFrame, path: str) -> DataFrame:
     """Store each event once, however often it was redelivered or published again."""
-    return replace_table(audits.merge_copies(events), path)
+    return write_table(audits.merge_copies(events), path)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panewise.operators import checks
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid
 from panewise.sources.lines import stream_lines
-from panewise.sources.quarantine import LINE_EVIDENCE, for_load, screened
+from panewise.sources.quarantine import LINE_EVIDENCE, screened
 from panewise.sources.window_table import moving_average_table
 from panewise.streaming.runner import Run, Until, run_batches
 
@@ -28,8 +28,7 @@ def load_new_files(
     table.claim("its own file log")
 
     def merge(lines: DataFrame, load: int) -> None:
-        set_aside = for_load(quarantine, load)
-        with screened(lines, ["event_time", "duration"], LINE_EVIDENCE, set_aside) as events:
+        with screened(lines, ["event_time", "duration"], LINE_EVIDENCE, quarantine, load) as events:
             table.add(events, load)
 
     checked = checks.check_durations(stream_lines(spark, input_pattern, files_per_load), "raw_line")

@@ -8,7 +8,6 @@ from panewise.operators import checks, decoding
 from panewise.operators.ordering import with_sort_position
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid
 from panewise.schemas import BIGINT, STRING, record
-from panewise.sources.filesystem import rewriter
 from panewise.sources.lines import read_lines
 from panewise.sources.quarantine import LINE_EVIDENCE, screened
 
@@ -21,7 +20,7 @@ _REPORT_ORDER = ("sort_position", "file_name", "split_start")
 def sort_results(
     spark: SparkSession, input_pattern: str, report_path: str, quarantine: str | None = None
 ) -> None:
-    """Write all result lines by ascending ``date`` text, those without one last.
+    """Write a new report of all result lines by ascending ``date`` text, those without one last.
 
     The files' schema is not needed: every line that is a JSON object is kept whole, whatever its
     fields. The report's Parquet files are in order when taken by name, and ``sort_position`` is
@@ -33,7 +32,7 @@ def sort_results(
     keep = ["date", "file_name", "split_start", "raw_line"]
     with screened(checked, keep, LINE_EVIDENCE, quarantine, reused=True) as lines:
         report = with_sort_position(lines, "date").select(REPORT.names).orderBy(*_REPORT_ORDER)
-        rewriter(report, report_path).parquet(report_path)
+        report.write.parquet(report_path)
 
 
 def read_report(spark: SparkSession, path: str, fields: StructType | None = None) -> DataFrame:

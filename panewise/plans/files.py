@@ -10,7 +10,7 @@ from panewise.operators.windows import WindowGrid
 from panewise.plans import sql_parts as sql
 from panewise.plans.staging import restore_files
 from panewise.session import new_folder
-from panewise.sources.tables import read_table
+from panewise.sources.tables import read_table, read_texts
 from panewise.sources.window_table import moving_average_table
 
 _RESULTS_SQL = sql.decoded_results(sql.lines("result_lines"), schemas.MOVING_AVERAGE)
@@ -74,8 +74,8 @@ def files_and_topic_moving_average(spark: SparkSession, folder: str) -> DataFram
     """One moving average over the event files and the event topic together."""
     work = new_folder(spark, "both-intakes")
     return moving_average.write_combined_average(
-        read_table(spark, folder, "event_lines"),
-        read_table(spark, folder, "event_messages"),
+        read_texts(spark, folder, "event_lines"),
+        read_texts(spark, folder, "event_messages"),
         f"{work}/results",
         quarantine=f"{work}/quarantine",
     )
@@ -106,7 +106,7 @@ SORT_RESULTS_JOB_SQL = f"""
 def merge_result_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The result of the latest run for every feed and window."""
     work = new_folder(spark, "result-runs")
-    lines = read_table(spark, folder, "result_lines")
+    lines = read_texts(spark, folder, "result_lines")
     result_runs.merge_runs(lines, f"{work}/table", f"{work}/quarantine")
     return result_runs.current_results(spark, f"{work}/table").read().drop("window_day")
 

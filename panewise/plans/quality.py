@@ -6,12 +6,12 @@ from panewise.jobs import cleaning
 from panewise.operators import audits
 from panewise.plans import sql_parts as sql
 from panewise.session import new_folder
-from panewise.sources.tables import read_events, read_table
+from panewise.sources.tables import read_events, read_texts
 
 
 def decode_event_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The event files as a typed table."""
-    lines = read_table(spark, folder, "event_lines")
+    lines = read_texts(spark, folder, "event_lines")
     return cleaning.write_decoded_lines(lines, new_folder(spark, "decoded-lines"))
 
 
@@ -23,7 +23,7 @@ DECODE_EVENT_LINES_SQL = f"""
 
 def parse_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """How the time of each line is read, to the microsecond and to the second."""
-    return audits.event_times(read_table(spark, folder, "event_lines"))
+    return audits.event_times(read_texts(spark, folder, "event_lines"))
 
 
 PARSE_EVENT_TIME_SQL = f"""
@@ -34,7 +34,7 @@ PARSE_EVENT_TIME_SQL = f"""
 
 def quarantine_event_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines to repair before a strict batch run, and what is wrong with each."""
-    lines = read_table(spark, folder, "event_lines")
+    lines = read_texts(spark, folder, "event_lines")
     return cleaning.write_bad_lines(lines, new_folder(spark, "bad-lines"))
 
 
@@ -48,7 +48,7 @@ QUARANTINE_EVENT_LINES_SQL = f"""
 
 def validate_event_files(spark: SparkSession, folder: str) -> DataFrame:
     """Which event files would pass a strict batch run, and where the others would fail."""
-    return audits.validate_files(read_table(spark, folder, "event_lines"))
+    return audits.validate_files(read_texts(spark, folder, "event_lines"))
 
 
 VALIDATE_EVENT_FILES_SQL = f"""
@@ -67,7 +67,7 @@ VALIDATE_EVENT_FILES_SQL = f"""
 
 def profile_event_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and JSON types that the event files really hold."""
-    return audits.profile_fields(read_table(spark, folder, "event_lines"))
+    return audits.profile_fields(read_texts(spark, folder, "event_lines"))
 
 
 PROFILE_EVENT_FIELDS_SQL = f"""
@@ -148,7 +148,7 @@ CLIENT_NAME_VARIANTS_SQL = """
 
 def audit_metric_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The published metrics that a dashboard should not trust, and why."""
-    return audits.audit_metrics(read_table(spark, folder, "metric_messages"))
+    return audits.audit_metrics(read_texts(spark, folder, "metric_messages"))
 
 
 AUDIT_METRIC_MESSAGES_SQL = f"""

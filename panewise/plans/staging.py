@@ -5,10 +5,11 @@ Rows are passed on as they are; none is added, changed or left out.
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewise.sources.tables import EventFeed, table_path
+from panewise.session import tasks_to_spread_over
+from panewise.sources.tables import EventFeed, read_table, table_path
 from panewise.sources.topics import FolderTopic
 from panewise.streaming.runner import Run, Until
 
@@ -19,14 +20,14 @@ def restore_files(lines: DataFrame, path: str) -> str:
     return path
 
 
-def event_topic(folder: str) -> FolderTopic:
+def event_topic(spark: SparkSession, folder: str) -> FolderTopic:
     """The stored event topic, read in place."""
-    return FolderTopic(table_path(folder, "event_messages"))
+    return _stored_topic(spark, folder, "event_messages")
 
 
-def metrics_topic(folder: str) -> FolderTopic:
+def metrics_topic(spark: SparkSession, folder: str) -> FolderTopic:
     """The stored metrics topic, read in place."""
-    return FolderTopic(table_path(folder, "metric_messages"))
+    return _stored_topic(spark, folder, "metric_messages")
 
 
 def event_feed(folder: str) -> EventFeed:
@@ -49,3 +50,8 @@ def arrive_in_halves(rows: DataFrame, path: str) -> Iterator[bool]:
     for is_complete, half in ((False, seconds <= middle), (True, seconds > middle)):
         rows.where(half).write.mode("append").parquet(path)
         yield is_complete
+
+
+def _stored_topic(spark: SparkSession, folder: str, name: str) -> FolderTopic:
+    tasks = tasks_to_spread_over(read_table(spark, folder, name))
+    return FolderTopic(table_path(folder, name), tasks=tasks)

@@ -18,7 +18,9 @@ def stream_archive_events(spark: SparkSession, folder: str) -> DataFrame:
     """The event topic landed in a typed table by day, each message once."""
     work = new_folder(spark, "archive")
     table = f"{work}/table"
-    archive.archive_events(spark, event_topic(folder), table, run_in(work), f"{work}/quarantine")
+    archive.archive_events(
+        spark, event_topic(spark, folder), table, run_in(work), f"{work}/quarantine"
+    )
     return archive.archive_table(spark, table).read()
 
 
@@ -33,7 +35,7 @@ def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that would stop the strict streaming job, with their reason and bytes."""
     work = new_folder(spark, "dead-letters")
     target = FolderTopic(f"{work}/dead_letters")
-    dead_letters.route_dead_letters(spark, event_topic(folder), target, run_in(work))
+    dead_letters.route_dead_letters(spark, event_topic(spark, folder), target, run_in(work))
     return dead_letters.read_dead_letters(spark, target.path).selectExpr(
         "message_id", "publish_time", "reason", "hex(payload) AS payload_hex"
     )
@@ -58,7 +60,7 @@ def stream_client_metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:
     work = new_folder(spark, "revised-metrics")
     table = f"{work}/table"
     revisions.revise_client_metrics(
-        spark, event_topic(folder), table, run_in(work), quarantine=f"{work}/quarantine"
+        spark, event_topic(spark, folder), table, run_in(work), quarantine=f"{work}/quarantine"
     )
     return window_table.client_metrics_table(spark, table).read()
 
@@ -71,7 +73,7 @@ def stream_global_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     work = new_folder(spark, "revised-average")
     table = f"{work}/table"
     revisions.revise_moving_average(
-        spark, event_topic(folder), table, run_in(work), quarantine=f"{work}/quarantine"
+        spark, event_topic(spark, folder), table, run_in(work), quarantine=f"{work}/quarantine"
     )
     return window_table.moving_average_table(spark, table).read().select(MOVING_AVERAGE.names)
 

@@ -49,8 +49,9 @@ PUBLISH_TO_SUBSCRIBER_JOB_SQL = sql.delivery_metrics(sql.STORED_EVENTS)
 def stream_client_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     """From the event topic to the metrics topic: each client's window once, when it closes."""
     work = new_folder(spark, "client-metrics")
-    target, run = FolderTopic(f"{work}/metrics"), run_in(work, Until.DRAINED)
-    send_topic_metrics(spark, event_topic(folder), target, run, quarantine=f"{work}/quarantine")
+    source, target = event_topic(spark, folder), FolderTopic(f"{work}/metrics")
+    run = run_in(work, Until.DRAINED)
+    send_topic_metrics(spark, source, target, run, quarantine=f"{work}/quarantine")
     return target.records(spark, result_schema())
 
 
@@ -150,7 +151,7 @@ def _drain_topic(
     target = TableSink(f"{work}/metrics")
     send_topic_metrics(
         spark,
-        event_topic(folder),
+        event_topic(spark, folder),
         target,
         run_in(work, Until.DRAINED),
         closing=closing,

@@ -8,6 +8,7 @@ from panewise.plans.staging import metrics_topic, run_in
 from panewise.schemas import CLIENT_METRICS
 from panewise.session import new_folder
 from panewise.sources.sinks import TableSink
+from panewise.sources.tables import read_texts
 from panewise.sources.topics import FolderTopic
 from panewise.streaming import subscriber
 
@@ -19,7 +20,7 @@ def subscribe_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     work = new_folder(spark, "subscription")
     sink = TableSink(f"{work}/delivered")
     subscriber.deliver_metrics(
-        spark, metrics_topic(folder), sink, run_in(work), f"{work}/quarantine"
+        spark, metrics_topic(spark, folder), sink, run_in(work), f"{work}/quarantine"
     )
     return sink.records(spark, subscriber.DELIVERY)
 
@@ -33,7 +34,7 @@ def stream_metrics_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     work = new_folder(spark, "current-metrics")
     table = f"{work}/table"
     subscriber.keep_current_metrics(
-        spark, metrics_topic(folder), table, run_in(work), f"{work}/quarantine"
+        spark, metrics_topic(spark, folder), table, run_in(work), f"{work}/quarantine"
     )
     return subscriber.current_metrics_table(spark, table).read().drop("window_day")
 
@@ -49,7 +50,7 @@ def stream_client_status_board(spark: SparkSession, folder: str) -> DataFrame:
     work = new_folder(spark, "status-board")
     table = f"{work}/table"
     subscriber.keep_status_board(
-        spark, metrics_topic(folder), table, run_in(work), f"{work}/quarantine"
+        spark, metrics_topic(spark, folder), table, run_in(work), f"{work}/quarantine"
     )
     return subscriber.status_board_table(spark, table).read().drop("publish_time", "bucket")
 
@@ -64,13 +65,13 @@ def stream_slow_client_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts for windows in which a client waited over a minute on average, one each."""
     work = new_folder(spark, "alerts")
     target = FolderTopic(f"{work}/alerts")
-    subscriber.send_slow_alerts(spark, metrics_topic(folder), target, run_in(work))
+    subscriber.send_slow_alerts(spark, metrics_topic(spark, folder), target, run_in(work))
     return target.records(spark, subscriber.ALERT)
 
 
 def metrics_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly metrics per client from the published windows alone, counting no event twice."""
-    return published.hourly_rollup(metrics_topic(folder).read(spark))
+    return published.hourly_rollup(read_texts(spark, folder, "metric_messages"))
 
 
 METRICS_HOURLY_ROLLUP_SQL = f"""
@@ -90,7 +91,7 @@ METRICS_HOURLY_ROLLUP_SQL = f"""
 
 def metric_publish_delays(spark: SparkSession, folder: str) -> DataFrame:
     """How fresh the published metrics were, hour by hour."""
-    return published.publish_delays(metrics_topic(folder).read(spark))
+    return published.publish_delays(read_texts(spark, folder, "metric_messages"))
 
 
 METRIC_PUBLISH_DELAYS_SQL = f"""

@@ -39,6 +39,18 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def tasks_to_spread_over(scan: DataFrame) -> int | None:
+    """The number of cores, if a file scan has so few splits that half of them would be idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return cores if 2 * scan.rdd.getNumPartitions() <= cores else None
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a few small or unsplittable files; a wide scan is not shuffled."""
+    tasks = tasks_to_spread_over(scan)
+    return scan.repartition(tasks) if tasks else scan
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame while a block runs several actions on it; its lineage is kept."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.operators.checks import is_blank
+from panewise.session import spread
 from panewise.sources.filesystem import rewriter
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
@@ -15,7 +16,7 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
     ``file_name`` and ``split_start``, the byte at which the task began to read, locate a line.
     """
-    return _located_lines(spark.read.text(pattern, lineSep="\n"))
+    return spread(_located_lines(spark.read.text(pattern, lineSep="\n")))
 
 
 def stream_lines(spark: SparkSession, pattern: str, max_files: int | None = None) -> DataFrame:

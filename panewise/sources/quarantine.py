@@ -1,18 +1,20 @@
 """What happens to records that fail a check.
 
 A job is strict unless it is given a quarantine: the first bad record fails it. With a quarantine
-it sets bad records aside, unchanged and with their reason, and carries on with the rest.
+it sets bad records aside, unchanged and with their reason, and carries on with the rest. A
+quarantine belongs to one job, and is only ever added to.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panewise import schemas
 from panewise.session import cached
-from panewise.sources.filesystem import rewriter
+from panewise.sources import filesystem
 
 # The columns that show a bad record as it arrived.
 LINE_EVIDENCE = ("file_name", "raw_line")
@@ -44,6 +46,7 @@ def screened(
     keep: Sequence[str],
     evidence: Sequence[str],
     quarantine: str | None,
+    load: int | None = None,
     reused: bool = False,
 ) -> Iterator[DataFrame]:
     """Yield the ``keep`` columns of good records, having written bad ones to ``quarantine``.
@@ -58,11 +61,12 @@ def screened(
         return
     fault = F.when(F.isnotnull("reason"), F.struct(*evidence, "reason")).alias("fault")
     with cached(checked.select(*keep, fault)) as rows:
-        bad = rows.where(F.isnotnull("fault")).select("fault.*")
-        rewriter(bad, quarantine).parquet(quarantine)
+        _set_aside(rows.where(F.isnotnull("fault")).select("fault.*"), quarantine, load)
         yield rows.where(F.isnull("fault")).drop("fault")
 
 
-def for_load(quarantine: str | None, load: int) -> str | None:
-    """The part of a quarantine that belongs to one load, and that a retry of it replaces."""
-    return None if quarantine is None else f"{quarantine}/load={load}"
+def _set_aside(bad: DataFrame, quarantine: str, load: int | None) -> None:
+    """Each run or numbered load has its own folder, which a retried load does not fill again."""
+    part = f"run={datetime.now(UTC):%Y%m%dT%H%M%S%fZ}" if load is None else f"load={load}"
+    if not filesystem.exists(bad.sparkSession, f"{quarantine}/{part}/_SUCCESS"):
+        bad.write.mode("append").parquet(f"{quarantine}/{part}")

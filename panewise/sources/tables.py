@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panewise.schemas import BIGINT, EVENT_DETAILS, MESSAGE, STRING, TIMESTAMP, record
-from panewise.sources.filesystem import rewriter
+from panewise.session import spread
 
 TABLE_SCHEMAS = {
     # Decoded but uncleaned events, one row per delivery from the event topic.
@@ -32,6 +32,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of lines or messages, in enough tasks for the costly decoding that follows."""
+    return spread(read_table(spark, folder, name))
+
+
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
     """The stored translation events in ``folder``."""
     return read_table(spark, folder, "translation_events")
@@ -63,7 +68,7 @@ def stream_parquet(
     return reader.parquet(path)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of any earlier one, and return what is stored."""
-    rewriter(rows, path).parquet(path)
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table, and return what is stored."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

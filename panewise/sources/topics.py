@@ -1,4 +1,8 @@
-"""Topics: streams of messages, each with a ``message_id``, ``publish_time`` and ``payload``."""
+"""Topics: streams of messages, each with a ``message_id``, ``publish_time`` and ``payload``.
+
+Decoding costs far more than reading. ``tasks`` therefore lets a subscriber deal each micro-batch
+out to more tasks than the topic has files or partitions.
+"""
 
 import secrets
 from dataclasses import dataclass
@@ -33,6 +37,7 @@ class FolderTopic:
 
     path: str
     read_limit: int | None = None
+    tasks: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages sent so far."""
@@ -44,7 +49,8 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the first one on."""
-        return stream_parquet(spark, self.path, schemas.MESSAGE, self.read_limit)
+        messages = stream_parquet(spark, self.path, schemas.MESSAGE, self.read_limit)
+        return messages.repartition(self.tasks) if self.tasks else messages
 
     def send(self, rows: DataFrame) -> None:
         """Send each row as one UTF-8 JSON object, or raise."""
@@ -78,6 +84,7 @@ class KafkaTopic:
     servers: str
     name: str
     read_limit: int | None = None
+    tasks: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic retains."""
@@ -88,6 +95,8 @@ class KafkaTopic:
         options = self._read_options()
         if self.read_limit is not None:
             options["maxOffsetsPerTrigger"] = str(self.read_limit)
+        if self.tasks is not None:
+            options["minPartitions"] = str(self.tasks)
         return self.as_messages(spark.readStream.load(format="kafka", **options))
 
     def send(self, rows: DataFrame) -> None:
@@ -135,9 +144,9 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def topic_at(address: str, read_limit: int | None = None) -> Topic:
+def topic_at(address: str, read_limit: int | None = None, tasks: int | None = None) -> Topic:
     """The topic at ``kafka://servers/name``, or else the folder at that address."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, parts.path.lstrip("/"), read_limit)
-    return FolderTopic(address, read_limit)
+        return KafkaTopic(parts.netloc, parts.path.lstrip("/"), read_limit, tasks)
+    return FolderTopic(address, read_limit, tasks)

@@ -7,7 +7,7 @@ from panewise.functions import times
 from panewise.operators import checks, decoding
 from panewise.schemas import DATE, ENVELOPE, EVENT_DETAILS, TIMESTAMP, record
 from panewise.sources.partitioned_table import PartitionedTable
-from panewise.sources.quarantine import MESSAGE_EVIDENCE, for_load, screened
+from panewise.sources.quarantine import MESSAGE_EVIDENCE, screened
 from panewise.sources.topics import Topic
 from panewise.streaming.runner import Run, run_batches
 
@@ -29,8 +29,8 @@ def archive_events(
     table = archive_table(spark, path)
 
     def store(batch: DataFrame, load: int) -> None:
-        set_aside = for_load(quarantine, load)
-        with screened(batch, table.schema.names, MESSAGE_EVIDENCE, set_aside, reused=True) as rows:
+        columns = table.schema.names
+        with screened(batch, columns, MESSAGE_EVIDENCE, quarantine, load, reused=True) as rows:
             new = rows.distinct()
             if table.exists():
                 new = new.join(_published_alongside(table, rows), ENVELOPE.names, "left_anti")

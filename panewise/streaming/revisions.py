@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panewise.operators import checks, metrics
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid
 from panewise.sources import window_table
-from panewise.sources.quarantine import MESSAGE_EVIDENCE, for_load, screened
+from panewise.sources.quarantine import MESSAGE_EVIDENCE, screened
 from panewise.sources.topics import Topic
 from panewise.sources.window_table import WindowTable
 from panewise.streaming.runner import Run, run_batches
@@ -52,7 +52,7 @@ def _add_messages(
     checked: DataFrame, keep: Sequence[str], table: WindowTable, run: Run, quarantine: str | None
 ) -> None:
     def store(batch: DataFrame, load: int) -> None:
-        with screened(batch, keep, MESSAGE_EVIDENCE, for_load(quarantine, load)) as events:
+        with screened(batch, keep, MESSAGE_EVIDENCE, quarantine, load) as events:
             table.add(events, load)
 
     table.claim(run.checkpoint)

@@ -12,7 +12,7 @@ from panewise.operators.ordering import latest
 from panewise.operators.published import NEWEST_MESSAGE
 from panewise.schemas import BIGINT, CLIENT_METRICS, DATE, DOUBLE, ENVELOPE, INT, STRING
 from panewise.sources.partitioned_table import PartitionedTable
-from panewise.sources.quarantine import MESSAGE_EVIDENCE, accepted, for_load, screened
+from panewise.sources.quarantine import MESSAGE_EVIDENCE, accepted, screened
 from panewise.sources.sinks import Sink
 from panewise.sources.topics import Topic
 from panewise.streaming.copies import thin_copies
@@ -119,8 +119,7 @@ def _keep_latest(
         return latest(rows, [*keys, table.partition], order)
 
     def store(batch: DataFrame, load: int) -> None:
-        set_aside = for_load(quarantine, load)
-        with screened(batch, table.schema.names, MESSAGE_EVIDENCE, set_aside) as results:
+        with screened(batch, table.schema.names, MESSAGE_EVIDENCE, quarantine, load) as results:
             table.upsert(winners(results), lambda old, new: winners(old.unionByName(new)))
 
     checked = checks.check_dated_metrics(source.subscribe(table.spark))

@@ -56,14 +56,15 @@ def test_a_bad_line_fails_a_strict_run_and_leaves_the_earlier_output(spark, tmp_
     assert_same_rows(spark.read.json(output, schemas.MOVING_AVERAGE), plain_averages(EVENTS))
 
 
-def test_a_rerun_replaces_output_and_quarantine(spark, tmp_path):
+def test_a_rerun_replaces_the_output_and_adds_to_the_quarantine(spark, tmp_path):
     output, quarantine = f"{tmp_path}/out", f"{tmp_path}/quarantine"
     files = write_lines(tmp_path / "in", [*map(event_json, EVENTS), CUT_OFF, ""])
     for grid in (WindowGrid(), WindowGrid(120, 120)):
         result = write_moving_average(spark, files, output, grid, quarantine)
         assert_same_rows(result, plain_averages(EVENTS, grid))
-        set_aside = spark.read.parquet(quarantine).select("raw_line", "reason")
-        assert rows_of(set_aside) == [(CUT_OFF, "not_json_object")]
+    set_aside = spark.read.parquet(quarantine)
+    assert rows_of(set_aside.select("raw_line", "reason")) == [(CUT_OFF, "not_json_object")] * 2
+    assert set_aside.select("run").distinct().count() == 2
 
 
 @pytest.mark.parametrize("target", ["in", "in/events.jsonl"])
@@ -154,12 +155,13 @@ def test_a_load_that_stops_after_writing_is_not_counted_twice(
         raise OSError("stopped for the test")
 
     for part, row in enumerate(EVENTS):
-        write_lines(tmp_path / f"in/{part}.jsonl", [event_json(row)])
+        write_lines(tmp_path / f"in/{part}.jsonl", [event_json(row), CUT_OFF])
         with monkeypatch.context() as patch, pytest.raises(JOB_FAILURE, match="stopped for"):
             patch.setattr(owner, step, then_stop)
-            incremental.load_new_files(spark, f"{tmp_path}/in", table)
-        incremental.load_new_files(spark, f"{tmp_path}/in", table)
+            incremental.load_new_files(spark, f"{tmp_path}/in", table, quarantine=f"{tmp_path}/bad")
+        incremental.load_new_files(spark, f"{tmp_path}/in", table, quarantine=f"{tmp_path}/bad")
     assert_same_rows(moving_average_table(spark, table).read(), plain_totals(EVENTS))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/bad").select("load"), [(0,), (1,)])
 
 
 def test_a_partition_that_is_torn_by_a_stop_is_restored(spark, tmp_path, monkeypatch):
