@@ -6,7 +6,7 @@ count the same events as the delivery metrics.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewise import schemas
@@ -15,12 +15,9 @@ from panewise.operators import measures, metrics, windows
 from panewise.operators.joins import lookup
 from panewise.operators.measures import Measure
 from panewise.operators.metrics import CLIENT
-from panewise.operators.windows import DEFAULT_GRID, WindowGrid
+from panewise.operators.windows import BLOCK_WINDOWS, DEFAULT_GRID, WindowGrid
 from panewise.session import materialize
 
-# Histograms have many rows per window, so fewer of their windows go to one task.
-_HISTOGRAM_BLOCK_WINDOWS = 32
-
 
 def _delivery_windows(
     events: DataFrame, grid: WindowGrid, wanted: Sequence[Measure], keys: Sequence[str] = CLIENT
@@ -48,47 +45,6 @@ def outcome_rates(events: DataFrame, grid: WindowGrid = DEFAULT_GRID) -> DataFra
     )
 
 
-def duration_spread(events: DataFrame, grid: WindowGrid = DEFAULT_GRID) -> DataFrame:
-    """Least, exact median, greatest and standard deviation of duration per client and window.
-
-    Events are first reduced to a histogram of durations per pane. The median is read from the
-    running count of a window's sorted histogram, so no list of durations is ever held in memory.
-    """
-    placed = windows.place(events.where(metrics.is_measurable_delivery()), grid)
-    panes = windows.to_panes(placed, [*CLIENT, "duration"], [measures.count("n")])
-    histograms = windows.cut_into_blocks(panes, CLIENT, _HISTOGRAM_BLOCK_WINDOWS).withColumn(
-        "window", F.explode(F.sequence("first_window", "last_window"))
-    )
-    group = ["window", *CLIENT, "block"]
-    ascending = Window.partitionBy(*group).orderBy("duration")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = histograms.withColumns(
-        {
-            "n_so_far": F.sum("n").over(ascending.rowsBetween(Window.unboundedPreceding, 0)),
-            "n_all": F.sum("n").over(whole),
-            "lowest": F.first("duration").over(whole),
-        }
-    )
-    # Deviations are taken from the window's least value, which keeps large durations precise.
-    spread = ranked.withColumn("above", F.expr("double(duration) - lowest")).groupBy(*group)
-    return spread.agg(
-        F.sum("n").alias("nr_events"),
-        F.min("duration").alias("min_duration"),
-        F.max("duration").alias("max_duration"),
-        F.expr("min(if(2 * n_so_far >= n_all, duration, null))").alias("lower_middle"),
-        F.expr("min(if(2 * n_so_far > n_all, duration, null))").alias("upper_middle"),
-        F.expr("sum(n) * sum(n * above * above) - pow(sum(n * above), 2)").alias("scatter"),
-    ).select(
-        *CLIENT,
-        grid.date(),
-        "nr_events",
-        "min_duration",
-        F.expr("lower_middle / 2 + upper_middle / 2").alias("median_duration"),
-        "max_duration",
-        F.expr("sqrt(greatest(scatter, 0)) / nr_events").alias("stddev_duration"),
-    )
-
-
 def daily_usage(events: DataFrame) -> DataFrame:
     """Deliveries, distinct translations and words per client and day, with a running total."""
     so_far = Window.partitionBy(*CLIENT).orderBy("event_day")
@@ -169,27 +125,39 @@ def slow_episodes(
 ) -> DataFrame:
     """Unbroken runs of windows in which a client's mean duration is above ``threshold``.
 
-    Only slow windows are put in order per client: at most one row per period, however busy it is.
+    Runs are found within each block of windows, and only those that reach a block's edge are
+    brought together per client to be joined up.
     """
-    in_order = Window.partitionBy(*CLIENT).orderBy("window")
-    return (
+    slow = (
         _delivery_windows(events, grid, metrics.duration_measures())
-        .select(*CLIENT, "window", metrics.mean_duration())
-        .where(F.col("average_delivery_time") > threshold)
-        .withColumn("episode", F.col("window") - F.row_number().over(in_order))
-        .groupBy(*CLIENT, "episode")
+        .withColumn("peak_average", metrics.mean_duration())
+        .where(F.col("peak_average") > threshold)
+        .selectExpr(*CLIENT, "window AS first_window", "window AS last_window", "peak_average")
+    )
+    first, last = F.col("first_window"), F.col("last_window")
+    within_blocks = _join_spans(slow, F.floor(first / BLOCK_WINDOWS))
+    is_complete = (first % BLOCK_WINDOWS != 0) & ((last + 1) % BLOCK_WINDOWS != 0)
+    return _join_spans(within_blocks, F.when(is_complete, first)).select(
+        *CLIENT,
+        grid.date("first_window").alias("first_date"),
+        grid.date("last_window").alias("last_date"),
+        (last - first + 1).alias("nr_windows"),
+        "peak_average",
+    )
+
+
+def _join_spans(spans: DataFrame, scope: Column) -> DataFrame:
+    """Join those spans of a client that have the same ``scope`` and follow without a gap."""
+    in_order = Window.partitionBy(*CLIENT, "scope").orderBy("first_window")
+    covered = F.sum(F.expr("last_window - first_window + 1")).over(in_order)
+    return (
+        spans.withColumn("scope", scope)
+        .withColumn("skipped", F.col("last_window") - covered)
+        .groupBy(*CLIENT, "scope", "skipped")
         .agg(
-            F.min("window").alias("first_window"),
-            F.max("window").alias("last_window"),
-            F.count("*").alias("nr_windows"),
-            F.max("average_delivery_time").alias("peak_average"),
-        )
-        .select(
-            *CLIENT,
-            grid.date("first_window").alias("first_date"),
-            grid.date("last_window").alias("last_date"),
-            "nr_windows",
-            "peak_average",
+            F.min("first_window").alias("first_window"),
+            F.max("last_window").alias("last_window"),
+            F.max("peak_average").alias("peak_average"),
         )
     )
 

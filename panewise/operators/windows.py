@@ -86,18 +86,20 @@ def place(events: DataFrame, grid: WindowGrid) -> DataFrame:
     )
 
 
+def copy_to_windows(placed: DataFrame) -> DataFrame:
+    """Each row once for every ``window`` in its range."""
+    numbers = F.sequence("first_window", "last_window")
+    return _in_some_window(placed).withColumn("window", F.explode(numbers))
+
+
 def list_windows(events: DataFrame, grid: WindowGrid) -> DataFrame:
     """One row per event and window that holds it, with the window's bounds and date."""
     window = F.col("window")
-    return (
-        _in_some_window(place(events, grid))
-        .withColumn("window", F.explode(F.sequence("first_window", "last_window")))
-        .select(
-            *events.columns,
-            F.timestamp_seconds(grid.start_seconds(window)).alias("window_start"),
-            F.timestamp_seconds(grid.end_seconds(window)).alias("window_end"),
-            grid.date(),
-        )
+    return copy_to_windows(place(events, grid)).select(
+        *events.columns,
+        F.timestamp_seconds(grid.start_seconds(window)).alias("window_start"),
+        F.timestamp_seconds(grid.end_seconds(window)).alias("window_end"),
+        grid.date(),
     )
 
 
@@ -121,7 +123,8 @@ def merge_panes(
         pieces = cut_into_blocks(panes, keys)
     else:
         pieces = _accumulate(cut_into_blocks(panes, keys, copies), keys, measures, copies)
-    return merge_within_blocks(pieces, keys, measures).drop("block")
+    merged = [measure.merged() for measure in measures]
+    return copy_to_windows(pieces).groupBy("window", "block", *keys).agg(*merged).drop("block")
 
 
 def cut_into_blocks(
@@ -149,17 +152,6 @@ def cut_into_blocks(
     )
 
 
-def merge_within_blocks(
-    pieces: DataFrame, keys: Sequence[str], measures: Sequence[Measure]
-) -> DataFrame:
-    """Merge the output of :func:`cut_into_blocks` into windows, keeping its partitioning."""
-    return (
-        pieces.withColumn("window", F.explode(F.sequence("first_window", "last_window")))
-        .groupBy("window", "block", *keys)
-        .agg(*[measure.merged() for measure in measures])
-    )
-
-
 def _in_some_window(placed: DataFrame) -> DataFrame:
     return placed.where(F.col("first_window") <= F.col("last_window"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panewise.functions.times import HOUR, MINUTE
-from panewise.operators import clients, metrics, series
+from panewise.operators import clients, dispersion, metrics, series
 from panewise.plans import sql_parts as sql
 from panewise.sources.tables import read_events
 
@@ -60,7 +60,7 @@ CLIENT_OUTCOME_RATES_SQL = f"""
 
 def client_duration_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Range, exact median and standard deviation of each client's durations per window."""
-    return clients.duration_spread(read_events(spark, folder))
+    return dispersion.duration_spread(read_events(spark, folder))
 
 
 CLIENT_DURATION_SPREAD_SQL = f"""

@@ -75,17 +75,13 @@ def test_output_never_takes_the_place_of_other_files(spark, tmp_path, target):
     assert (tmp_path / "in/events.jsonl").is_file()
 
 
-def test_sorted_report_reads_back_in_order_file_by_file(spark, tmp_path):
+def test_sorted_report_reads_back_in_order_file_by_file(spark, many_tasks, tmp_path):
     rng = random.Random(0)
     dates = [rng.choice([None, "hot", f"{rng.randrange(3000):04}"]) for _ in range(6000)]
     for part in range(6):
         lines = [json.dumps({"date": value}) for value in dates[part::6]]
         write_lines(tmp_path / f"in/{part}", lines)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        sorter.sort_results(spark, f"{tmp_path}/in", f"{tmp_path}/report")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sorter.sort_results(spark, f"{tmp_path}/in", f"{tmp_path}/report")
 
     in_order = sorted(dates, key=lambda value: (value is None, value or ""))
     positions = {value: place for place, value in reversed(list(enumerate(in_order, 1)))}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panewise import schemas
-from panewise.operators import clients, lateness, measures, metrics, series
+from panewise.operators import clients, dispersion, lateness, measures, metrics, series
 from panewise.operators.windows import WindowGrid
 from tests.odd_data import odd_events
 from tests.support import (
@@ -112,21 +112,25 @@ def test_huge_durations_do_not_overflow_an_average(spark):
     assert_same_rows(metrics.delivery_metrics(frame(spark, events)), plain_metrics(events))
 
 
-def test_spread_stays_precise_for_large_durations_that_lie_close(spark):
+@pytest.mark.parametrize("task_width", [dispersion.TASK_WIDTH, 0], ids=["in-task", "in-ranges"])
+def test_spread_is_exact_even_for_large_durations_that_lie_close(spark, many_tasks, task_width):
     rng = random.Random(0)
+    grid = WindowGrid(120, 60)
     events = [
         event(at("10:00:00") + rng.randrange(3000) * SECOND, duration=2**40 + rng.randrange(9))
         for _ in range(300)
     ]
+    hot = [rng.choice([-1, 1]) * rng.randrange(1, 3000) for _ in range(4000)]
+    events += [event("10:00:00", client_name=None, duration=duration) for duration in hot]
     windows = defaultdict(list)
     for row in events:
-        for end in window_ends(row["event_time"]):
-            windows[date_text(end)].append(row["duration"])
+        for end in window_ends(row["event_time"], grid):
+            windows[row["client_name"], date_text(end)].append(row["duration"])
     expected = [
-        ("A", date, len(d), min(d), float(statistics.median(d)), max(d), statistics.pstdev(d))
-        for date, d in windows.items()
+        (*key, len(d), min(d), float(statistics.median(d)), max(d), statistics.pstdev(d))
+        for key, d in windows.items()
     ]
-    assert_same_rows(clients.duration_spread(frame(spark, events)), expected)
+    assert_same_rows(dispersion.duration_spread(frame(spark, events), grid, task_width), expected)
 
 
 @pytest.mark.parametrize("weight", [0.2, 0.9])
