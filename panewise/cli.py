@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panewise.jobs import backfill, corrections, incremental, publisher, result_runs, sorter
 from panewise.jobs.moving_average import write_moving_average
+from panewise.operators import audits
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid
 from panewise.plans.catalog import QUERIES
+from panewise.sources.lines import read_all_lines
 from panewise.sources.sinks import ConsoleSink, TableSink
-from panewise.sources.tables import write_table
+from panewise.sources.tables import EventFeed, write_table
 from panewise.sources.topics import Topic, topic_at
 from panewise.streaming import archive, client_metrics, dead_letters, replay, revisions, subscriber
 from panewise.streaming.closing import Clock, Closing
 from panewise.streaming.runner import Run, Until
+from panewise.streaming.silences import SilenceLog
 
 Command = Callable[[SparkSession, Namespace], None]
 Argument = tuple[str, dict]
@@ -85,18 +88,22 @@ _TABLE = _argument("table", "table to keep")
 _TARGET = _argument("target", "topic to send to")
 _QUARANTINE = _argument("--quarantine", "folder for bad records")
 _SHOW = _argument("--show", "rows to print", type=int, default=20)
+_REPORT = (_argument("--output", "new Parquet table for the whole result"), _SHOW)
 _LATENESS = _argument("--allowed-lateness", "seconds that windows stay open", type=int, default=0)
 _WINDOWS = (
     _argument("--window-size", "in seconds", type=positive, default=DEFAULT_GRID.size),
     _argument("--window-period", "in seconds", type=positive, default=DEFAULT_GRID.period),
 )
-_STREAM = (
-    _argument("source", "topic to read"),
+_RUN = (
     _argument("--checkpoint", "shared folder from which the job resumes", required=True),
     _argument("--until", "when to return", type=Until, choices=Until, default=Run.until),
     _argument("--trigger", "seconds per micro-batch", type=positive, default=Run.trigger_seconds),
     _argument("--quiet", "seconds a message may lag", type=positive, default=Run.quiet_seconds),
     _argument("--read-limit", "most files or Kafka records per micro-batch", type=positive),
+)
+_STREAM = (
+    _argument("source", "topic to read"),
+    *_RUN,
     _argument("--tasks", "tasks that decode each micro-batch", type=positive),
 )
 
@@ -117,6 +124,24 @@ def _show(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.show, truncate=False)
 
 
+def _report(rows: DataFrame, args: Namespace) -> None:
+    _show(write_table(rows, args.output) if args.output else rows, args)
+
+
+@_job("validate", _FILES, *_REPORT)
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Tell for each event file whether, and at which line, a strict run would fail."""
+    files = audits.validate_files(read_all_lines(spark, args.files))
+    _report(files.orderBy("passes", "file_name"), args)
+
+
+@_job("profile", _FILES, *_REPORT)
+def _profile(spark: SparkSession, args: Namespace) -> None:
+    """List the fields and JSON types that event files hold."""
+    fields = audits.profile_fields(read_all_lines(spark, args.files)).drop("first_line_id")
+    _report(fields.orderBy("nr_lines", ascending=False), args)
+
+
 @_job("moving-average", _FILES, _argument("output", "folder for results"), *_WINDOWS, _QUARANTINE)
 def _moving_average(spark: SparkSession, args: Namespace) -> None:
     """Write the moving average delivery time of event files as JSON lines."""
@@ -245,6 +270,21 @@ def _revise_average(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@_job("late-events", _EVENTS, _TABLE, *_RUN, *_WINDOWS, _LATENESS)
+def _late_events(spark: SparkSession, args: Namespace) -> None:
+    """Follow a growing event table and list the deliveries that miss a window."""
+    events, sink = EventFeed(args.events, args.read_limit).subscribe(spark), TableSink(args.table)
+    client_metrics.send_late_events(events, sink, _run(args), _grid(args), args.allowed_lateness)
+
+
+@_job("silences", _EVENTS, _TABLE, *_RUN, _SHOW)
+def _silences(spark: SparkSession, args: Namespace) -> None:
+    """Follow a growing event table and log the clients that fall silent for over an hour."""
+    log = SilenceLog(spark, args.table)
+    log.follow(EventFeed(args.events, args.read_limit).subscribe(spark), _run(args))
+    _show(log.read(), args)
+
+
 @_job("current-metrics", *_STREAM, _TABLE, _QUARANTINE)
 def _current_metrics(spark: SparkSession, args: Namespace) -> None:
     """Keep the newest result per client and window from the metrics topic."""
@@ -268,10 +308,8 @@ def _alerts(spark: SparkSession, args: Namespace) -> None:
     "query",
     _argument("name", "one of: %(choices)s", choices=sorted(QUERIES), metavar="name"),
     _argument("folder", "folder with the stored tables"),
-    _argument("--output", "new Parquet table for the whole result"),
-    _SHOW,
+    *_REPORT,
 )
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on the stored tables."""
-    rows = QUERIES[args.name](spark, args.folder)
-    _show(write_table(rows, args.output) if args.output else rows, args)
+    _report(QUERIES[args.name](spark, args.folder), args)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from panewise.functions import times
 from panewise.operators import checks
-from panewise.operators.ordering import latest
 from panewise.schemas import BIGINT, DATE, MOVING_AVERAGE, STRING, record
 from panewise.sources.partitioned_table import PartitionedTable
 from panewise.sources.quarantine import screened
@@ -50,4 +49,7 @@ def merge_runs(lines: DataFrame, path: str, quarantine: str | None = None) -> No
 
 
 def _last_lines(results: DataFrame) -> DataFrame:
-    return latest(results, ["run_id", *_WINDOW], ["line_id"])
+    return results.groupBy("run_id", *_WINDOW).agg(
+        F.max_by("average_delivery_time", "line_id").alias("average_delivery_time"),
+        F.max("line_id").alias("line_id"),
+    )

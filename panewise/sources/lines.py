@@ -16,7 +16,14 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
     ``file_name`` and ``split_start``, the byte at which the task began to read, locate a line.
     """
-    return spread(_located_lines(spark.read.text(pattern, lineSep="\n")))
+    return spread(_located_lines(spark.read.text(pattern, lineSep="\n")).where(~is_blank()))
+
+
+def read_all_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Every line, blank or not, with a ``line_id`` that sorts as the lines of its file do."""
+    line_id = F.struct("split_start", F.monotonically_increasing_id().alias("number"))
+    lines = _located_lines(spark.read.text(pattern, lineSep="\n"))
+    return lines.select(line_id.alias("line_id"), "file_name", "raw_line")
 
 
 def stream_lines(spark: SparkSession, pattern: str, max_files: int | None = None) -> DataFrame:
@@ -24,7 +31,7 @@ def stream_lines(spark: SparkSession, pattern: str, max_files: int | None = None
     reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _located_lines(reader.text(pattern, lineSep="\n"))
+    return _located_lines(reader.text(pattern, lineSep="\n")).where(~is_blank())
 
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
@@ -40,4 +47,4 @@ def _located_lines(text: DataFrame) -> DataFrame:
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         without_return.alias("raw_line"),
-    ).where(~is_blank())
+    )

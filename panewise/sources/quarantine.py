@@ -5,6 +5,7 @@ it sets bad records aside, unchanged and with their reason, and carries on with
 quarantine belongs to one job, and is only ever added to.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from datetime import UTC, datetime
@@ -20,6 +21,8 @@ from panewise.sources import filesystem
 LINE_EVIDENCE = ("file_name", "raw_line")
 MESSAGE_EVIDENCE = tuple(schemas.MESSAGE.names)
 
+_log = logging.getLogger(__name__)
+
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The records without a fault."""
@@ -68,5 +71,7 @@ def screened(
 def _set_aside(bad: DataFrame, quarantine: str, load: int | None) -> None:
     """Each run or numbered load has its own folder, which a retried load does not fill again."""
     part = f"run={datetime.now(UTC):%Y%m%dT%H%M%S%fZ}" if load is None else f"load={load}"
-    if not filesystem.exists(bad.sparkSession, f"{quarantine}/{part}/_SUCCESS"):
-        bad.write.mode("append").parquet(f"{quarantine}/{part}")
+    folder, nr_bad = f"{quarantine}/{part}", bad.count()
+    if nr_bad and not filesystem.exists(bad.sparkSession, f"{folder}/_SUCCESS"):
+        bad.write.mode("append").parquet(folder)
+        _log.warning("%d bad records were set aside in %s", nr_bad, folder)

@@ -50,6 +50,7 @@ def test_publish_stream_and_subscribe(spark, tmp_path, call):
 @pytest.mark.parametrize(
     ("command", "nr_rows"),
     [
+        ("profile ~/events.jsonl --output ~/out", 9),
         ("backfill ~/events.jsonl ~/out --days 2025-03-30 2025-03-30", 20),
         ("load-new-files ~/*.jsonl ~/out", 13),
         ("store-on-time ~/stored ~/out --allowed-lateness 60", 6),
@@ -58,6 +59,8 @@ def test_publish_stream_and_subscribe(spark, tmp_path, call):
         (f"dead-letters ~/events ~/out {ONCE}", 1),
         (f"revise-metrics ~/events ~/out {ONCE} --quarantine ~/bad", 20),
         (f"revise-average ~/events ~/out {ONCE} --quarantine ~/bad", 13),
+        (f"late-events ~/stored ~/out {ONCE}", 1),
+        (f"silences ~/stored ~/out {ONCE}", 2),
         (f"current-metrics ~/metrics ~/out {ONCE}", 2),
         (f"status-board ~/metrics ~/out {ONCE}", 1),
         (f"alerts ~/metrics ~/out {ONCE} --threshold 19.5", 2),
@@ -74,6 +77,21 @@ def test_job_writes_its_output(spark, tmp_path, call, command, nr_rows):
     assert spark.read.parquet(f"{tmp_path}/out").count() == nr_rows
 
 
+def test_validation_numbers_the_lines_of_a_file_that_is_read_in_splits(spark, tmp_path, call):
+    good = event_json(EVENTS[0])
+    write_lines(tmp_path / "in/a", [good, ""] * 200 + ["{}", good] * 50)
+    write_lines(tmp_path / "in/b", [good] * 3)
+    try:
+        call("validate ~/in --output ~/out --conf spark.sql.files.maxPartitionBytes=10000")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    files = spark.read.parquet(f"{tmp_path}/out")
+    assert_same_rows(
+        files.select("nr_lines", "nr_blank", "nr_bad", "first_bad_line", "passes"),
+        [(500, 200, 50, 401, False), (3, 0, 0, None, True)],
+    )
+
+
 def test_subscriber_prints_messages_with_their_ids(tmp_path, call, capsys):
     arrive(tmp_path / "metrics", [message(4711, "10:00:01", metrics_json("10:00:00"))])
     call(f"subscribe ~/metrics {ONCE}")
