@@ -25,7 +25,7 @@ def is_blank(line: str = "raw_line") -> Column:
 def check_durations(frame: DataFrame, text: str) -> DataFrame:
     """Check events for the moving average, which needs a time and a duration of every event."""
     reason = first_fault(
-        not_json_object=~F.col("is_object"),
+        **_encoding_faults(text),
         bad_timestamp=F.isnull("event_time"),
         bad_duration=F.isnull("duration"),
     )
@@ -62,7 +62,7 @@ def check_dated_metrics(messages: DataFrame) -> DataFrame:
 def check_averages(lines: DataFrame) -> DataFrame:
     """Check result lines of the moving average, which need both their fields."""
     reason = first_fault(
-        not_json_object=~F.col("is_object"),
+        **_encoding_faults("raw_line"),
         bad_date=F.isnull("window_end"),
         bad_average=F.isnull("average_delivery_time"),
     )
