@@ -48,11 +48,7 @@ PUBLISH_TO_SUBSCRIBER_JOB_SQL = sql.delivery_metrics(sql.STORED_EVENTS)
 
 def stream_client_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     """From the event topic to the metrics topic: each client's window once, when it closes."""
-    work = new_folder(spark, "client-metrics")
-    source, target = event_topic(spark, folder), FolderTopic(f"{work}/metrics")
-    run = run_in(work, Until.DRAINED)
-    send_topic_metrics(spark, source, target, run, quarantine=f"{work}/quarantine")
-    return target.records(spark, result_schema())
+    return _drain_topic(spark, folder, FolderTopic(new_folder(spark, "metrics-topic")))
 
 
 STREAM_CLIENT_METRICS_JOB_SQL = sql.delivery_metrics(sql.TOPIC_EVENTS, counted=sql.IN_TIME)
@@ -60,7 +56,8 @@ STREAM_CLIENT_METRICS_JOB_SQL = sql.delivery_metrics(sql.TOPIC_EVENTS, counted=s
 
 def stream_deduplicated_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The streaming metrics with a redelivered message counted only once."""
-    return _drain_topic(spark, folder, deduplicate=True)
+    target = TableSink(new_folder(spark, "metrics"))
+    return _drain_topic(spark, folder, target, deduplicate=True)
 
 
 STREAM_DEDUPLICATED_METRICS_SQL = sql.delivery_metrics(
@@ -73,7 +70,8 @@ def stream_early_results(spark: SparkSession, folder: str) -> DataFrame:
 
     ``is_final`` marks the closing result, and ``as_of`` tells up to when events were counted.
     """
-    return _drain_topic(spark, folder, Closing(previews=(5 * MINUTE,)))
+    target = FolderTopic(new_folder(spark, "metrics-topic"))
+    return _drain_topic(spark, folder, target, Closing(previews=(5 * MINUTE,)))
 
 
 _IN_FIRST_HALF_SQL = "publish_time < window_end - INTERVAL 5 MINUTE"
@@ -145,10 +143,13 @@ STREAM_RESTART_JOB_SQL = sql.delivery_metrics(sql.STORED_EVENTS, counted=sql.IN_
 
 
 def _drain_topic(
-    spark: SparkSession, folder: str, closing: Closing = ON_TIME, deduplicate: bool = False
+    spark: SparkSession,
+    folder: str,
+    target: FolderTopic | TableSink,
+    closing: Closing = ON_TIME,
+    deduplicate: bool = False,
 ) -> DataFrame:
     work = new_folder(spark, "topic-metrics")
-    target = TableSink(f"{work}/metrics")
     send_topic_metrics(
         spark,
         event_topic(spark, folder),

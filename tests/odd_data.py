@@ -35,6 +35,9 @@ TIME_TEXTS = [
     "1969-12-31 23:40:00.5",
     "1970-01-01 00:00:00.0",
     "2131-01-01 00:00:00.0",
+    "0001-01-02 00:00:00.0",
+    "1582-10-10 00:00:00.0",
+    "9999-12-31 00:00:00.0",
     "2025-03-30 00:04:05",
     "2025-03-30 00:04:05.",
     "2025-03-30 00:04:05.1234567",
@@ -139,7 +142,8 @@ def write_empty_tables(folder: Path) -> Path:
 def _odd_date(rng: random.Random) -> object:
     usual = date_text(at("00:00:00") + timedelta(minutes=5 * rng.randrange(-3, 16)))
     odd = [None, 17, "", "2025-3-30 0:10:00", "2025-02-30 00:00:00", "2025-03-30 00:10:30", "😀"]
-    return rng.choice([*odd, *[usual] * 40])
+    distant = ["0001-01-02 00:00:00", "1582-10-10 00:00:00", "9999-12-31 00:00:00"]
+    return rng.choice([*odd, *distant, *[usual] * 40])
 
 
 def _metric_messages(rng: random.Random) -> list[dict]:

@@ -2,10 +2,26 @@
 
 import pytest
 
+from panewise.plans import sql_parts as sql
 from panewise.plans.catalog import QUERIES, defining_sql
 from tests.odd_data import write_empty_tables, write_odd_tables
 from tests.support import assert_same_rows, run_sql
 
+# No window of these small tables fills a sketch, so on them the estimates are exact.
+EXACT_WHEN_SMALL = {
+    "approx_duration_percentiles": f"""
+        SELECT date, count(*), quantile_disc(duration, 0.5), quantile_disc(duration, 0.95),
+            quantile_disc(duration, 0.99)
+        FROM {sql.windowed(sql.timed(sql.STORED_EVENTS))} GROUP BY date""",
+    "approx_distinct_activity": f"""
+        SELECT date, count(*), count(DISTINCT client_name), count(DISTINCT translation_id)
+        FROM {sql.windowed(sql.STORED_EVENTS, 3600, 300)} GROUP BY date""",
+    "stream_approx_client_speed": f"""
+        SELECT client_name, date, count(*), quantile_disc(nr_words / duration, 0.05),
+            quantile_disc(nr_words / duration, 0.5)
+        FROM {sql.windowed(sql.deliveries(sql.STORED_EVENTS), 3600, 3600)} GROUP BY ALL""",
+}
+
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def folder(request, samples, tmp_path_factory):
@@ -24,6 +40,11 @@ def test_query_equals_its_sql(spark, folder, name):
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("name", EXACT_WHEN_SMALL)
+def test_estimate_is_exact_on_small_tables(spark, folder, name):
+    assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, EXACT_WHEN_SMALL[name]))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if not defining_sql(name)])
 def test_query_without_sql_copes_with_empty_tables(spark, tmp_path, name):
     rows = QUERIES[name](spark, str(write_empty_tables(tmp_path))).collect()
