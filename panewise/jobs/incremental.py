@@ -25,11 +25,12 @@ def load_new_files(
     the same files and number, by which the table knows what it has already counted.
     """
     table = moving_average_table(spark, table_path, grid)
-    table.claim("its own file log")
+    run = Run(f"{table_path}/_loads", Until.CAUGHT_UP)
+    table.claim(run.identity(spark))
 
     def merge(lines: DataFrame, load: int) -> None:
         with screened(lines, ["event_time", "duration"], LINE_EVIDENCE, quarantine, load) as events:
             table.add(events, load)
 
     checked = checks.check_durations(stream_lines(spark, input_pattern, files_per_load), "raw_line")
-    run_batches(checked, merge, Run(f"{table_path}/_loads", Until.CAUGHT_UP))
+    run_batches(checked, merge, run)

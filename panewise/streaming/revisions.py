@@ -44,7 +44,7 @@ def revise_moving_average(
 def revise_client_speeds(events: DataFrame, path: str, run: Run, grid: WindowGrid) -> None:
     """Keep a table of low and median speeds per client from a stream of decoded events."""
     table = window_table.client_speed_table(events.sparkSession, path, grid)
-    table.claim(run.checkpoint)
+    table.claim(run.identity(table.spark))
     run_batches(events.where(table.counted).select(*metrics.DELIVERY_COLUMNS), table.add, run)
 
 
@@ -55,5 +55,5 @@ def _add_messages(
         with screened(batch, keep, MESSAGE_EVIDENCE, quarantine, load) as events:
             table.add(events, load)
 
-    table.claim(run.checkpoint)
+    table.claim(run.identity(table.spark))
     run_batches(checked, store, run)

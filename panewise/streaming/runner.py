@@ -2,6 +2,7 @@
 
 import logging
 import math
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
@@ -63,6 +64,14 @@ class Run:
     trigger_seconds: int = 10
     quiet_seconds: int = 60
 
+    def identity(self, spark: SparkSession) -> str:
+        """A name that lasts as long as the checkpoint's content, wherever that is moved."""
+        name = filesystem.read_text(spark, f"{self.checkpoint}/_identity")
+        if not name:
+            name = f"checkpoint {uuid.uuid4().hex}"
+            filesystem.add_file(spark, self.checkpoint, "_identity", name)
+        return name
+
 
 class Heartbeat:
     """A second input of a windowed job, which moves its clock when no message does.

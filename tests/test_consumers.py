@@ -23,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     at,
     event,
+    event_json,
     frame,
     message,
     metrics_json,
@@ -101,6 +102,33 @@ def test_a_table_ends_the_same_whatever_the_order_of_arrival(
     assert_same_rows(set_aside.select("message_id", "payload"), run_sql(odd, not_utf8))
 
 
+@pytest.mark.parametrize(
+    ("keep", "table_at"), [job[2:] for job in TABLE_JOBS], ids=[job[0] for job in TABLE_JOBS]
+)
+def test_a_micro_batch_without_usable_messages_leaves_a_table_as_it_is(
+    spark, source, run, tmp_path, keep, table_at
+):
+    path, contents = f"{tmp_path}/table", []
+    for payloads in ([event_json(event("10:00:00")), metrics_json("10:00:00")], [""]):
+        arrive(source.path, [message(len(text), "10:00:01", text) for text in payloads])
+        keep(spark, source, path, run, quarantine=f"{tmp_path}/bad")
+        contents.append(rows_of(table_at(spark, path).read()))
+    assert contents[0]
+    assert_same_rows(*contents)
+
+
+def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, source, run, tmp_path):
+    path = f"{tmp_path}/table"
+    arrive(source.path, [message(1, "10:00:01", event_json(event("10:00:00")))])
+    revisions.revise_moving_average(spark, source, path, run)
+    moved = Run(str((tmp_path / "checkpoint").rename(tmp_path / "moved")), Until.CAUGHT_UP)
+    with pytest.raises(ValueError, match="loaded by checkpoint"):
+        revisions.revise_moving_average(spark, source, path, run)
+    revisions.revise_moving_average(spark, source, path, moved)
+    counts = window_table.moving_average_table(spark, path).read().select("nr_events")
+    assert rows_of(counts) == [(1,)] * 10
+
+
 def test_dead_letters_are_neither_lost_nor_repeated(spark, odd, source, run, tmp_path):
     target = FolderTopic(f"{tmp_path}/dead")
     for _ in arrivals(odd, "event_messages", source.path):
