@@ -36,7 +36,7 @@ def merge_late_events(
     A row becomes ``inserted`` or ``updated``; merging again changes nothing.
     """
     complete = _rows(lateness.missed_windows(events, grid, allowed_lateness), grid, "inserted")
-    corrected_table(events.sparkSession, path).upsert(complete, _keep_fuller)
+    corrected_table(events.sparkSession, path).upsert(complete, _KEY, _keep_fuller)
 
 
 def _rows(windows: DataFrame, grid: WindowGrid, action: str) -> DataFrame:

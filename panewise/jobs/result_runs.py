@@ -11,6 +11,7 @@ from panewise.sources.quarantine import screened
 
 _RESULT = record(record(feed_name=STRING), MOVING_AVERAGE, run_id=BIGINT)
 _WINDOW = ("feed_name", "date", "window_day")
+_RUN_WINDOW = ("run_id", *_WINDOW)
 
 
 def current_results(spark: SparkSession, path: str) -> PartitionedTable:
@@ -35,7 +36,9 @@ def merge_runs(lines: DataFrame, path: str, quarantine: str | None = None) -> No
     checked = checks.check_averages(lines.where(~checks.is_blank()))
     checked = checked.withColumn("window_day", times.utc_day(F.col("window_end")))
     with screened(checked, by_run.schema.names, lines.columns, quarantine, reused=True) as results:
-        by_run.upsert(_last_lines(results), lambda old, new: _last_lines(old.unionByName(new)))
+        by_run.upsert(
+            _last_lines(results), _RUN_WINDOW, lambda old, new: _last_lines(old.unionByName(new))
+        )
         winners = (
             by_run.partitions_of(results)
             .groupBy(*_WINDOW)
@@ -49,7 +52,7 @@ def merge_runs(lines: DataFrame, path: str, quarantine: str | None = None) -> No
 
 
 def _last_lines(results: DataFrame) -> DataFrame:
-    return results.groupBy("run_id", *_WINDOW).agg(
+    return results.groupBy(*_RUN_WINDOW).agg(
         F.max_by("average_delivery_time", "line_id").alias("average_delivery_time"),
         F.max("line_id").alias("line_id"),
     )

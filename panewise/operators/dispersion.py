@@ -53,8 +53,7 @@ def duration_spread(
 def _rank_in_tasks(panes: DataFrame) -> DataFrame:
     """The histograms with their running count ``n_so_far``, total ``n_all`` and ``lowest``."""
     histograms = windows.copy_to_windows(windows.cut_into_blocks(panes, CLIENT, _BLOCK_WINDOWS))
-    # With a hash in front, the sort seldom has to compare names.
-    group = Window.partitionBy(F.xxhash64("window", *CLIENT), "window", *CLIENT, "block")
+    group = Window.partitionBy("window", *CLIENT, "block")
     so_far = group.orderBy("duration").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return histograms.withColumns(

@@ -1,6 +1,6 @@
 """A plain partitioned Parquet table that is revised one partition at a time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,6 +12,11 @@ from panewise.sources import filesystem
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+# The most changed keys whose 8-byte hashes are sent to every executor.
+BROADCAST_KEYS = 2_000_000
+# A task copies at least this many unchanged rows, so that small files do not pile up.
+COPY_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -47,32 +52,48 @@ class PartitionedTable:
         """Replace the partitions that ``rows`` fall in, and keep the others."""
         self._overwrite(self._balanced(rows))
 
-    def upsert(self, changes: DataFrame, merge: Merge) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], merge: Merge) -> None:
         """Revise the partitions that ``changes`` fall in to ``merge(stored, changes)``.
 
-        ``changes`` has one row per key. Merging it twice must give the same as merging it once;
-        an interrupted upsert can then simply be run again.
+        ``changes`` has one row per key, and ``merge`` leaves rows with other keys as they are.
+        Merging twice must give the same as merging once; an interrupted upsert can then simply be
+        run again.
         """
         if not self.exists():
             self.replace_partitions(changes)
             return
         with cached(changes):
-            self.revise(lambda: merge(self.partitions_of(changes), changes))
+            self._stage_and_swap(lambda: self._merged(changes, keys, merge))
 
     def revise(self, revised_rows: Callable[[], DataFrame]) -> None:
-        """Replace partitions by rows that are computed from the table itself.
+        """Replace partitions by rows that are computed from the table itself."""
+        if self.exists():
+            self._stage_and_swap(lambda: self._balanced(revised_rows()))
+        else:
+            self.replace_partitions(revised_rows())
 
-        Swapping a partition is not atomic, and the old rows may be their only copy. So the new
-        rows are staged first, and a swap that was interrupted is finished before the next starts.
+    def _merged(self, changes: DataFrame, keys: Sequence[str], merge: Merge) -> DataFrame:
+        """If few keys of many change, the stored rows of the others are copied unshuffled."""
+        stored = self.partitions_of(changes)
+        copy_tasks = stored.count() // COPY_ROWS
+        if not copy_tasks or changes.count() > BROADCAST_KEYS:
+            return self._balanced(merge(stored, changes))
+        changed = F.broadcast(changes.select(F.xxhash64(*keys).alias("changed")))
+        may_change = F.xxhash64(*keys) == F.col("changed")
+        merged = merge(stored.join(changed, may_change, "left_semi"), changes)
+        unchanged = stored.join(changed, may_change, "left_anti").coalesce(copy_tasks)
+        return self._balanced(merged).unionByName(unchanged)
+
+    def _stage_and_swap(self, revised_rows: Callable[[], DataFrame]) -> None:
+        """Swapping a partition is not atomic, and the old rows may be their only copy.
+
+        So the new rows are staged first, and an interrupted swap is finished before the next.
         """
-        if not self.exists():
-            self.replace_partitions(revised_rows())
-            return
         unfinished = filesystem.read_text(self.spark, self._marker)
         if unfinished:
             self._swap_in(unfinished)
         with filesystem.staging_folder(self.spark, f"{self.path}/_staging") as staged:
-            self._writer(self._balanced(revised_rows())).parquet(staged)
+            self._writer(revised_rows()).parquet(staged)
             filesystem.write_text(self.spark, self._marker, staged)
             self._swap_in(staged)
 

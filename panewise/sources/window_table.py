@@ -49,7 +49,8 @@ class WindowTable:
         """
         windows = aggregate_windows(events.where(self.counted), self.grid, self.keys, self.measures)
         changes = self._finish(windows.select("*", self.grid.date(), self.grid.day()), load)
-        self._storage().upsert(changes, lambda stored, new: self._merge(stored, new, load))
+        keys = [*self.keys, "date"]
+        self._storage().upsert(changes, keys, lambda stored, new: self._merge(stored, new, load))
 
     def _merge(self, stored: DataFrame, changes: DataFrame, load: int) -> DataFrame:
         both = stored.withColumn("is_stored", F.lit(True)).unionByName(

@@ -120,7 +120,7 @@ def _keep_latest(
 
     def store(batch: DataFrame, load: int) -> None:
         with screened(batch, table.schema.names, MESSAGE_EVIDENCE, quarantine, load) as results:
-            table.upsert(winners(results), lambda old, new: winners(old.unionByName(new)))
+            table.upsert(winners(results), keys, lambda old, new: winners(old.unionByName(new)))
 
     checked = checks.check_dated_metrics(source.subscribe(table.spark))
     run_batches(checked.withColumn(table.partition, partition), store, run)

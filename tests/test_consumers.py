@@ -82,17 +82,20 @@ def arrivals(odd, table, path, parts=3):
     random.Random(0).shuffle(rows)
     for part in range(parts):
         arrive(path, rows[part::parts], table)
-        yield
+        yield part
 
 
 @pytest.mark.parametrize(
     ("query", "topic", "keep", "table_at"), TABLE_JOBS, ids=[job[0] for job in TABLE_JOBS]
 )
 def test_a_table_ends_the_same_whatever_the_order_of_arrival(
-    spark, odd, source, run, tmp_path, query, topic, keep, table_at
+    spark, odd, source, run, tmp_path, monkeypatch, query, topic, keep, table_at
 ):
     path, quarantine = f"{tmp_path}/table", f"{tmp_path}/bad"
-    for _ in arrivals(odd, topic, source.path):
+    for part in arrivals(odd, topic, source.path):
+        if part == 2:
+            # The last part is merged in the way of large tables.
+            monkeypatch.setattr("panewise.sources.partitioned_table.COPY_ROWS", 2)
         keep(spark, source, path, run, quarantine=quarantine)
     expected = run_sql(odd, defining_sql(query))
     assert_same_rows(table_at(spark, path).read().select(expected.column_names), expected)

@@ -177,7 +177,12 @@ def test_a_partition_that_is_torn_by_a_stop_is_restored(spark, tmp_path, monkeyp
     assert_same_rows(moving_average_table(spark, table).read(), plain_totals(EVENTS))
 
 
-def test_corrections_touch_only_days_with_late_events_and_can_be_repeated(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_keys", [1000, 0], ids=["few changes", "too many to broadcast"])
+def test_corrections_touch_only_days_with_late_events_and_can_be_repeated(
+    spark, tmp_path, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr("panewise.sources.partitioned_table.BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr("panewise.sources.partitioned_table.COPY_ROWS", 2)
     path = f"{tmp_path}/table"
     events = [
         event("2025-03-28 10:00:00"),
