@@ -4,6 +4,7 @@ import pytest
 
 from panewise import cli, schemas
 from panewise.operators.windows import WindowGrid
+from panewise.plans.catalog import defining_sql
 from tests.support import (
     arrive,
     assert_same_rows,
@@ -14,6 +15,7 @@ from tests.support import (
     metrics_json,
     plain_averages,
     plain_metrics,
+    run_sql,
     write_lines,
 )
 
@@ -105,6 +107,18 @@ def test_a_failed_job_exits_with_its_reason(tmp_path, call, capsys):
     assert "bad record: bad_timestamp" in capsys.readouterr().err
 
 
+def test_replay_prints_what_the_subscriber_received(tmp_path, call, capsys):
+    arrive(tmp_path / "stored", EVENTS, "translation_events")
+    call("replay ~/stored ~/work --window-size 600 --window-period 600")
+    assert capsys.readouterr().out.count("2025-03-30 10:10:00") == 2
+
+
+def test_runs_are_merged(spark, samples, tmp_path, call):
+    call(f"merge-runs {samples}/sf0.001/result_lines.parquet ~/table --quarantine ~/bad")
+    merged = spark.read.parquet(f"{tmp_path}/table/current").drop("window_day")
+    assert_same_rows(merged, run_sql(samples / "sf0.001", defining_sql("merge_result_runs")))
+
+
 def test_a_query_can_be_stored(spark, samples, tmp_path, call):
     call(f"query lateness_loss_by_delay {samples}/sf0.001 --output ~/losses")
     assert spark.read.parquet(f"{tmp_path}/losses").count() == 7
