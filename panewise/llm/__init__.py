@@ -8,5 +8,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with each job, so executors need no copy of the package.
+# Task code travels with each job, so executors need no copy of the package. The models that it
+# refers to go with it: Spark broadcasts any function of over a megabyte.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

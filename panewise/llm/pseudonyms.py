@@ -42,7 +42,7 @@ def pseudonymise_documents(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def pseudonymise(text: Column, key: bytes, restore: bool = False) -> Column:
-    """A struct of the new ``text`` and the ``kind``, ``start`` and ``end`` of what was ``replaced``.
+    """A struct of the new ``text``, and of the kind, start and end of each value ``replaced``.
 
     Positions are code points, and are the same before and after. A null text stays null, and a
     text without valid values stays as it is. With ``restore``, pseudonyms are turned back.

@@ -64,9 +64,8 @@ def secret_spans(text: Column | str, rules: Sequence[SecretRule] = ALL_RULES) ->
     Positions are code points, and the end is exclusive. Secrets of different kinds may overlap.
     A null or empty text has none.
     """
-    return text_function(_Scanner(rules).spans, "array<struct<kind: string, start: long, end: long>>")(
-        text
-    )
+    spans = "array<struct<kind: string, start: long, end: long>>"
+    return text_function(_Scanner(rules).spans, spans)(text)
 
 
 class _Scanner:

@@ -51,9 +51,8 @@ def filter_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     preference = F.struct("confidence", (-F.size("body")).alias("brevity"), "body")
     best = _matches(urls.select("url").distinct(), mined).groupBy("url")
     best = best.agg(F.max(preference).alias("best"))
-    judged = salted_lookup(urls, best, "url").select(
-        "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "best"
-    )
+    parts = {"host": url_host(F.col("url")), "path": url_path(F.col("url"))}
+    judged = salted_lookup(urls, best, "url").withColumns(parts)
     fitting = F.lit(None).cast("struct<rule: string, verdict: string>")
     for rule in sorted(reversed(listed), key=lambda rule: len(str(rule))):
         outcome = F.struct(F.lit(str(rule)).alias("rule"), F.lit(rule.verdict).alias("verdict"))
@@ -122,7 +121,7 @@ def url_path(url: Column) -> Column:
 
 
 def url_tokens(url: Column) -> Column:
-    """The distinct words and numbers of a URL, each marked as ``host:``, ``path:`` or ``query:``."""
+    """A URL's distinct words and numbers, each marked as ``host:``, ``path:`` or ``query:``."""
 
     def marked(mark: str, part: int) -> Column:
         words = F.regexp_extract_all(F.lower(_url_part(url, part)), F.lit(r"\p{L}+|\p{N}+"), 0)
