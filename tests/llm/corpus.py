@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "bucket count edges fingerprint leaks lot place rank result root row row_key salt score secrets "
-    "start token tree variant verdict"
+    "bucket count edges fingerprint leaks lot place rank result root row row_key salt score "
+    "secrets start token tree variant verdict"
 ).split() + ["odd.name"]
 SYLLABLES = {
     "aa": "ka lo mi nu ta ke li mo na tu ki".split(),
@@ -40,7 +40,7 @@ ODD_ROWS = [
     (9002, ""),
     (9003, " \t\n\r\x0b\x0c "),
     (9004, "Él"),
-    (9005, "two parts \x1f WORDS\x00 😀\n\n\nend\n"),
+    (9005, "two\xa0parts \x1f WORDS\x00 😀\n\n\nend\n"),
     (9006, "1234 5678 !!"),
     (9007, prose(9007, 400_000)),
     (-5, prose(5, 40)),

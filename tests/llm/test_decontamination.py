@@ -89,7 +89,7 @@ def test_odd_rows_and_disguised_passages(spark, shard_bytes):
     docs = documents(spark, [row[:2] for row in rows])
     items = benchmark(spark, [*ITEMS, ITEMS[0], (7, None), (8, ""), (None, "?!")])
     found = decontamination.flag_leaks(docs, items, LeakSearch(shard_bytes=shard_bytes)).collect()
-    summary = Counter((r.doc_id, r.contaminated, *(leak.item_id for leak in r.leaks)) for r in found)
+    summary = Counter((r.doc_id, r.contaminated, *(x.item_id for x in r.leaks)) for r in found)
     assert summary == Counter((doc_id, bool(ids), *ids) for doc_id, _, ids in rows)
 
     kept = decontamination.drop_leaks(docs, items)

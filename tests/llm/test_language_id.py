@@ -43,7 +43,8 @@ def test_new_texts_are_accepted_and_foreign_ones_rejected(spark, model):
     assert model.languages == ["aa", "bb", "cc"] and min(Counter(model.owners).values()) > 1
     own = [(prose(1000 + i, 8 + 9 * i, name), name) for i in range(40) for name in SYLLABLES]
     texts = [text for text, _ in own] + FOREIGN
-    found = sorted(language_id.identify_languages(documents(spark, enumerate(texts)), model).collect())
+    docs = documents(spark, enumerate(texts))
+    found = sorted(language_id.identify_languages(docs, model).collect())
     assert [(row.lang_pred, row.rejected) for row in found[:-2]] == [(n, False) for _, n in own]
     assert all(row.rejected and row.lang_pred in SYLLABLES for row in found[-2:])
 

@@ -50,7 +50,8 @@ def test_edits_are_the_paragraphs_that_the_old_text_lacks(spark):
     for _ in range(60):
         old = draw.choices(parts, k=draw.randint(1, 70))
         cut = draw.randrange(len(old))
-        new = old[:cut] + draw.choices(parts, k=draw.randint(0, 3)) + old[cut + draw.randint(0, 2) :]
+        inserted = draw.choices(parts, k=draw.randint(0, 3))
+        new = old[:cut] + inserted + old[cut + draw.randint(0, 2) :]
         pairs.append(("\n".join(old), "\n".join(new)))
     for old, new, change in compare(spark, pairs):
         old, new = old or "", new or ""

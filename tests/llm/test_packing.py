@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from panewise.llm import packing, queries
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows
 
-SPACING = "a  b \n c  d  e it 's  ' s <|endoftext|> 12 ¡x \x1c y \t"
+HISTOGRAMS = st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=9)
+SPACING = "a  b \n c\xa0 d \u2003e it 's  ' s <|endoftext|> 12 ¡x \x1c y \t"
 
 
 @pytest.fixture(scope="module")
@@ -24,16 +25,18 @@ def padding(histogram, bounds):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=9), st.integers(1, 5))
+@given(HISTOGRAMS, st.integers(1, 5))
 def test_no_other_bounds_pad_less(histogram, n_buckets):
     choices = combinations(histogram, min(n_buckets, len(histogram)) - 1)
     bounds = packing.optimal_bounds(histogram, n_buckets)
     assert len(bounds) <= n_buckets and bounds == sorted(set(bounds))
-    assert padding(histogram, bounds) == min(padding(histogram, [*c, max(histogram)]) for c in choices)
+    least = min(padding(histogram, [*choice, max(histogram)]) for choice in choices)
+    assert padding(histogram, bounds) == least
 
 
 def test_batches_hold_every_token_once_within_the_budget(spark, samples, many_tasks, tokenizer):
-    rows = [*stored_rows(samples / "sf0.001", "documents", "doc_id", "text"), *ODD_ROWS, (-1, SPACING)]
+    rows = stored_rows(samples / "sf0.001", "documents", "doc_id", "text")
+    rows += [*ODD_ROWS, (-1, SPACING)]
     encoding, expected = tokenizer.encoding(), Counter()
     for doc_id, text in rows:
         ids = [*encoding.encode_ordinary(text or ""), tokenizer.end_of_text]
@@ -46,7 +49,8 @@ def test_batches_hold_every_token_once_within_the_budget(spark, samples, many_ta
     bounds = packing.optimal_bounds(Counter(row.n_tokens for row in found), 6)
     batches = defaultdict(list)
     for row in sorted(found, key=lambda row: row.slot):
-        assert row.padded_length == bounds[row.bucket] == min(b for b in bounds if b >= row.n_tokens)
+        tightest = min(bound for bound in bounds if bound >= row.n_tokens)
+        assert row.padded_length == bounds[row.bucket] == tightest
         batches[row.batch_id].append(row)
     assert sorted(batches) == list(range(len(batches)))
     unfilled = []

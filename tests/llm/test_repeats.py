@@ -76,4 +76,5 @@ def test_sample_digests(spark, samples):
         (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
         for doc_id, size, runs, kept in plain_removal(rows, 100)
     ]
-    assert sorted(queries.repeated_bytes(spark, str(samples / "sf0.01")).collect()) == sorted(expected)
+    found = queries.repeated_bytes(spark, str(samples / "sf0.01"))
+    assert sorted(found.collect()) == sorted(expected)

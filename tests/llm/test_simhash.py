@@ -57,7 +57,8 @@ def test_odd_rows_and_near_copies(spark):
 
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == sorted({c for *_, c in expected} - {None})
+    names = {least for *_, least in expected} - {None}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(names)
 
 
 def test_no_documents(spark):

@@ -61,7 +61,8 @@ def test_mined_rules_and_their_matches_equal_brute_force(spark):
     assert ("host:free", "path:bets") in expected and ("host:free",) not in expected
 
     mined = url_rules.mine_block_rules(labelled(spark, [*rows, (None, True), (rows[0][0], None)]))
-    assert {tuple(rule.body): rule.confidence for rule in mined.collect()} == pytest.approx(expected)
+    found = {tuple(rule.body): rule.confidence for rule in mined.collect()}
+    assert found == pytest.approx(expected)
     urls = [url for url, _ in rows] + ["https://www.free.other/x/bets"]
     for row in url_rules.filter_urls(pages(spark, enumerate(urls)), mined).collect():
         fitting = [c for body, c in expected.items() if {*body} <= {*tokens_of(urls[row.page_id])}]
