@@ -1,15 +1,15 @@
 """Windows in which a client departs from its own usual volume, speed or failure rate.
 
-Each departure is scored in standard deviations. Volume and speed are compared as logarithms,
-and failure rates after the arcsine transform, which gives all rates the same spread.
+Each departure is scored in standard deviations. Counts are held against a negative binomial law,
+as clients send in bursts. Speeds are compared as logarithms, and failure rates after the arcsine
+transform, which gives all rates the same spread. What is usual for a client starts from what is
+usual for all, and moves to its own figures as its history grows, so every client is scored.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panewise.functions import times
+from panewise.functions.times import DAY, HOUR
 from panewise.models.predictions import has_failed, is_timed_delivery
 from panewise.operators import measures, metrics
 from panewise.operators.joins import lookup
@@ -17,39 +17,52 @@ from panewise.operators.metrics import CLIENT
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid, aggregate_windows
 from panewise.session import materialize
 
+# The behaviour of all clients weighs as much as this many events of a client's own.
+_PRIOR_EVENTS = 20
 # The least spread that is assumed, so that a perfectly steady client is not flagged for a ripple.
 _LEAST_VOLUME_SPREAD = 0.3
 _LEAST_SPEED_SPREAD = 0.1
 # Events of one window share their luck. However many there are, they weigh at most as much as
 # this many independent ones; otherwise every wobble of a busy client would be significant.
 _MOST_INDEPENDENT_EVENTS = 50
-# Damps the daily swing of a client that was seen at only a few times of day.
-_SWING_RIDGE = 0.05
+_SUMS = ("nr_events", "nr_failed", "nr_timed", "speed_sum", "speed_squares")
 
 
 def flag_anomalies(
-    events: DataFrame,
-    grid: WindowGrid = DEFAULT_GRID,
-    threshold: float = 3.5,
-    least_history: int = 20,
+    events: DataFrame, grid: WindowGrid = DEFAULT_GRID, threshold: float = 3.5
 ) -> DataFrame:
     """The windows with a score beyond ``threshold``, with what was seen and what is usual.
 
-    ``anomalies`` lists which of surge, lull, slow, fast and failures apply. A client with fewer
-    than ``least_history`` events has no usual behaviour yet. Empty windows are not scored.
+    ``anomalies`` lists which of surge, lull, slow, fast and failures apply. Usual volume is learned
+    per hour of the day. Empty windows count too, on the days on which the client sent anything,
+    from its first event to its last. A bursty client's silence proves little by itself, so it is
+    also a lull if events were to be expected and the whole service is in one (``service_score``).
     """
     activity = materialize(_activity(events, grid), "activity")
-    usual = materialize(_usual_behaviour(activity, grid, least_history), "usual-behaviour")
-    scored = _scores(lookup(activity, usual, "client_name"), grid)
+    outages = materialize(_service_lulls(activity, grid, threshold), "service-lulls")
+    hours = materialize(_watched_hours(activity, grid), "watched-hours")
+    volumes = materialize(_usual_volume(hours, grid), "usual-volume")
+    habits = materialize(_usual_outcome(hours, grid), "usual-outcome")
+
+    # Empty windows are made only for the hours in which one could be flagged.
+    outage_hours = outages.groupBy("hour").agg(F.count("*").alias("nr_outages"))
+    watched = lookup(lookup(hours, volumes, "client_hour"), outage_hours, "hour")
+    in_outage = F.expr("usual_events >= 1 AND nr_outages > 0")
+    suspect = in_outage | (_volume_score(F.lit(0)) < -threshold)
+    windows = _with_empty(activity, watched.where(suspect))
+    windows = lookup(lookup(windows, volumes, "client_hour"), habits, "client_name")
+    scored = _scores(lookup(windows, outages.drop("hour"), "window"), grid)
+
+    shared_lull = F.expr("if(nr_events = 0 AND usual_events >= 1, service_score, NULL)")
     findings = {
         "surge": F.col("volume_score"),
-        "lull": -F.col("volume_score"),
+        "lull": -F.least("volume_score", shared_lull),
         "slow": -F.col("speed_score"),
         "fast": F.col("speed_score"),
         "failures": F.col("failure_score"),
     }
     names = [F.when(score > threshold, name) for name, score in findings.items()]
-    worst = F.greatest(F.abs("volume_score"), F.abs("speed_score"), "failure_score")
+    worst = F.greatest(*findings.values())
     return scored.where(worst > threshold).withColumn("anomalies", F.concat_ws(",", *names))
 
 
@@ -62,52 +75,126 @@ def _activity(events: DataFrame, grid: WindowGrid) -> DataFrame:
         measures.total("speed_sum", log_speed),
         measures.total("speed_squares", log_speed * log_speed),
     ]
-    return aggregate_windows(events, grid, CLIENT, wanted)
+    hour = F.floor(grid.end_seconds(F.col("window")) / HOUR)
+    windows = aggregate_windows(events, grid, CLIENT, wanted).withColumn("hour", hour)
+    return windows.withColumn("client_hour", _client_hour())
+
+
+def _service_lulls(activity: DataFrame, grid: WindowGrid, threshold: float) -> DataFrame:
+    """The windows in which all clients together, taken as one, are in a lull."""
+    service = activity.groupBy("window", "hour", F.lit("").alias("client_name")).agg(*_sums())
+    service = service.withColumn("client_hour", _client_hour())
+    hours = materialize(_watched_hours(service, grid), "service-hours")
+    windows = lookup(_with_empty(service, hours), _usual_volume(hours, grid), "client_hour")
+    score = _volume_score(F.col("nr_events"))
+    return windows.where(score < -threshold).select("window", "hour", score.alias("service_score"))
+
+
+def _with_empty(activity: DataFrame, hours: DataFrame) -> DataFrame:
+    unfilled = F.array_except(F.sequence("first_window", "last_window"), "filled")
+    empty = hours.select(*CLIENT, "hour", "client_hour", F.explode(unfilled).alias("window"))
+    return activity.unionByName(empty, allowMissingColumns=True).fillna(0, _SUMS)
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _SUMS]
 
 
-def _time_of_day(grid: WindowGrid) -> dict[str, Column]:
-    seconds = F.pmod(grid.end_seconds(F.col("window")), F.lit(times.DAY))
-    angle = seconds * (math.tau / times.DAY)
-    return {"x": F.cos(angle), "y": F.sin(angle)}
+def _client_hour() -> Column:
+    return F.struct("client_name", F.pmod("hour", F.lit(DAY // HOUR)).alias("of_day"))
 
 
-def _usual_behaviour(activity: DataFrame, grid: WindowGrid, least_history: int) -> DataFrame:
-    """Per client: log volume as a level and a daily swing, log speed, and the failure rate."""
-    overlap = max(1, grid.size / grid.period)
-    moments = (
-        activity.withColumns({**_time_of_day(grid), "volume": F.log("nr_events")})
-        .groupBy(*CLIENT)
+def _watched_hours(activity: DataFrame, grid: WindowGrid) -> DataFrame:
+    """Every hour of a client's active days: its range of windows, the ``filled`` ones, and sums."""
+    busy = activity.groupBy(*CLIENT, "hour").agg(
+        F.collect_list("window").alias("filled"),
+        F.sum(F.pow("nr_events", 2)).alias("squares"),
+        *_sums(),
+    )
+    midnight = F.col("hour") - F.pmod("hour", F.lit(DAY // HOUR))
+    days = busy.select(*CLIENT, F.sequence(midnight, midnight + 23).alias("hour")).distinct()
+    hours = (
+        busy.unionByName(days.withColumn("hour", F.explode("hour")), allowMissingColumns=True)
+        .repartition(*CLIENT)
+        .groupBy(*CLIENT, "hour")
         .agg(
-            (F.sum("nr_events") / overlap).alias("history"),
-            (F.sum("nr_failed") / overlap).alias("failures"),
-            F.expr("try_divide(sum(speed_sum), sum(nr_timed))").alias("speed_level"),
-            F.expr("try_divide(sum(speed_squares), sum(nr_timed))").alias("speed_square"),
-            *[F.avg(name).alias(f"mean_{name}") for name in ("volume", "x", "y")],
-            *[(F.var_pop(name) + _SWING_RIDGE).alias(name * 2) for name in "xy"],
-            *[F.covar_pop("volume", name).alias(f"volume_{name}") for name in "xy"],
-            F.covar_pop("x", "y").alias("xy"),
-            F.var_pop("volume").alias("variance"),
+            F.flatten(F.collect_list("filled")).alias("filled"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("squares", *_SUMS)),
         )
     )
-    swings = {
-        "swing_x": F.expr("(volume_x * yy - volume_y * xy) / (xx * yy - xy * xy)"),
-        "swing_y": F.expr("(volume_y * xx - volume_x * xy) / (xx * yy - xy * xy)"),
-    }
-    unexplained = F.expr("variance - swing_x * volume_x - swing_y * volume_y")
-    speed_variance = F.expr("speed_square - speed_level * speed_level")
+
+    def first_ending_in(hour: Column) -> Column:
+        return F.ceil((hour * HOUR - grid.size) / grid.period)
+
+    client, hour = Window.partitionBy(*CLIENT), F.col("hour")
+    first = F.greatest(first_ending_in(hour), F.min(F.array_min("filled")).over(client))
+    last = F.least(first_ending_in(hour + 1) - 1, F.max(F.array_max("filled")).over(client))
     return (
-        moments.where(F.col("history") >= least_history)
-        .withColumns(swings)
-        .select(
-            *CLIENT,
-            *swings,
-            F.expr("mean_volume - swing_x * mean_x - swing_y * mean_y").alias("volume_level"),
-            F.sqrt(F.greatest(unexplained, F.lit(_LEAST_VOLUME_SPREAD**2))).alias("volume_spread"),
-            "speed_level",
-            F.sqrt(F.greatest(speed_variance, F.lit(_LEAST_SPEED_SPREAD**2))).alias("speed_spread"),
-            F.expr("(failures + 0.5) / (history + 1)").alias("usual_failure_rate"),
-        )
+        hours.withColumns({"first_window": first, "last_window": last})
+        .withColumn("client_hour", _client_hour())
+        .withColumn("nr_windows", F.expr("last_window - first_window + 1"))
+        .where("nr_windows > 0")
+    )
+
+
+def _usual_volume(hours: DataFrame, grid: WindowGrid) -> DataFrame:
+    """Per ``client_hour``: the mean count of a window, empty ones included, and its ``burstiness``.
+
+    The prior is the client's overall rate, shaped by the daily rhythm of all clients. Burstiness is
+    the variance beyond chance, relative to the squared mean.
+    """
+
+    def of_client(value: str) -> Column:
+        return F.sum(F.expr(value)).over(Window.partitionBy("client_hour.client_name"))
+
+    of_day = F.col("client_hour.of_day")
+    rhythm = dict(hours.groupBy(of_day).agg(F.sum("nr_events") / F.sum("nr_windows")).collect())
+    shape = F.lit([rhythm.get(hour, 0.0) for hour in range(DAY // HOUR)])[of_day.cast("int")]
+    totals = (F.sum(name).alias(name) for name in ("nr_events", "squares", "nr_windows"))
+    cells = hours.groupBy("client_hour").agg(*totals).withColumn("shape", shape)
+
+    prior = F.col("shape") * of_client("nr_events") / of_client("shape * nr_windows")
+    history = of_client("nr_events") / _overlap(grid) / (DAY // HOUR)
+    trust = history / (history + _PRIOR_EVENTS)
+    cells = cells.withColumn("rate", prior + trust * (F.expr("nr_events / nr_windows") - prior))
+    excess = of_client("squares - 2 * rate * nr_events + (rate - 1) * rate * nr_windows")
+    burstiness = excess / of_client("rate * rate * nr_windows")
+    return cells.select(
+        "client_hour",
+        F.col("rate").alias("usual_events"),
+        F.greatest(burstiness, F.lit(_LEAST_VOLUME_SPREAD**2)).alias("burstiness"),
+    )
+
+
+def _usual_outcome(hours: DataFrame, grid: WindowGrid) -> DataFrame:
+    """Per client: the level and spread of log speed, and the failure rate."""
+    once_each = ((F.sum(name) / _overlap(grid)).alias(name) for name in _SUMS)
+    own = hours.groupBy(*CLIENT).agg(*once_each)
+    ratios = {"speed_sum": "nr_timed", "speed_squares": "nr_timed", "nr_failed": "nr_events"}
+    overall = hours.agg(*(F.try_divide(F.sum(a), F.sum(b)).alias(a) for a, b in ratios.items()))
+    level, square, failure_rate = (
+        (F.col(total) + _PRIOR_EVENTS * (prior or 0)) / (F.col(count) + _PRIOR_EVENTS)
+        for (total, count), prior in zip(ratios.items(), overall.first())
     )
+    variance = F.greatest(square - level * level, F.lit(_LEAST_SPEED_SPREAD**2))
+    return own.select(
+        *CLIENT,
+        level.alias("speed_level"),
+        F.sqrt(variance).alias("speed_spread"),
+        failure_rate.alias("usual_failure_rate"),
+    )
+
+
+def _overlap(grid: WindowGrid) -> float:
+    return max(1, grid.size / grid.period)
+
+
+def _volume_score(count: Column) -> Column:
+    """The deviance residual of a count under the negative binomial law."""
+    usual, shape = F.col("usual_events"), 1 / F.col("burstiness")
+    surprise = F.zeroifnull(count * F.log(F.try_divide(count, usual)))
+    deviance = 2 * (surprise - (count + shape) * F.log((count + shape) / (usual + shape)))
+    return F.signum(count - usual) * F.sqrt(F.greatest(deviance, F.lit(0)))
 
 
 def _scores(windows: DataFrame, grid: WindowGrid) -> DataFrame:
@@ -115,26 +202,22 @@ def _scores(windows: DataFrame, grid: WindowGrid) -> DataFrame:
         return F.sqrt(F.col(count) / (1 + F.col(count) / _MOST_INDEPENDENT_EVENTS))
 
     figures = {
-        "usual_volume": F.expr("volume_level + swing_x * x + swing_y * y"),
         "speed": F.try_divide("speed_sum", "nr_timed"),
         "failure_rate": F.try_divide("nr_failed", "nr_events"),
     }
     speed_change = F.expr("(speed - speed_level) / speed_spread")
     failure_change = F.expr("2 * (asin(sqrt(failure_rate)) - asin(sqrt(usual_failure_rate)))")
-    return (
-        windows.withColumns(_time_of_day(grid))
-        .withColumns(figures)
-        .select(
-            *CLIENT,
-            grid.date(),
-            "nr_events",
-            F.exp("usual_volume").alias("usual_events"),
-            F.exp("speed").alias("words_per_second"),
-            F.exp("speed_level").alias("usual_words_per_second"),
-            "failure_rate",
-            "usual_failure_rate",
-            F.expr("(ln(nr_events) - usual_volume) / volume_spread").alias("volume_score"),
-            (speed_change * evidence("nr_timed")).alias("speed_score"),
-            (failure_change * evidence("nr_events")).alias("failure_score"),
-        )
+    return windows.withColumns(figures).select(
+        *CLIENT,
+        grid.date(),
+        "nr_events",
+        "usual_events",
+        F.exp("speed").alias("words_per_second"),
+        F.exp("speed_level").alias("usual_words_per_second"),
+        "failure_rate",
+        "usual_failure_rate",
+        _volume_score(F.col("nr_events")).alias("volume_score"),
+        (speed_change * evidence("nr_timed")).alias("speed_score"),
+        (failure_change * evidence("nr_events")).alias("failure_score"),
+        "service_score",
     )

@@ -14,9 +14,10 @@ from panewise import schemas
 from panewise.models import anomalies, baselines, forecast, predictions
 from panewise.models.effects import EffectsModel
 from panewise.plans import learning
+from panewise.plans import sql_parts as sql
 from panewise.sources.tables import read_events
 from tests.odd_data import odd_events
-from tests.support import SECOND, assert_same_rows, at, date_text, event, frame, rows_of
+from tests.support import SECOND, assert_same_rows, at, date_text, event, frame, rows_of, run_sql
 
 
 def plain_baseline(durations):
@@ -160,6 +161,8 @@ def test_planted_anomalies_are_flagged_and_little_else(spark):
                 row["event_name"] = schemas.FAILED
             elif spell == "30 17:0":
                 events += [usual(client, row["event_time"]) for _ in range(9)]
+            elif spell in ("31 08:0", "31 08:1"):
+                continue
             events.append(row)
     events.append(event("10:00:00", client_name="rare", duration=10**9))
     events += [event("10:00:00", **{name: None}) for name in ("event_time", "nr_words", "duration")]
@@ -170,4 +173,19 @@ def test_planted_anomalies_are_flagged_and_little_else(spark):
     assert flagged[None, "2025-03-30 11:10:00"] == "failures"
     assert flagged[None, "2025-03-30 17:10:00"] == "surge"
     assert len(flagged) < 0.02 * 2 * 2880
-    assert "rare" not in {client for client, _ in flagged}
+    assert flagged[None, "2025-03-31 08:15:00"] == "lull"
+    assert "slow" in flagged["rare", "2025-03-30 10:10:00"]
+
+
+def test_an_outage_is_flagged_for_the_busy_clients(spark, samples):
+    events = spark.read.parquet(str(samples / "sf0.1/translation_events.parquet"))
+    busiest = events.groupBy("client_name").count().orderBy("count", ascending=False).take(5)
+    lulls = anomalies.flag_anomalies(events).where("anomalies LIKE '%lull%'").collect()
+    silent = {row.client_name for row in lulls if row.date == "2025-03-29 13:30:00"}
+    assert silent >= {row.client_name for row in busiest}
+
+    # There are other dips, but none is flagged unless all traffic was far below that hour's mean.
+    ordinary = f"""
+        SELECT date FROM {sql.windowed(sql.STORED_EVENTS)} GROUP BY date, window_end
+        QUALIFY 4 * count(*) > avg(count(*)) OVER (PARTITION BY hour(window_end))"""
+    assert not {(row.date,) for row in lulls} & set(rows_of(run_sql(samples / "sf0.1", ordinary)))
