@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewise.operators import measures, metrics, windows
+from panewise.operators.joins import lookup
 from panewise.operators.metrics import CLIENT
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid
 from panewise.session import materialize
 
-# Up to this many distinct durations in all, no histogram is too wide for one task.
+# The most histogram bars of one client and block of windows that are given to a single task.
 TASK_WIDTH = 100_000
 # Histograms have many rows per window, so fewer of their windows go to one task.
 _BLOCK_WINDOWS = 32
@@ -24,8 +25,16 @@ def duration_spread(
     """Least, median, greatest and population standard deviation of the deliveries' durations."""
     placed = windows.place(events.where(metrics.is_measurable_delivery()), grid)
     panes = windows.to_panes(placed, [*CLIENT, "duration"], [measures.count("n")])
-    nr_durations = events.agg(F.approx_count_distinct("duration")).first()[0]
-    ranked = _rank_in_tasks(panes) if nr_durations <= task_width else _rank_in_ranges(panes)
+    bars = windows.split_at_blocks(materialize(panes, "duration-panes"), _BLOCK_WINDOWS)
+    bars = bars.withColumn("place", F.struct(*CLIENT, "block"))
+    wide = materialize(bars.groupBy("place").count().where(F.col("count") > task_width), "wide")
+    if wide.isEmpty():
+        ranked = _rank_in_tasks(bars)
+    else:
+        bars = lookup(bars, wide, "place")
+        ranked = _rank_in_tasks(bars.where("count IS NULL")).unionByName(
+            _rank_in_ranges(bars.where("count IS NOT NULL")), allowMissingColumns=True
+        )
     # Deviations are taken from the window's least value, which keeps large durations precise.
     return (
         ranked.withColumn("above", F.expr("double(duration) - lowest"))
@@ -86,6 +95,4 @@ def _rank_in_ranges(panes: DataFrame) -> DataFrame:
     )
     in_part = Window.partitionBy("histogram", "part").orderBy("duration")
     own = F.sum("n").over(in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return bars.join(parts, ["histogram", "part"]).withColumns(
-        {"n_so_far": F.col("n_before") + own, "block": F.floor(F.col("window") / _BLOCK_WINDOWS)}
-    )
+    return bars.join(parts, ["histogram", "part"]).withColumn("n_so_far", F.col("n_before") + own)

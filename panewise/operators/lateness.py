@@ -26,6 +26,8 @@ LATE_EVENT = record(
 
 # Allowed lateness settings worth comparing, in seconds.
 USUAL_DELAYS = (0, 10, 60, 300, 600, 3600, 86400)
+# Missed windows are recomputed in blocks of this many.
+_MISSED_BLOCK = 16
 
 
 def _first_in_time(grid: WindowGrid, allowed_lateness: int) -> Column:
@@ -72,10 +74,20 @@ def on_time_windows(
 def missed_windows(
     events: DataFrame, grid: WindowGrid = DEFAULT_GRID, allowed_lateness: int = 0
 ) -> DataFrame:
-    """The complete delivery measures of just those windows that some event missed."""
+    """The complete delivery measures of just those windows that some event missed.
+
+    Only the panes near a client's late events are copied into windows.
+    """
     wanted = [*metrics.delivery_measures(), measures.greatest("whole_from", "first_in_time")]
-    panes = windows.to_panes(_place_deliveries(events, grid, allowed_lateness), CLIENT, wanted)
-    merged = windows.merge_panes(panes, grid, CLIENT, wanted)
+    placed = _place_deliveries(events, grid, allowed_lateness)
+    missed = placed.where("first_in_time > first_window").selectExpr(
+        *CLIENT, "first_window", "first_in_time - 1 AS last_window"
+    )
+    place = F.struct(*CLIENT, "block")
+    touched = windows.split_at_blocks(missed, _MISSED_BLOCK).select(place.alias("touched"))
+    panes = windows.split_at_blocks(windows.to_panes(placed, CLIENT, wanted), _MISSED_BLOCK)
+    needed = panes.join(touched.distinct(), place == F.col("touched"), "left_semi").drop("block")
+    merged = windows.merge_panes(needed, grid, CLIENT, wanted)
     return merged.where(F.col("window") < F.col("whole_from")).drop("whole_from")
 
 

@@ -137,18 +137,19 @@ def cut_into_blocks(
     partitions is stated, since Spark would size them by the panes and not by their copies.
     """
     partitions = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return split_at_blocks(panes, block_windows).repartition(partitions, *keys, "block")
+
+
+def split_at_blocks(placed: DataFrame, block_windows: int) -> DataFrame:
+    """Each row once for every ``block`` of windows that its range reaches, cut to that block."""
     first, last = F.col("first_window"), F.col("last_window")
     blocks = F.sequence(F.floor(first / block_windows), F.floor(last / block_windows))
     block_start = F.col("block") * block_windows
-    return (
-        panes.withColumn("block", F.explode(blocks))
-        .withColumns(
-            {
-                "first_window": F.greatest(first, block_start),
-                "last_window": F.least(last, block_start + (block_windows - 1)),
-            }
-        )
-        .repartition(partitions, *keys, "block")
+    return placed.withColumn("block", F.explode(blocks)).withColumns(
+        {
+            "first_window": F.greatest(first, block_start),
+            "last_window": F.least(last, block_start + (block_windows - 1)),
+        }
     )
 
 
