@@ -164,7 +164,8 @@ def name_variants(events: DataFrame) -> DataFrame:
     ``usual_name`` is the spelling with the most rows; ties go to the least by code point.
     """
     spellings = events.dropna(subset="client_name").groupBy("client_name").count()
-    alike = Window.partitionBy(F.collate(F.trim("client_name"), "UNICODE_CI"))
+    unpadded = F.regexp_replace("client_name", r"(?U)\A\s+|\s+\z", "")
+    alike = Window.partitionBy(F.collate(unpadded, "UNICODE_CI"))
     commonest_first = alike.orderBy(F.desc("count"), "client_name")
     return spellings.select(
         "client_name",

@@ -136,12 +136,13 @@ def client_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return audits.name_variants(read_events(spark, folder))
 
 
-CLIENT_NAME_VARIANTS_SQL = """
+CLIENT_NAME_VARIANTS_SQL = r"""
     SELECT client_name, nr_rows, first(client_name) OVER alike AS usual_name,
         first(nr_rows) OVER alike AS usual_nr_rows
     FROM (SELECT client_name, count(*) AS nr_rows FROM translation_events GROUP BY ALL)
     WINDOW alike AS (
-        PARTITION BY lower(nfc_normalize(trim(client_name, ' ')))
+        PARTITION BY lower(nfc_normalize(
+            regexp_replace(client_name, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')))
         ORDER BY nr_rows DESC, client_name)
     QUALIFY client_name <> usual_name"""
 
