@@ -66,13 +66,13 @@ def versus_others(events: DataFrame, grid: WindowGrid = DEFAULT_GRID) -> DataFra
 
     The others are the window's total less the client's own share, so clients are never paired.
     """
-    exact = metrics.duration_measures("bigint")
+    exact = metrics.duration_measures(schemas.EXACT)
     everyone = _delivery_windows(events, grid, exact, keys=()).withColumnsRenamed(
         {"nr_events": "all_events", "total_duration": "all_duration"}
     )
     both = lookup(_delivery_windows(events, grid, exact), materialize(everyone, "totals"), "window")
     others = F.expr("all_events - nr_events")
-    others_average = F.try_divide(F.expr("all_duration - total_duration"), others)
+    others_average = F.try_divide(F.expr("double(all_duration - total_duration)"), others)
     return both.select(
         *CLIENT,
         grid.date(),

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from panewise import schemas
 from panewise.functions.rounding import round_hundredths
@@ -37,7 +38,7 @@ def words_per_second() -> Column:
     return F.try_divide("nr_words", "duration")
 
 
-def duration_measures(total_type: str = "double") -> list[Measure]:
+def duration_measures(total_type: DataType | str = "double") -> list[Measure]:
     """The count and total from which :func:`mean_duration` follows.
 
     A double total is exact up to 2**53 seconds, and no absurd duration can overflow it. Results
@@ -46,9 +47,9 @@ def duration_measures(total_type: str = "double") -> list[Measure]:
     return [measures.count(), measures.total("total_duration", F.col("duration").cast(total_type))]
 
 
-def mean_duration() -> Column:
+def mean_duration(total: str = "total_duration") -> Column:
     """The unrounded ``average_delivery_time`` from :func:`duration_measures`."""
-    return F.try_divide("total_duration", "nr_events").alias("average_delivery_time")
+    return F.try_divide(F.col(total).cast("double"), "nr_events").alias("average_delivery_time")
 
 
 def delivery_measures() -> list[Measure]:

@@ -3,20 +3,22 @@
 Rows are passed on as they are; none is added, changed or left out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.session import tasks_to_spread_over
+from panewise.sources.filesystem import count_matches
 from panewise.sources.tables import EventFeed, read_table, table_path
-from panewise.sources.topics import FolderTopic
+from panewise.sources.topics import FolderTopic, PartitionedTopic
 from panewise.streaming.runner import Run, Until
 
 
 def restore_files(lines: DataFrame, path: str) -> str:
-    """Add the stored lines to a folder as text files, and return the folder."""
-    lines.select("raw_line").write.mode("append").text(path)
+    """Add the stored lines to a folder as text, under ``file=NAME``, and return the folder."""
+    named = lines.select(F.col("file_name").alias("file"), "raw_line")
+    named.write.mode("append").partitionBy("file").text(path)
     return path
 
 
@@ -40,18 +42,52 @@ def run_in(work: str, until: Until = Until.CAUGHT_UP) -> Run:
     return Run(f"{work}/checkpoint", until)
 
 
+def feed_in_stored_halves(events: DataFrame, path: str) -> EventFeed:
+    """A feed whose first micro-batch holds the first half of the rows of each stored file."""
+    numbered = events.withColumn("place", F.col("_metadata.row_index"))
+    middle = (numbered.agg(F.max("place")).first()[0] or 0) // 2
+    numbered.where(F.col("place") <= middle).drop("place").write.parquet(path)
+    first_files = count_matches(events.sparkSession, f"{path}/part-*")
+    numbered.where(F.col("place") > middle).drop("place").write.mode("append").parquet(path)
+    return EventFeed(path, read_limit=first_files)
+
+
 def arrive_in_halves(rows: DataFrame, path: str) -> Iterator[bool]:
     """Add the earlier and then the later rows to a table; after each, yield whether all are in.
 
     The halves meet midway between the first and the last publish time.
     """
-    seconds = F.unix_seconds("publish_time")
-    middle = rows.agg(F.floor((F.min(seconds) + F.max(seconds)) / 2)).first()[0] or 0
+    seconds, middle = F.unix_seconds("publish_time"), sum(_publish_span(rows)) // 2
     for is_complete, half in ((False, seconds <= middle), (True, seconds > middle)):
         rows.where(half).write.mode("append").parquet(path)
         yield is_complete
 
 
+def arrive_by_partition(
+    messages: DataFrame, topic: PartitionedTopic, steps: Sequence[Sequence[float]]
+) -> Iterator[None]:
+    """Deal messages to partitions by id and add them in publish order; yield after each step.
+
+    A step gives for each partition the share of the whole time span that has arrived by then.
+    """
+    first, last = _publish_span(messages)
+    partition = F.pmod("message_id", F.lit(len(steps[0]))).cast("int")
+    dealt = messages.withColumn("partition", partition)
+    numbers = [row.partition for row in dealt.select("partition").distinct().collect()]
+    topic.create(messages.sparkSession, numbers)
+    share = (F.unix_seconds("publish_time") - first) / (last - first + 1)
+    for before, after in zip([[0.0] * len(steps[0]), *steps], steps):
+        low, high = (F.lit(list(shares))[F.col("partition")] for shares in (before, after))
+        topic.append(dealt.where((share >= low) & (share < high)))
+        yield
+
+
+def _publish_span(rows: DataFrame) -> tuple[int, int]:
+    seconds = F.unix_seconds("publish_time")
+    first, last = rows.agg(F.min(seconds), F.max(seconds)).first()
+    return first or 0, last or 0
+
+
 def _stored_topic(spark: SparkSession, folder: str, name: str) -> FolderTopic:
     tasks = tasks_to_spread_over(read_table(spark, folder, name))
     return FolderTopic(table_path(folder, name), tasks=tasks)

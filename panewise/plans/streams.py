@@ -10,11 +10,18 @@ from panewise.functions.json_text import parse_own
 from panewise.functions.times import MINUTE
 from panewise.jobs.publisher import publish_events
 from panewise.plans import sql_parts as sql
-from panewise.plans.staging import arrive_in_halves, event_feed, event_topic, run_in
+from panewise.plans.staging import (
+    arrive_by_partition,
+    arrive_in_halves,
+    event_feed,
+    event_topic,
+    feed_in_stored_halves,
+    run_in,
+)
 from panewise.session import new_folder
 from panewise.sources.sinks import TableSink
-from panewise.sources.tables import EventFeed, read_events, read_table
-from panewise.sources.topics import FolderTopic
+from panewise.sources.tables import read_events, read_table
+from panewise.sources.topics import FolderTopic, PartitionedTopic
 from panewise.streaming.client_metrics import result_schema, send_feed_metrics, send_topic_metrics
 from panewise.streaming.closing import ON_TIME, Clock, Closing
 from panewise.streaming.replay import replay_events
@@ -66,25 +73,37 @@ STREAM_DEDUPLICATED_METRICS_SQL = sql.delivery_metrics(
 
 
 def stream_early_results(spark: SparkSession, folder: str) -> DataFrame:
-    """The streaming metrics with a provisional result halfway through each window.
+    """The streaming metrics with provisional results for windows that are past their middle.
 
-    ``is_final`` marks the closing result, and ``as_of`` tells up to when events were counted.
+    ``is_final`` marks the closing result, and ``as_of`` tells up to when events were counted. The
+    topic arrives in two halves, and previews go out for the windows that each leaves open.
     """
-    target = FolderTopic(new_folder(spark, "metrics-topic"))
-    return _drain_topic(spark, folder, target, Closing(previews=(5 * MINUTE,)))
-
-
-_IN_FIRST_HALF_SQL = "publish_time < window_end - INTERVAL 5 MINUTE"
+    work = new_folder(spark, "early-results")
+    source, target = FolderTopic(f"{work}/events"), FolderTopic(f"{work}/metrics")
+    options = {"closing": Closing(previews=(5 * MINUTE,)), "quarantine": f"{work}/quarantine"}
+    for _ in arrive_in_halves(read_table(spark, folder, "event_messages"), source.path):
+        send_topic_metrics(spark, source, target, run_in(work), **options)
+    send_topic_metrics(spark, source, target, run_in(work, Until.DRAINED), **options)
+    return target.records(spark, result_schema(options["closing"]))
+
+
+_ARRIVALS_SQL = f"""
+    SELECT *, second <= (min(second) OVER () + max(second) OVER ()) // 2 AS in_first_half
+    FROM (SELECT *, epoch_us(publish_time) // 1000000 AS second FROM {sql.TOPIC_EVENTS})"""
+_BEFORE_THE_MIDDLE_SQL = "publish_time < window_end - INTERVAL 5 MINUTE"
 STREAM_EARLY_RESULTS_SQL = f"""
+    WITH clocks AS (SELECT max(publish_time) AS clock FROM ({_ARRIVALS_SQL}) GROUP BY in_first_half)
     SELECT *, date AS as_of, true AS is_final FROM ({STREAM_CLIENT_METRICS_JOB_SQL})
     UNION ALL SELECT *, {sql.date_text("date::TIMESTAMP - INTERVAL 5 MINUTE")}, false
-    FROM ({sql.delivery_metrics(sql.TOPIC_EVENTS, counted=_IN_FIRST_HALF_SQL)})"""
+    FROM ({sql.delivery_metrics(sql.TOPIC_EVENTS, counted=_BEFORE_THE_MIDDLE_SQL)})
+    SEMI JOIN clocks ON date::TIMESTAMP - INTERVAL 5 MINUTE <= clock AND clock < date::TIMESTAMP"""
 
 
 def stream_event_time_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """The streaming metrics when windows close two minutes behind the newest event time seen.
 
     The topic arrives in two halves. Events of the second miss the windows that the first closed.
+    A time that an empty day parts from the bulk of the events is a wrong clock, and closes nothing.
     """
     work = new_folder(spark, "event-time-metrics")
     source, target = FolderTopic(f"{work}/events"), TableSink(f"{work}/metrics")
@@ -99,12 +118,13 @@ def stream_event_time_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 _STILL_OPEN_SQL = "in_first_half OR window_end > coalesce((FROM clock), '-infinity')"
 STREAM_EVENT_TIME_LATENESS_SQL = f"""
-    WITH arrivals AS (
-        SELECT *, second <= (min(second) OVER () + max(second) OVER ()) // 2 AS in_first_half
-        FROM (SELECT *, epoch_us(publish_time) // 1000000 AS second FROM {sql.TOPIC_EVENTS})),
-    clock AS (
-        SELECT max(event_time) - INTERVAL 2 MINUTE FROM arrivals
-        WHERE in_first_half AND epoch_us(event_time) <= epoch_us(now()))
+    WITH arrivals AS (SELECT *, event_time::DATE AS day FROM ({_ARRIVALS_SQL})),
+    seen AS (FROM arrivals WHERE in_first_half AND day IS NOT NULL),
+    today AS (
+        SELECT min(day) FROM seen
+        WHERE day >= (SELECT quantile_disc(day, 0.5) FROM seen)
+            AND day + 1 NOT IN (SELECT day FROM seen)),
+    clock AS (SELECT max(event_time) - INTERVAL 2 MINUTE FROM seen WHERE day = (FROM today))
     {sql.delivery_metrics("arrivals", counted=_STILL_OPEN_SQL)}"""
 
 
@@ -130,24 +150,49 @@ STREAM_CLOSED_WINDOWS_SQL = sql.delivery_metrics(
 
 
 def stream_restart_job(spark: SparkSession, folder: str) -> DataFrame:
-    """All that is sent by a job that stops halfway, with windows open, and is started again."""
+    """All that is sent by a job that stops halfway through its input and is started again.
+
+    The stop is at a place in the stored order, so some unread events are older than read ones.
+    """
     work = new_folder(spark, "restart")
-    feed, target = EventFeed(f"{work}/events"), TableSink(f"{work}/metrics")
-    for is_complete in arrive_in_halves(read_events(spark, folder), feed.path):
-        run = run_in(work, Until.DRAINED if is_complete else Until.CAUGHT_UP)
-        send_feed_metrics(spark, feed, target, run)
+    feed = feed_in_stored_halves(read_events(spark, folder), f"{work}/events")
+    target = TableSink(f"{work}/metrics")
+    for until in (Until.ONE_BATCH, Until.DRAINED):
+        send_feed_metrics(spark, feed, target, run_in(work, until))
     return target.records(spark, result_schema())
 
 
 STREAM_RESTART_JOB_SQL = sql.delivery_metrics(sql.STORED_EVENTS, counted=sql.IN_TIME)
 
+# How far each of five partitions has come at each start of the job. The last is far behind.
+_PARTITION_PACES = ((1.0, 0.7, 0.5, 0.3, 0.0), (1.0, 1.0, 0.9, 0.7, 0.2), (1.0,) * 5)
+
+
+def stream_partitioned_topic_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The streaming metrics over five partitions that are read at different paces.
+
+    A window closes once the slowest partition has passed it, so the newest ones stay open.
+    """
+    work = new_folder(spark, "partitioned-metrics")
+    source, target = PartitionedTopic(f"{work}/events"), FolderTopic(f"{work}/metrics")
+    messages = read_table(spark, folder, "event_messages")
+    for _ in arrive_by_partition(messages, source, _PARTITION_PACES):
+        send_topic_metrics(
+            spark, source, target, run_in(work), closing=ON_TIME, quarantine=f"{work}/quarantine"
+        )
+    return target.records(spark, result_schema())
+
+
+_SLOWEST_PARTITION_SQL = f"""(
+    SELECT max(publish_time) FROM {sql.messages("event_messages")}
+    GROUP BY (message_id % 5 + 5) % 5 ORDER BY 1 LIMIT 1)"""
+STREAM_PARTITIONED_TOPIC_JOB_SQL = sql.delivery_metrics(
+    sql.TOPIC_EVENTS, counted=f"{sql.IN_TIME} AND window_end <= {_SLOWEST_PARTITION_SQL}"
+)
+
 
 def _drain_topic(
-    spark: SparkSession,
-    folder: str,
-    target: FolderTopic | TableSink,
-    closing: Closing = ON_TIME,
-    deduplicate: bool = False,
+    spark: SparkSession, folder: str, target: FolderTopic | TableSink, deduplicate: bool = False
 ) -> DataFrame:
     work = new_folder(spark, "topic-metrics")
     send_topic_metrics(
@@ -155,11 +200,10 @@ def _drain_topic(
         event_topic(spark, folder),
         target,
         run_in(work, Until.DRAINED),
-        closing=closing,
         quarantine=f"{work}/quarantine",
         deduplicate=deduplicate,
     )
-    return target.records(spark, result_schema(closing))
+    return target.records(spark, result_schema())
 
 
 def _run_feed(

@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -19,6 +20,8 @@ BINARY = BinaryType()
 BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
+# Holds the sum of any number of bigints that a table can have.
+EXACT = DecimalType(38, 0)
 INT = IntegerType()
 STRING = StringType()
 TIMESTAMP = TimestampType()

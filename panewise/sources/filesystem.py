@@ -25,6 +25,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(located) or ())
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the paths that match a pattern."""
+    system, located = _locate(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(located) or ()]
+
+
 def rewriter(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer whose output takes the place of a job's earlier output at ``path``.
 
@@ -71,10 +77,21 @@ def add_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Add a small new file so that a stream that watches the folder never sees half of it."""
     hidden = f"{folder}/.{uuid.uuid4().hex}"
     write_text(spark, hidden, text)
-    system, source = _locate(spark, hidden)
-    _, target = _locate(spark, f"{folder}/{name}")
-    if not system.rename(source, target):
-        raise OSError(f"cannot add {name} to {folder}")
+    _rename(spark, hidden, f"{folder}/{name}")
+
+
+def move_parts(spark: SparkSession, source: str, target: str) -> list[str]:
+    """Move the part files that Spark wrote to one folder into another; return their new paths."""
+    names = matching_names(spark, f"{source}/part-*")
+    for name in names:
+        _rename(spark, f"{source}/{name}", f"{target}/{name}")
+    return [f"{target}/{name}" for name in names]
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    system, located = _locate(spark, source)
+    if not system.rename(located, _locate(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def pin_settings(spark: SparkSession, folder: str, settings: str) -> None:
@@ -91,5 +108,10 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """An unused path under ``parent``, removed again if the block ends without an error."""
     path = f"{parent}/{uuid.uuid4().hex}"
     yield path
+    discard(spark, path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate file or folder that the caller has just made itself."""
     system, located = _locate(spark, path)
     system.delete(located, True)

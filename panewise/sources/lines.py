@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from panewise.operators.checks import is_blank
 from panewise.session import spread
 from panewise.sources.filesystem import rewriter
-
-# By default a file stream ignores files that are a week older than the newest one it has seen.
-_ANY_AGE = "36500d"
+from panewise.sources.tables import file_stream
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -28,10 +26,8 @@ def read_all_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, pattern: str, max_files: int | None = None) -> DataFrame:
     """As :func:`read_lines`, but as a stream that reads each file once, ``max_files`` at a time."""
-    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _located_lines(reader.text(pattern, lineSep="\n")).where(~is_blank())
+    text = file_stream(spark, max_files).text(pattern, lineSep="\n")
+    return _located_lines(text).where(~is_blank())
 
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:

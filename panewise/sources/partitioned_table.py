@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,9 +40,12 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall in; no others are read."""
+        return self.read().where(self.shares_partition(rows))
+
+    def shares_partition(self, rows: DataFrame) -> Column:
+        """Whether a row lies in one of the partitions that ``rows`` fall in."""
         label = F.col(self.partition).cast("string")
-        touched = [row[0] for row in rows.select(label).distinct().collect()]
-        return self.read().where(label.isin(touched))
+        return label.isin([row[0] for row in rows.select(label).distinct().collect()])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -55,8 +58,8 @@ class PartitionedTable:
     def upsert(self, changes: DataFrame, keys: Sequence[str], merge: Merge) -> None:
         """Revise the partitions that ``changes`` fall in to ``merge(stored, changes)``.
 
-        ``changes`` has one row per key, and ``merge`` leaves rows with other keys as they are.
-        Merging twice must give the same as merging once; an interrupted upsert can then simply be
+        A new table takes ``changes`` as they are. ``merge`` leaves rows with other keys alone, and
+        merging twice must give the same as merging once; an interrupted upsert can then simply be
         run again.
         """
         if not self.exists():
@@ -65,12 +68,10 @@ class PartitionedTable:
         with cached(changes):
             self._stage_and_swap(lambda: self._merged(changes, keys, merge))
 
-    def revise(self, revised_rows: Callable[[], DataFrame]) -> None:
-        """Replace partitions by rows that are computed from the table itself."""
-        if self.exists():
-            self._stage_and_swap(lambda: self._balanced(revised_rows()))
-        else:
-            self.replace_partitions(revised_rows())
+    def finish_swap(self) -> None:
+        """Put in place the revised partitions of an interrupted upsert, if there was one."""
+        if unfinished := filesystem.read_text(self.spark, self._marker):
+            self._swap_in(unfinished)
 
     def _merged(self, changes: DataFrame, keys: Sequence[str], merge: Merge) -> DataFrame:
         """If few keys of many change, the stored rows of the others are copied unshuffled."""
@@ -89,9 +90,7 @@ class PartitionedTable:
 
         So the new rows are staged first, and an interrupted swap is finished before the next.
         """
-        unfinished = filesystem.read_text(self.spark, self._marker)
-        if unfinished:
-            self._swap_in(unfinished)
+        self.finish_swap()
         with filesystem.staging_folder(self.spark, f"{self.path}/_staging") as staged:
             self._writer(revised_rows()).parquet(staged)
             filesystem.write_text(self.spark, self._marker, staged)

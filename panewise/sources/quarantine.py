@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewise import schemas
@@ -34,6 +34,11 @@ def rejected(checked: DataFrame, evidence: Sequence[str]) -> DataFrame:
     return checked.where(F.isnotnull("reason")).select(*evidence, "reason")
 
 
+def fault(evidence: Sequence[str]) -> Column:
+    """The column ``fault``: a bad record's evidence and reason, and null for a good one."""
+    return F.when(F.isnotnull("reason"), F.struct(*evidence, "reason")).alias("fault")
+
+
 def strictly(checked: DataFrame, evidence: Sequence[str]) -> DataFrame:
     """All records; running the frame fails at the first one that has a fault, and shows it."""
     shown = [F.col(name).cast("string") for name in evidence]
@@ -62,16 +67,15 @@ def screened(
         with cached(good) if reused else nullcontext():
             yield good
         return
-    fault = F.when(F.isnotnull("reason"), F.struct(*evidence, "reason")).alias("fault")
-    with cached(checked.select(*keep, fault)) as rows:
-        _set_aside(rows.where(F.isnotnull("fault")).select("fault.*"), quarantine, load)
+    with cached(checked.select(*keep, fault(evidence))) as rows:
+        set_aside(rows.where(F.isnotnull("fault")).select("fault.*"), quarantine, load)
         yield rows.where(F.isnull("fault")).drop("fault")
 
 
-def _set_aside(bad: DataFrame, quarantine: str, load: int | None) -> None:
-    """Each run or numbered load has its own folder, which a retried load does not fill again."""
+def set_aside(bad: DataFrame, quarantine: str, load: int | None) -> None:
+    """Store records in the folder of this run or load, which a retry does not fill again."""
     part = f"run={datetime.now(UTC):%Y%m%dT%H%M%S%fZ}" if load is None else f"load={load}"
     folder, nr_bad = f"{quarantine}/{part}", bad.count()
     if nr_bad and not filesystem.exists(bad.sparkSession, f"{folder}/_SUCCESS"):
         bad.write.mode("append").parquet(folder)
-        _log.warning("%d bad records were set aside in %s", nr_bad, folder)
+        _log.warning("%d records were set aside in %s", nr_bad, folder)

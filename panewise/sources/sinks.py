@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from panewise.session import cached
-
 
 class Sink(Protocol):
     """Anything that takes the rows of a stream."""
@@ -30,19 +28,3 @@ class TableSink:
     def records(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of all finished micro-batches."""
         return spark.read.schema(schema).parquet(self.path)
-
-
-@dataclass(frozen=True)
-class ConsoleSink:
-    """Standard output, for watching a job: each micro-batch's size and its first rows."""
-
-    rows_shown: int = 100
-
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that prints. Unlike Spark's console format, it fetches only what it shows."""
-        return rows.writeStream.foreachBatch(self._show)
-
-    def _show(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            print(f"Micro-batch {number}: {batch.count()} rows")
-            batch.show(self.rows_shown, truncate=False)

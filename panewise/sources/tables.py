@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from panewise.schemas import BIGINT, EVENT_DETAILS, MESSAGE, STRING, TIMESTAMP, record
@@ -21,6 +22,9 @@ TABLE_SCHEMAS = {
     "metric_messages": MESSAGE,
 }
 
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies. It is a pattern, since only so can a stream read a single file."""
@@ -62,10 +66,13 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None
 ) -> DataFrame:
     """A stream of the Parquet files at ``path``, oldest first, ``max_files`` at a time."""
-    reader = spark.readStream.schema(schema)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return file_stream(spark, max_files).schema(schema).parquet(path)
+
+
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader that takes every file once, however old it is, and ``max_files`` at a time."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

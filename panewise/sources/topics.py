@@ -5,6 +5,7 @@ out to more tasks than the topic has files or partitions.
 """
 
 import secrets
+from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from panewise import schemas
 from panewise.functions.json_text import encode_object, parse_own
+from panewise.sources import filesystem
 from panewise.sources.tables import stream_parquet
 
 
@@ -74,6 +76,38 @@ class FolderTopic:
         )
 
 
+@dataclass(frozen=True)
+class PartitionedTopic:
+    """A topic to read, kept as folders ``partition=N`` that each grow in publish order."""
+
+    path: str
+    read_limit: int | None = None
+    tasks: int | None = None
+
+    def create(self, spark: SparkSession, partitions: Iterable[int]) -> None:
+        """Announce partitions, so that subscribers wait for their first messages."""
+        for number in partitions:
+            filesystem.make_folder(spark, f"{self.path}/partition={number}")
+
+    def partitions(self, spark: SparkSession) -> list[int]:
+        """The numbers of all partitions."""
+        names = filesystem.matching_names(spark, f"{self.path}/partition=*")
+        return [int(name.removeprefix("partition=")) for name in names]
+
+    def append(self, messages: DataFrame) -> None:
+        """Add messages that name their ``partition`` and are no older than those it has."""
+        messages.write.mode("append").partitionBy("partition").parquet(self.path)
+
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        """The messages of all partitions as one stream."""
+        return FolderTopic(f"{self.path}/partition=*", self.read_limit, self.tasks).subscribe(spark)
+
+    @staticmethod
+    def partition() -> Column:
+        """The partition that a subscribed message came from."""
+        return F.regexp_extract("_metadata.file_path", r"partition=(\d+)/[^/]*$", 1)
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. It needs Spark's Kafka connector, which delivers at least once.
@@ -123,6 +157,11 @@ class KafkaTopic:
             F.coalesce("value", F.lit(b"")).alias("payload"),
         )
 
+    @staticmethod
+    def partition() -> Column:
+        """The partition that a subscribed message came from."""
+        return F.shiftright("message_id", 48)
+
     @staticmethod
     def as_records(messages: DataFrame) -> DataFrame:
         """Messages as Kafka records; columns other than the payload travel as headers."""
@@ -141,7 +180,7 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
 
-Topic = FolderTopic | KafkaTopic
+Topic = FolderTopic | PartitionedTopic | KafkaTopic
 
 
 def topic_at(address: str, read_limit: int | None = None, tasks: int | None = None) -> Topic:

@@ -7,7 +7,7 @@ state: an event may be a year late, and nothing is held in memory to wait for it
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,9 +15,10 @@ from panewise import schemas
 from panewise.operators import measures, metrics, sketches
 from panewise.operators.measures import Measure
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid, aggregate_windows
-from panewise.schemas import BIGINT, BINARY, DATE, DOUBLE, STRING
+from panewise.schemas import BIGINT, BINARY, DATE, DOUBLE, EXACT, STRING
 from panewise.sources.filesystem import pin_settings
 from panewise.sources.partitioned_table import PartitionedTable
+from panewise.sources.revised_table import RevisedTable
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,54 +46,50 @@ class WindowTable:
     def add(self, events: DataFrame, load: int) -> None:
         """Insert the windows that the events create and update those that they touch.
 
-        Rows remember the last load that changed them, so retrying a load counts nothing twice.
+        Loads have rising numbers and rows remember their last, so a retry counts nothing twice.
         """
         windows = aggregate_windows(events.where(self.counted), self.grid, self.keys, self.measures)
-        changes = self._finish(windows.select("*", self.grid.date(), self.grid.day()), load)
-        keys = [*self.keys, "date"]
-        self._storage().upsert(changes, keys, lambda stored, new: self._merge(stored, new, load))
-
-    def _merge(self, stored: DataFrame, changes: DataFrame, load: int) -> DataFrame:
-        both = stored.withColumn("is_stored", F.lit(True)).unionByName(
-            changes.withColumn("is_stored", F.lit(False))
+        dated = windows.select("*", self.grid.date(), self.grid.day())
+        stamps = {**self.figures, "last_load": F.lit(load).cast(BIGINT)}
+        self._storage().add(dated.withColumns(stamps))
+
+    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        key = [*self.keys, "date", "window_day"]
+        both = stored.withColumn("stored_load", F.col("last_load")).unionByName(
+            changes.dropDuplicates([*key, "last_load"]), allowMissingColumns=True
         )
-        is_stored = F.col("is_stored")
-        has_load = F.bool_or(is_stored & (F.col("last_load") == load))
-        totals = [
-            F.when(has_load, each.merge(F.when(is_stored, F.col(each.name))))
-            .otherwise(each.merged())
-            .alias(each.name)
-            for each in self.measures
-        ]
-        last_load = F.min_by("last_load", "is_stored").alias("last_load")
-        merged = both.groupBy(*self.keys, "date", "window_day").agg(*totals, last_load)
+        counted = both.withColumn("has_load", F.max("stored_load").over(Window.partitionBy(*key)))
+        new = counted.where("stored_load IS NOT NULL OR has_load IS NULL OR last_load > has_load")
+        totals = [measure.merged() for measure in self.measures]
+        merged = new.groupBy(*key).agg(*totals, F.max("last_load").alias("last_load"))
         return merged.withColumns(self.figures)
 
-    def _finish(self, windows: DataFrame, load: int) -> DataFrame:
-        stamped = windows.withColumns({**self.figures, "last_load": F.lit(load).cast(BIGINT)})
-        return stamped.select(self._storage().schema.names)
-
-    def _storage(self) -> PartitionedTable:
+    def _storage(self) -> RevisedTable:
         schema = schemas.record(self.published, self.internal, last_load=BIGINT, window_day=DATE)
-        return PartitionedTable(self.spark, self.path, schema, "window_day")
+        days = PartitionedTable(self.spark, self.path, schema, "window_day")
+        return RevisedTable(days, [*self.keys, "date"], self._merge)
 
 
 def moving_average_table(
     spark: SparkSession, path: str, grid: WindowGrid = DEFAULT_GRID
 ) -> WindowTable:
-    """Count, total and mean duration per window of all events."""
+    """Count, total and mean duration per window of all events. A total beyond 64 bits is null."""
+    exact_total = measures.total("exact_duration", F.col("duration").cast(EXACT))
     return WindowTable(
         spark,
         path,
         grid,
         counted=F.isnotnull("duration"),
         keys=(),
-        measures=metrics.duration_measures("bigint"),
-        figures={"average_delivery_time": metrics.mean_duration()},
+        measures=[measures.count(), exact_total],
+        figures={
+            "total_duration": F.col("exact_duration").try_cast(BIGINT),
+            "average_delivery_time": metrics.mean_duration("exact_duration"),
+        },
         published=schemas.record(
             date=STRING, nr_events=BIGINT, total_duration=BIGINT, average_delivery_time=DOUBLE
         ),
-        internal=schemas.record(),
+        internal=schemas.record(exact_duration=EXACT),
     )
 
 

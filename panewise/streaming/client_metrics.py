@@ -1,6 +1,6 @@
 """The streaming job: per-client metrics of delivered translations, sent as windows close."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,16 @@ from panewise import schemas
 from panewise.functions import times
 from panewise.operators import checks, lateness, metrics
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid
+from panewise.session import cached
 from panewise.sources.filesystem import pin_settings
+from panewise.sources.quarantine import MESSAGE_EVIDENCE, fault, set_aside, strictly
 from panewise.sources.sinks import Sink
 from panewise.sources.tables import EventFeed
 from panewise.sources.topics import Topic
-from panewise.streaming.closing import ON_TIME, Clock, Closing, close_windows
-from panewise.streaming.copies import thin_copies
-from panewise.streaming.dead_letters import guard
-from panewise.streaming.runner import Heartbeat, Run, Until, run_streams, run_windowed
+from panewise.streaming.closing import LIVE, Clock, Closing, ClosingWindows
+from panewise.streaming.pacing import Lane, Pacing, pacing_for
+from panewise.streaming.relay import Handover, Relay
+from panewise.streaming.runner import Heartbeat, Run, Until, run_stream
 
 
 def send_topic_metrics(
@@ -26,24 +28,27 @@ def send_topic_metrics(
     sink: Sink,
     run: Run,
     grid: WindowGrid = DEFAULT_GRID,
-    closing: Closing = ON_TIME,
+    closing: Closing = LIVE,
     quarantine: str | None = None,
     deduplicate: bool = False,
 ) -> None:
     """Read the event topic and send each client's window once, when it closes.
 
     A redelivered message counts again unless ``deduplicate`` is set. Without a ``quarantine`` a
-    bad message fails the job; with one it is set aside, and still moves the clock.
+    bad message fails the job; with one it is set aside, and still moves the clock. An event that
+    turns up only after a window that it was in time for has been sent goes to ``stragglers(run)``.
     """
     checked = checks.check_deliveries(source.subscribe(spark), "payload")
-    events, side_writers = guard(checked, quarantine)
-    heartbeat = _prepare(spark, run, grid, closing)
     identity = schemas.ENVELOPE.names if deduplicate else ()
-    if deduplicate:
-        events = thin_copies(events.select(*identity, *metrics.DELIVERY_COLUMNS), identity)
-    results = closed_metrics(events, heartbeat.stream(), grid, closing, identity)
-    writers = {"metrics": sink.writer(results), **side_writers}
-    run_windowed(spark, writers, run, heartbeat, source.read_limit)
+    windows = ClosingWindows(grid, closing, metrics.CLIENT, metrics.delivery_measures(), identity)
+    pacing = pacing_for(spark, source, closing)
+    messages = checked.withColumn("lane", pacing.lane())
+    messages = messages if quarantine else strictly(messages, MESSAGE_EVIDENCE)
+    events = messages.select(
+        *schemas.ENVELOPE.names, *metrics.DELIVERY_COLUMNS, "lane", fault(MESSAGE_EVIDENCE)
+    )
+    intake = _Intake(windows, pacing, quarantine, stragglers(run))
+    _send(events, intake, sink, run, source.read_limit)
 
 
 def send_feed_metrics(
@@ -52,15 +57,26 @@ def send_feed_metrics(
     sink: Sink,
     run: Run,
     grid: WindowGrid = DEFAULT_GRID,
-    closing: Closing = ON_TIME,
+    closing: Closing = LIVE,
 ) -> None:
     """As :func:`send_topic_metrics`, for events that are already decoded."""
-    heartbeat = _prepare(spark, run, grid, closing)
-    results = closed_metrics(feed.subscribe(spark), heartbeat.stream(), grid, closing)
-    run_windowed(spark, {"metrics": sink.writer(results)}, run, heartbeat, feed.read_limit)
+    windows = ClosingWindows(grid, closing, metrics.CLIENT, metrics.delivery_measures())
+    pacing = pacing_for(spark, feed, closing)
+    events = feed.subscribe(spark).withColumns({"lane": pacing.lane(), "fault": F.lit(None)})
+    events = events.drop(*metrics.LANGUAGE_PAIR)
+    _send(events, _Intake(windows, pacing, None, stragglers(run)), sink, run, feed.read_limit)
+
+
+def stragglers(run: Run) -> str:
+    """The Parquet table, once there are any, of the events that came after their window was sent.
+
+    Each has the first and last date that it missed, and a reason. Many of them call for a longer
+    delay. Redeliveries of events that were counted are listed too.
+    """
+    return f"{run.checkpoint}/stragglers"
 
 
-def result_schema(closing: Closing = ON_TIME) -> StructType:
+def result_schema(closing: Closing = LIVE) -> StructType:
     """The fields of the results that a job with this ``closing`` sends."""
     marks = {"as_of": schemas.STRING, "is_final": schemas.BOOLEAN} if closing.previews else {}
     return schemas.record(schemas.CLIENT_METRICS, **marks)
@@ -75,32 +91,70 @@ def send_late_events(
 ) -> None:
     """Send on, as they arrive, the decoded events that the metrics drop from some window."""
     late = lateness.late_events(events, grid, allowed_lateness)
-    run_streams(events.sparkSession, {"late_events": sink.writer(late)}, run)
-
-
-def closed_metrics(
-    events: DataFrame,
-    beats: DataFrame,
-    grid: WindowGrid,
-    closing: Closing,
-    identity: Sequence[str] = (),
-) -> DataFrame:
-    """The stream of results.
-
-    With previews they also carry ``is_final`` and ``as_of``, the clock time up to which they
-    count events, by which a consumer can tell the newer of two results for a window.
-    """
-    windows = close_windows(
-        events,
-        beats,
-        grid,
-        closing,
-        counted=metrics.is_measurable_delivery(),
-        columns=["client_name", "event_time", "nr_words", "duration"],
-        keys=metrics.CLIENT,
-        measures=metrics.delivery_measures(),
-        identity=identity,
-    )
+    run_stream(events.sparkSession, "late_events", sink.writer(late), run)
+
+
+@dataclass(frozen=True)
+class _Intake:
+    """Turns each micro-batch into panes, sets aside what cannot count, and moves the clock."""
+
+    windows: ClosingWindows
+    pacing: Pacing
+    quarantine: str | None
+    stragglers: str
+
+    def stage(self, batch: DataFrame, handover: Handover) -> None:
+        grid, closing = self.windows.grid, self.windows.closing
+        counted, reading = metrics.is_measurable_delivery(), closing.clock.reading()
+        first, last = self.windows.overtaken(handover.clock)
+        with cached(batch):
+            lanes = batch.groupBy("lane").agg(
+                F.count(reading).alias("nr_rows"),
+                F.max(F.unix_seconds(reading)).alias("newest"),
+                F.max("beat").alias("beat"),
+                F.count("fault").alias("nr_bad"),
+                F.count_if(counted & (first <= last)).alias("nr_overtaken"),
+            )
+            lanes = lanes.collect()
+            if any(lane.nr_bad for lane in lanes):
+                bad = batch.where(F.isnotnull("fault")).select("fault.*")
+                set_aside(bad, self.quarantine, handover.number)
+            if any(lane.nr_overtaken for lane in lanes):
+                notes = {
+                    "first_missed_date": times.format_date(grid.end_seconds(first)),
+                    "last_missed_date": times.format_date(grid.end_seconds(last)),
+                    "reason": F.lit("window_already_sent"),
+                }
+                overtaken = batch.where(counted & (first <= last)).drop("lane", "fault", "beat")
+                set_aside(overtaken.withColumns(notes), self.stragglers, handover.number)
+            self.windows.panes(batch.where(counted), handover.clock).write.parquet(handover.rows)
+
+        shown = {lane.lane: Lane(lane.nr_rows, lane.newest) for lane in lanes if lane.nr_rows}
+        complete = self.pacing.advance(shown, handover.marks)
+        delayed = None if complete is None else complete - closing.delay
+        known = (handover.clock, delayed, *(lane.beat for lane in lanes))
+        handover.clock = max((time for time in known if time is not None), default=None)
+
+
+def _send(events: DataFrame, intake: _Intake, sink: Sink, run: Run, read_limit: int | None) -> None:
+    spark, windows = events.sparkSession, intake.windows
+    _pin(spark, run, windows)
+    heartbeat, relay = Heartbeat(spark, run), Relay(spark, run)
+    source = events.unionByName(heartbeat.stream(), allowMissingColumns=True)
+    closed = windows.close(relay.rows(windows.panes(events, None).schema), relay.clock())
+    writer = sink.writer(_results(closed, windows.grid, windows.closing))
+    if run.until == Until.DRAINED:
+        # Time may end together with the last input, but not ahead of input that is held back.
+        if read_limit is not None:
+            backlog = Relay(spark, replace(run, until=Until.CAUGHT_UP))
+            backlog.carry(source, intake.stage, "metrics", writer)
+        heartbeat.end_time()
+    watch = heartbeat.beat_if_idle if run.until == Until.STOPPED else None
+    relay.carry(source, intake.stage, "metrics", writer, watch)
+
+
+def _results(windows: DataFrame, grid: WindowGrid, closing: Closing) -> DataFrame:
+    """With previews, ``as_of`` is the clock time up to which a result counts events."""
     shown = [*metrics.CLIENT, *metrics.delivery_figures(), grid.date()]
     if closing.previews:
         ahead = F.col("ahead")
@@ -109,10 +163,14 @@ def closed_metrics(
     return windows.select(*shown)
 
 
-def _prepare(spark: SparkSession, run: Run, grid: WindowGrid, closing: Closing) -> Heartbeat:
+def _pin(spark: SparkSession, run: Run, windows: ClosingWindows) -> None:
     """Make sure that the open windows of an earlier run mean the same in this one."""
+    closing = windows.closing
     if closing.clock == Clock.STANDING and run.until == Until.STOPPED:
         raise ValueError("under a standing clock, a job that never ends would never send anything")
-    settings = f"{grid} closed {closing.allowed_lateness} s late by {closing.clock}"
-    pin_settings(spark, run.checkpoint, settings)
-    return Heartbeat(spark, run)
+    settings = (
+        f"{windows.grid} closed {closing.allowed_lateness} s late by {closing.clock}",
+        f"previews {sorted(set(closing.previews))}",
+        f"redeliveries counted {'once' if windows.identity else 'again'}",
+    )
+    pin_settings(spark, run.checkpoint, ", ".join(settings))

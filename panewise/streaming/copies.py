@@ -1,10 +1,11 @@
-"""Thinning out repeated rows before a stream is shuffled."""
+"""Dropping rows of a stream that others of their micro-batch make needless, without any state."""
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,3 +23,21 @@ def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield batch.take(firsts["place_min"].combine_chunks())
 
     return rows.mapInArrow(first_of_each, rows.schema)
+
+
+def least_per_batch(rows: DataFrame, keys: Sequence[str], order: str, within: str) -> DataFrame:
+    """Of each key's rows in one micro-batch, keep the one that is least in ``order``.
+
+    ``within`` names a column that follows from the key. A task holds only a share of the keys of
+    one of its values at a time.
+    """
+    names = list(keys)
+
+    def least_of_each(group: pa.Table) -> pa.Table:
+        ordered = group.sort_by(order).append_column("place", [np.arange(len(group))])
+        firsts = ordered.group_by(names, use_threads=False).aggregate([("place", "min")])
+        return ordered.take(firsts["place_min"]).drop_columns(["place", "share"])
+
+    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("share", F.pmod(F.xxhash64(*names), F.lit(shares)))
+    return dealt.groupBy(within, "share").applyInArrow(least_of_each, rows.schema)

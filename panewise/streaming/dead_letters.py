@@ -1,13 +1,12 @@
 """Bad messages on a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from panewise import schemas
 from panewise.operators import checks
-from panewise.sources.quarantine import MESSAGE_EVIDENCE, rejected, strictly
-from panewise.sources.topics import FolderTopic, Topic
-from panewise.streaming.runner import Run, run_streams
+from panewise.sources.quarantine import MESSAGE_EVIDENCE, rejected
+from panewise.sources.topics import Topic
+from panewise.streaming.runner import Run, run_stream
 
 DEAD_LETTER = schemas.record(schemas.MESSAGE, reason=schemas.STRING)
 
@@ -16,23 +15,9 @@ def route_dead_letters(spark: SparkSession, source: Topic, target: Topic, run: R
     """Forward every message that would stop the strict client metrics, with its reason."""
     checked = checks.check_deliveries(source.subscribe(spark), "payload")
     writer = target.forwarder(rejected(checked, MESSAGE_EVIDENCE))
-    run_streams(spark, {"dead_letters": writer}, run)
+    run_stream(spark, "dead_letters", writer, run)
 
 
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     """The messages in a dead-letter folder or a stream's quarantine, with their reasons."""
     return spark.read.schema(DEAD_LETTER).parquet(path).select(DEAD_LETTER.names)
-
-
-def guard(
-    checked: DataFrame, quarantine: str | None
-) -> tuple[DataFrame, dict[str, DataStreamWriter]]:
-    """All checked messages, and the writers to run beside the job's own.
-
-    Without a ``quarantine`` the stream fails at the first bad message. With one, a side writer
-    copies bad messages there.
-    """
-    if quarantine is None:
-        return strictly(checked, MESSAGE_EVIDENCE), {}
-    writer = FolderTopic(quarantine).forwarder(rejected(checked, MESSAGE_EVIDENCE))
-    return checked, {"quarantine": writer}

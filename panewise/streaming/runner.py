@@ -1,20 +1,19 @@
 """Starting, supervising and ending the streaming queries of a job."""
 
-import logging
 import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panewise.session import default_settings, is_one_machine
 from panewise.sources import filesystem
+from panewise.sources.tables import file_stream
 
 # State lives on the executors' disks rather than their heaps, and only its changes are uploaded.
 STATE_SETTINGS = {
@@ -36,14 +35,14 @@ LOCAL_SETTINGS = {
 _END_OF_TIME = 9 * 10**12
 _POLL_SECONDS = 1
 
-_log = logging.getLogger(__name__)
-
 
 class Until(StrEnum):
     """When a streaming job returns."""
 
     # Keep running until the job is stopped or fails.
     STOPPED = "stopped"
+    # Process one micro-batch, and leave the rest of the input and open windows for the next start.
+    ONE_BATCH = "one-batch"
     # Process what has arrived, and keep open windows for the next start.
     CAUGHT_UP = "caught-up"
     # Process what has arrived and close all windows. Only for input that has ended for good.
@@ -76,7 +75,7 @@ class Run:
 class Heartbeat:
     """A second input of a windowed job, which moves its clock when no message does.
 
-    Spark advances a watermark only on rows. The beats are rows, kept as tiny files beside the
+    Spark starts a micro-batch only for rows. The beats are rows, kept as tiny files beside the
     checkpoint so that a repeated micro-batch sees the same ones.
     """
 
@@ -90,9 +89,8 @@ class Heartbeat:
             raise ValueError(f"the job at {run.checkpoint} was drained; use a new checkpoint")
 
     def stream(self) -> DataFrame:
-        """The beats, in the column ``clock``."""
-        beats = self._spark.readStream.text(self._folder)
-        return beats.select(F.timestamp_seconds(F.col("value").cast("bigint")).alias("clock"))
+        """The beats, as seconds since the epoch in the column ``beat``."""
+        return file_stream(self._spark).text(self._folder).selectExpr("bigint(value) AS beat")
 
     def beat_if_idle(self, query: StreamingQuery) -> None:
         """Move the clock on if the query last looked for input and found none.
@@ -119,84 +117,65 @@ class Heartbeat:
         self._last = seconds
 
 
-def run_streams(
+def run_stream(
     spark: SparkSession,
-    writers: Mapping[str, DataStreamWriter],
+    name: str,
+    writer: DataStreamWriter,
     run: Run,
     watch: Callable[[StreamingQuery], None] | None = None,
 ) -> None:
-    """Run named writers side by side, each with its own checkpoint. If one fails, all stop.
+    """Run a writer under its own name in the checkpoint, and raise if it fails.
 
-    ``watch`` is called with the first query, regularly and at the end.
+    ``watch`` is called regularly with the query.
     """
-    live = run.until == Until.STOPPED
-    interval = f"{run.trigger_seconds} seconds"
-    trigger = {"processingTime": interval} if live else {"availableNow": True}
-    with ExitStack() as cleanup:
-        queries = []
-        with default_settings(spark, _stream_settings(spark)):
-            for name, writer in writers.items():
-                checkpoint = f"{run.checkpoint}/{name}"
-                query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
-                cleanup.callback(query.stop)
-                queries.append(query)
-        finished = False
-        while not finished:
-            ended = _poll(queries)
-            finished = any(ended) if live else all(ended)
+    if run.until in (Until.CAUGHT_UP, Until.DRAINED):
+        writer = writer.trigger(availableNow=True)
+    else:
+        # Spark's own trigger for a single micro-batch would ignore the source's read limit.
+        seconds = run.trigger_seconds if run.until == Until.STOPPED else _END_OF_TIME
+        writer = writer.trigger(processingTime=f"{seconds} seconds")
+    with _started(spark, name, writer, run) as query:
+        while not query.awaitTermination(_POLL_SECONDS):
+            if run.until == Until.ONE_BATCH and query.status["message"].startswith("Waiting"):
+                break
             if watch is not None:
-                watch(queries[0])
+                watch(query)
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    if not is_one_machine(spark):
-        return STATE_SETTINGS
-    store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return STATE_SETTINGS | LOCAL_SETTINGS | store_per_core
+def run_batches(
+    rows: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    run: Run,
+    watch: Callable[[StreamingQuery], None] | None = None,
+) -> None:
+    """Call ``store`` with each micro-batch and its number. After a failure it gets both again."""
+    run_stream(rows.sparkSession, "batches", rows.writeStream.foreachBatch(store), run, watch)
 
 
-def _poll(queries: Sequence[StreamingQuery]) -> list[bool]:
-    """Wait a moment for each query and tell whether it has ended; raise if it has failed."""
-    return [query.awaitTermination(_POLL_SECONDS) for query in queries]
+@contextmanager
+def following(
+    spark: SparkSession, name: str, writer: DataStreamWriter, run: Run
+) -> Iterator[StreamingQuery]:
+    """Keep a query running while a block feeds it."""
+    interval = f"{_POLL_SECONDS} seconds" if run.until == Until.STOPPED else "0 seconds"
+    with _started(spark, name, writer.trigger(processingTime=interval), run) as query:
+        yield query
 
 
-def run_batches(rows: DataFrame, store: Callable[[DataFrame, int], None], run: Run) -> None:
-    """Call ``store`` with each micro-batch and its number. After a failure it gets both again."""
-    run_streams(rows.sparkSession, {"batches": rows.writeStream.foreachBatch(store)}, run)
+@contextmanager
+def _started(
+    spark: SparkSession, name: str, writer: DataStreamWriter, run: Run
+) -> Iterator[StreamingQuery]:
+    with default_settings(spark, _stream_settings(spark)):
+        query = writer.start(checkpointLocation=f"{run.checkpoint}/{name}")
+    try:
+        yield query
+    finally:
+        query.stop()
 
 
-def run_windowed(
-    spark: SparkSession,
-    writers: Mapping[str, DataStreamWriter],
-    run: Run,
-    heartbeat: Heartbeat,
-    read_limit: int | None,
-) -> None:
-    """Run a job whose first writer closes windows, and see to it that they do close."""
-    reported = -1
-
-    def watch(query: StreamingQuery) -> None:
-        nonlocal reported
-        reported = _report_stragglers(query, reported)
-        if run.until == Until.STOPPED:
-            heartbeat.beat_if_idle(query)
-
-    if run.until == Until.DRAINED:
-        # Time may end together with the last input, but not ahead of input that is held back.
-        if read_limit is not None:
-            run_streams(spark, writers, replace(run, until=Until.CAUGHT_UP), watch)
-        heartbeat.end_time()
-    run_streams(spark, writers, run, watch)
-
-
-def _report_stragglers(query: StreamingQuery, reported: int) -> int:
-    """Warn of events read after their window was sent; return the last micro-batch looked at."""
-    last = query.lastProgress
-    if last is None or last.batchId <= reported:
-        return reported
-    for progress in query.recentProgress:
-        if progress.batchId > reported and progress.numInputRows:
-            reported = progress.batchId
-            if progress.stateOperators[0].numRowsDroppedByWatermark:
-                _log.warning("batch %d has events for closed windows; raise the delay", reported)
-    return reported
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_one_machine(spark):
+        return STATE_SETTINGS
+    store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STATE_SETTINGS | LOCAL_SETTINGS | store_per_core

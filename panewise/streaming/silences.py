@@ -1,36 +1,28 @@
 """Clients that stop sending events. The metrics hide them, since empty windows give no rows."""
 
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panewise.functions import times
-from panewise.schemas import DATE, STRING, TIMESTAMP, record
-from panewise.session import cached
+from panewise.schemas import BIGINT, DATE, STRING, TIMESTAMP, record
+from panewise.sources.filesystem import pin_settings
 from panewise.sources.partitioned_table import PartitionedTable
+from panewise.sources.revised_table import RevisedTable
 from panewise.streaming.runner import Run, run_batches
 
-_GAP = record(
-    client_name=STRING,
-    silent_from=TIMESTAMP,
-    resumed_at=TIMESTAMP,
-    active_until=TIMESTAMP,
-    measured_to=TIMESTAMP,
-    slot_day=DATE,
-)
-_STILL_SILENT = date.max
+_SLOT = record(client_name=STRING, slot=BIGINT, slot_day=DATE)
+_HEARD = record(_SLOT, first_heard=TIMESTAMP, last_heard=TIMESTAMP)
 
 
 @dataclass(frozen=True)
 class SilenceLog:
-    """A table of the gaps in each client's publish times.
+    """The gaps in each client's publish times.
 
-    Time is cut into slots of ``threshold`` seconds, inside which no silence fits. A client has a
-    row per slot in which it was heard, with the gap that led up to it, and one row for its gap
-    that still lasts. A micro-batch rewrites the days from its own earliest one on, so older
-    history is not read, and yet a row that arrives out of order can still split a silence.
+    Time is cut into slots of ``threshold`` seconds, inside which no silence fits. What is stored
+    is when a client was first and last heard in each slot. A micro-batch changes only its own
+    slots, and yet a row that arrives out of order can still split a silence.
     """
 
     spark: SparkSession
@@ -44,61 +36,34 @@ class SilenceLog:
 
     def read(self) -> DataFrame:
         """The gaps above the threshold. Those that last have no ``resumed_at`` yet."""
-        micros = F.unix_micros("measured_to") - F.unix_micros("silent_from")
-        gaps = self._table().read().withColumn("micros", micros)
+        slots = self._table().read()
+        newest = slots.agg(F.unix_micros(F.max("last_heard"))).first()[0]
+        resumed_at = F.lead("first_heard").over(Window.partitionBy("client_name").orderBy("slot"))
+        silent_until = F.coalesce(F.unix_micros("resumed_at"), F.lit(newest))
+        micros = silent_until - F.unix_micros("last_heard")
+        gaps = slots.withColumn("resumed_at", resumed_at).withColumn("micros", micros)
         return gaps.where(F.col("micros") > self.threshold * 1_000_000).selectExpr(
-            "client_name", "silent_from", "resumed_at", "micros DIV 1000000 AS silent_seconds"
+            "client_name",
+            "last_heard AS silent_from",
+            "resumed_at",
+            "micros DIV 1000000 AS silent_seconds",
         )
 
     def add(self, events: DataFrame) -> None:
         """Take in the publish times of further events. Adding them twice changes nothing."""
-        with cached(self._slots(events)) as new:
-            first_day = new.agg(F.min("slot_day")).first()[0]
-            if first_day is not None:
-                self._table().revise(lambda: self._gaps_from(first_day, new))
-
-    def _gaps_from(self, first_day: date, new: DataFrame) -> DataFrame:
-        # The stored gaps begin at each client's last sign of life before these days.
-        recent = self._table().read().where(F.col("slot_day") >= first_day)
-        signs = _signs(new, "resumed_at", "active_until").unionByName(
-            _signs(recent, "silent_from", "resumed_at", "active_until")
-        )
-        in_order = Window.partitionBy("client_name").orderBy("resumed_at")
-        slots = self._slots(signs).withColumns(
-            {
-                "previous": F.lag("active_until").over(in_order),
-                "is_last": F.lead("resumed_at").over(in_order).isNull(),
-            }
-        )
-        newest = signs.agg(F.unix_micros(F.max("publish_time"))).first()[0]
-        clock = F.timestamp_micros(F.lit(newest))
-        never = F.lit(None).cast(TIMESTAMP)
-        ended = _gap("previous", "resumed_at", "active_until", "resumed_at", "slot_day")
-        lasting = _gap("active_until", never, never, clock, F.lit(_STILL_SILENT))
-        gaps = F.when(F.col("is_last"), F.array(ended, lasting)).otherwise(F.array(ended))
-        return slots.select(F.inline(gaps)).where(F.col("slot_day") >= first_day)
-
-    def _slots(self, signs: DataFrame) -> DataFrame:
-        slot = times.whole_units(F.col("publish_time"), self.threshold)
-        slot_day = times.utc_day(F.timestamp_seconds(F.col("slot") * self.threshold))
-        return (
-            signs.groupBy("client_name", slot.alias("slot"))
-            .agg(
-                F.min("publish_time").alias("resumed_at"),
-                F.max("publish_time").alias("active_until"),
-            )
-            .withColumn("slot_day", slot_day)
-        )
-
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path, _GAP, "slot_day")
-
-
-def _signs(rows: DataFrame, *time_columns: str) -> DataFrame:
-    signs = rows.select("client_name", F.explode(F.array(*time_columns)).alias("publish_time"))
-    return signs.dropna(subset="publish_time")
-
-
-def _gap(*values: Column | str) -> Column:
-    """A row of the log from the values that follow the client's name."""
-    return F.struct("client_name", *values).cast(_GAP)
+        pin_settings(self.spark, self.path, f"slots of {self.threshold} s")
+        time = F.col("publish_time")
+        slot = times.whole_units(time, self.threshold)
+        day = times.utc_day(F.timestamp_seconds(slot * self.threshold))
+        signs = {"slot": slot, "slot_day": day, "first_heard": time, "last_heard": time}
+        self._table().add(_per_slot(events.where(time.isNotNull()).withColumns(signs)))
+
+    def _table(self) -> RevisedTable:
+        slots = PartitionedTable(self.spark, self.path, _HEARD, "slot_day")
+        return RevisedTable(slots, _SLOT.names, lambda old, new: _per_slot(old.unionByName(new)))
+
+
+def _per_slot(signs: DataFrame) -> DataFrame:
+    return signs.groupBy(_SLOT.names).agg(
+        F.min("first_heard").alias("first_heard"), F.max("last_heard").alias("last_heard")
+    )

@@ -1,6 +1,6 @@
 """Consumers of the metrics topic: plain delivery, alerts, and tables of the current results."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,34 +12,49 @@ from panewise.operators.ordering import latest
 from panewise.operators.published import NEWEST_MESSAGE
 from panewise.schemas import BIGINT, CLIENT_METRICS, DATE, DOUBLE, ENVELOPE, INT, STRING
 from panewise.sources.partitioned_table import PartitionedTable
-from panewise.sources.quarantine import MESSAGE_EVIDENCE, accepted, screened
+from panewise.sources.quarantine import MESSAGE_EVIDENCE, screened
+from panewise.sources.revised_table import RevisedTable
 from panewise.sources.sinks import Sink
 from panewise.sources.topics import Topic
 from panewise.streaming.copies import thin_copies
-from panewise.streaming.dead_letters import guard
-from panewise.streaming.runner import Run, run_batches, run_streams
+from panewise.streaming.relay import Handover, Relay
+from panewise.streaming.runner import Run, run_batches, run_stream
 
 DELIVERY = schemas.record(schemas.record(message_id=BIGINT), CLIENT_METRICS)
 ALERT = schemas.record(
     client_name=STRING, date=STRING, message_id=BIGINT, average_delivery_time=DOUBLE
 )
 
-# A micro-batch rewrites only those buckets of the status board that hold one of its clients.
+# Changes rewrite only those buckets of the status board that hold one of their clients.
 _BOARD_BUCKETS = 16
 
 
 def deliver_metrics(
-    spark: SparkSession, source: Topic, sink: Sink, run: Run, quarantine: str | None = None
+    spark: SparkSession,
+    source: Topic,
+    sink: Sink,
+    run: Run,
+    quarantine: str | None = None,
+    view: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """Decode every message and deliver it with its id; nothing is merged or left out.
 
     The checkpoint is the subscription. A read position is committed to it only after the sink
     has the rows, so a restart begins with the first message that was not yet acknowledged.
+    ``view`` is shown each micro-batch on its way to the sink.
     """
     decoded = decoding.decode(source.subscribe(spark), "payload", CLIENT_METRICS)
-    messages, side_writers = guard(checks.check_encoding(decoded, "payload"), quarantine)
-    delivered = accepted(messages).select(DELIVERY.names)
-    run_streams(spark, {"deliveries": sink.writer(delivered), **side_writers}, run)
+    checked = checks.check_encoding(decoded, "payload")
+
+    def stage(batch: DataFrame, handover: Handover) -> None:
+        number, reused = handover.number, view is not None
+        with screened(batch, DELIVERY.names, MESSAGE_EVIDENCE, quarantine, number, reused) as rows:
+            rows.write.parquet(handover.rows)
+            if view is not None:
+                view(rows)
+
+    relay = Relay(spark, run)
+    relay.carry(checked, stage, "deliveries", sink.writer(relay.rows(DELIVERY)))
 
 
 def send_slow_alerts(
@@ -58,69 +73,51 @@ def send_slow_alerts(
     )
     window = ["client_name", "date"]
     alerts = thin_copies(slow, window).dropDuplicates(window)
-    run_streams(spark, {"alerts": sink.writer(alerts)}, run)
+    run_stream(spark, "alerts", sink.writer(alerts), run)
 
 
-def current_metrics_table(spark: SparkSession, path: str) -> PartitionedTable:
+def current_metrics_table(spark: SparkSession, path: str) -> RevisedTable:
     """The current result per client and window, divided by day."""
     schema = schemas.record(CLIENT_METRICS, ENVELOPE, window_day=DATE)
-    return PartitionedTable(spark, path, schema, "window_day")
+    days = PartitionedTable(spark, path, schema, "window_day")
+    return _latest_wins(days, ["client_name", "date"], NEWEST_MESSAGE)
 
 
 def keep_current_metrics(
     spark: SparkSession, source: Topic, path: str, run: Run, quarantine: str | None = None
 ) -> None:
     """Keep the newest published result of every client and window in a table."""
-    _keep_latest(
-        source,
-        current_metrics_table(spark, path),
-        run,
-        quarantine,
-        partition=times.utc_day(F.col("window_end")),
-        keys=["client_name", "date"],
-        order=NEWEST_MESSAGE,
-    )
+    day = times.utc_day(F.col("window_end"))
+    _keep(source, current_metrics_table(spark, path), day, run, quarantine)
 
 
-def status_board_table(spark: SparkSession, path: str) -> PartitionedTable:
+def status_board_table(spark: SparkSession, path: str) -> RevisedTable:
     """One row per client, divided into buckets by name."""
     schema = schemas.record(CLIENT_METRICS, ENVELOPE, bucket=INT)
-    return PartitionedTable(spark, path, schema, "bucket")
+    buckets = PartitionedTable(spark, path, schema, "bucket")
+    return _latest_wins(buckets, ["client_name"], ["date", *NEWEST_MESSAGE])
 
 
 def keep_status_board(
     spark: SparkSession, source: Topic, path: str, run: Run, quarantine: str | None = None
 ) -> None:
     """Keep the result of each client's most recent window in a table."""
-    _keep_latest(
-        source,
-        status_board_table(spark, path),
-        run,
-        quarantine,
-        partition=F.pmod(F.xxhash64("client_name"), F.lit(_BOARD_BUCKETS)).cast(INT),
-        keys=["client_name"],
-        order=["date", *NEWEST_MESSAGE],
-    )
+    bucket = F.pmod(F.xxhash64("client_name"), F.lit(_BOARD_BUCKETS)).cast(INT)
+    _keep(source, status_board_table(spark, path), bucket, run, quarantine)
 
 
-def _keep_latest(
-    source: Topic,
-    table: PartitionedTable,
-    run: Run,
-    quarantine: str | None,
-    *,
-    partition: Column,
-    keys: Sequence[str],
-    order: Sequence[str],
-) -> None:
+def _latest_wins(base: PartitionedTable, keys: Sequence[str], order: Sequence[str]) -> RevisedTable:
     """The stored row competes with the new ones, so repeats and arrival order do not matter."""
+    groups = [*keys, base.partition]
+    return RevisedTable(base, keys, lambda old, new: latest(old.unionByName(new), groups, order))
 
-    def winners(rows: DataFrame) -> DataFrame:
-        return latest(rows, [*keys, table.partition], order)
 
+def _keep(
+    source: Topic, table: RevisedTable, partition: Column, run: Run, quarantine: str | None
+) -> None:
     def store(batch: DataFrame, load: int) -> None:
-        with screened(batch, table.schema.names, MESSAGE_EVIDENCE, quarantine, load) as results:
-            table.upsert(winners(results), keys, lambda old, new: winners(old.unionByName(new)))
+        with screened(batch, table.base.schema.names, MESSAGE_EVIDENCE, quarantine, load) as rows:
+            table.add(table.merge(rows.limit(0), rows))
 
-    checked = checks.check_dated_metrics(source.subscribe(table.spark))
-    run_batches(checked.withColumn(table.partition, partition), store, run)
+    checked = checks.check_dated_metrics(source.subscribe(table.base.spark))
+    run_batches(checked.withColumn(table.base.partition, partition), store, run)

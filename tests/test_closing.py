@@ -7,17 +7,27 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from panewise import schemas
 from panewise.operators.windows import WindowGrid
-from panewise.sources.topics import FolderTopic
+from panewise.sources import filesystem
+from panewise.sources.sinks import TableSink
+from panewise.sources.tables import EventFeed
+from panewise.sources.topics import FolderTopic, PartitionedTopic
 from panewise.streaming import replay
-from panewise.streaming.client_metrics import result_schema, send_topic_metrics
+from panewise.streaming.client_metrics import (
+    result_schema,
+    send_feed_metrics,
+    send_topic_metrics,
+    stragglers,
+)
 from panewise.streaming.closing import ON_TIME, Clock, Closing
 from panewise.streaming.dead_letters import read_dead_letters
+from panewise.streaming.pacing import Lane, MainStream
 from panewise.streaming.runner import Run, Until
 from tests.odd_data import odd_events
 from tests.support import (
@@ -125,11 +135,93 @@ def test_a_delay_lets_messages_arrive_out_of_order(job):
     assert_same_rows(job.run(Until.DRAINED, read_limit=1), plain_metrics(events))
 
 
-def test_without_a_delay_a_straggler_is_reported(job, caplog):
-    for when in ("10:02:00", "10:02:10", "10:00:30"):
-        job.receive(event(when))
-    job.run(read_limit=1)
-    assert caplog.messages == ["batch 2 has events for closed windows; raise the delay"]
+def test_an_event_that_comes_after_its_window_was_sent_is_stored_with_a_reason(job, caplog):
+    events = [event("10:02:10"), event("10:00:30"), event("09:00:00", "10:02:11")]
+    for part in (events[:1], events[1:]):
+        job.receive(*part)
+        job.run()
+    stored = job.spark.read.parquet(stragglers(Run(f"{job.folder}/checkpoint")))
+    stored = stored.select("event_time", "first_missed_date", "last_missed_date", "reason")
+    assert rows_of(stored) == [
+        (at("10:00:30"), "2025-03-30 10:01:00", "2025-03-30 10:02:00", "window_already_sent")
+    ]
+    assert "1 records were set aside" in caplog.text
+    still_open = plain_metrics(events, counted=lambda row, end: end > at("10:02:10"))
+    assert_same_rows(job.run(Until.DRAINED), still_open)
+
+
+@pytest.mark.parametrize(
+    "files",
+    [
+        [slice(0, 311), slice(311, 724), slice(724, 725), slice(725, None)],
+        [slice(0, 600, 2), slice(600, None, 2), slice(1, 600, 2), slice(601, None, 2)],
+    ],
+    ids=["cuts in stored order", "two writers"],
+)
+def test_the_clock_waits_for_unread_files_wherever_the_job_stops(spark, samples, tmp_path, files):
+    events = pq.read_table(samples / "sf0.001/translation_events.parquet").to_pylist()
+    feed, target = EventFeed(f"{tmp_path}/in", read_limit=1), TableSink(f"{tmp_path}/out")
+    for rows in files:
+        arrive(feed.path, events[rows], "translation_events")
+    nr_sent = []
+    for until in (Until.ONE_BATCH, Until.CAUGHT_UP):
+        send_feed_metrics(spark, feed, target, Run(f"{tmp_path}/state", until), closing=ON_TIME)
+        nr_sent.append(target.records(spark, result_schema()).count())
+    clock = max(row["publish_time"] for row in events)
+    expected = up_to(clock, plain_metrics(events, counted=in_time))
+    assert_same_rows(target.records(spark, result_schema()), expected)
+    assert nr_sent[0] < nr_sent[1] / 2
+
+
+def test_windows_wait_for_the_slowest_partition_across_restarts(spark, tmp_path):
+    topic, target = PartitionedTopic(f"{tmp_path}/in"), TableSink(f"{tmp_path}/out")
+    topic.create(spark, [0, 1])
+    events = [event("10:00:30"), event("10:30:00"), event("10:02:30"), event("10:40:00")]
+    steps = [(0, events[:2], "10:00"), (1, events[2:3], "10:02"), (1, events[3:], "10:30")]
+    for partition, rows, clock in steps:
+        arrive(f"{topic.path}/partition={partition}", event_messages(rows))
+        run = Run(f"{tmp_path}/state", Until.CAUGHT_UP)
+        send_topic_metrics(spark, topic, target, run, closing=ON_TIME)
+        sent = target.records(spark, result_schema())
+        assert_same_rows(sent, up_to(clock, plain_metrics(events)))
+
+
+@pytest.mark.parametrize("step", ["write_text", "move_parts", "discard"])
+def test_a_stop_between_decoding_and_windowing_counts_nothing_twice(job, monkeypatch, step):
+    events = [event("10:00:30"), event("10:03:30"), event("10:04:00")]
+    original = getattr(filesystem, step)
+
+    def then_stop(*arguments):
+        original(*arguments)
+        raise OSError("stopped for the test")
+
+    job.receive(events[0])
+    job.run()
+    job.receive(*events[1:])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(filesystem, step, then_stop)
+        job.run()
+    assert_same_rows(job.run(Until.DRAINED), plain_metrics(events))
+
+
+def test_a_wrong_clock_in_the_past_closes_nothing_but_a_real_pause_is_crossed():
+    pacing, marks = MainStream(gap=100), {}
+    assert pacing.advance({"0": Lane(1, 5), "10": Lane(9, 1050)}, marks) == 1050
+    assert pacing.advance({"400": Lane(1, 40_000)}, marks) == 1050
+    assert pacing.advance({"11": Lane(1, 1101)}, marks) == 1101
+    assert pacing.advance({"20": Lane(30, 2010)}, marks) == 2010
+
+
+def test_no_preview_is_sent_once_the_final_result_is_due(job):
+    job.closing = Closing(previews=(300, 120))
+    job.receive(event("10:01:00", client_name=None), event("10:11:00"), failure("10:19:00"))
+    sent = job.run(grid=WindowGrid(600, 600))
+    assert_same_rows(
+        [(row[0], *row[6:]) for row in sent],
+        [(None, "2025-03-30 10:10:00", True), ("A", "2025-03-30 10:18:00", False)],
+    )
+    with pytest.raises(ValueError, match="redeliveries counted again"):
+        job.run(grid=WindowGrid(600, 600), deduplicate=True)
 
 
 def test_event_time_closes_windows_where_there_is_no_publish_time(job):

@@ -1,6 +1,8 @@
 """Streams that keep tables or pass messages on, fed in parts and restarted after each."""
 
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -132,6 +134,14 @@ def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, source, ru
     assert rows_of(counts) == [(1,)] * 10
 
 
+def test_a_file_that_is_dated_a_month_back_is_still_archived(spark, source, run, tmp_path):
+    for number, age in enumerate((0, 30 * 86400)):
+        arrive(source.path, [message(number, "10:00:01", event_json(event("10:00:00")))])
+        os.utime(f"{source.path}/{number}.parquet", (time.time() - age,) * 2)
+        archive.archive_events(spark, source, f"{tmp_path}/archive", run)
+    assert archive.archive_table(spark, f"{tmp_path}/archive").read().count() == 2
+
+
 def test_dead_letters_are_neither_lost_nor_repeated(spark, odd, source, run, tmp_path):
     target = FolderTopic(f"{tmp_path}/dead")
     for _ in arrivals(odd, "event_messages", source.path):
