@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panewise.jobs import backfill, corrections, incremental, publisher, result_runs, sorter
 from panewise.jobs.moving_average import write_moving_average
+from panewise.jobs.repairs import RepairableAverage
 from panewise.operators import audits
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid
 from panewise.plans.catalog import QUERIES
 from panewise.sources.lines import read_all_lines
-from panewise.sources.sinks import ConsoleSink, TableSink
+from panewise.sources.sinks import TableSink
 from panewise.sources.tables import EventFeed, write_table
-from panewise.sources.topics import Topic, topic_at
+from panewise.sources.topics import PartitionedTopic, Topic, topic_at
 from panewise.streaming import archive, client_metrics, dead_letters, replay, revisions, subscriber
-from panewise.streaming.closing import Clock, Closing
+from panewise.streaming.closing import LIVE, Clock, Closing
 from panewise.streaming.runner import Run, Until
 from panewise.streaming.silences import SilenceLog
 
@@ -85,6 +86,7 @@ _CONF = _argument("--conf", "Spark setting, name=value", type=setting, action="a
 _FILES = _argument("files", "JSON-lines file, folder or pattern")
 _EVENTS = _argument("events", "Parquet table of decoded events")
 _TABLE = _argument("table", "table to keep")
+_FOLDER = _argument("folder", "place for all that the job keeps")
 _TARGET = _argument("target", "topic to send to")
 _QUARANTINE = _argument("--quarantine", "folder for bad records")
 _SHOW = _argument("--show", "rows to print", type=int, default=20)
@@ -105,6 +107,7 @@ _STREAM = (
     _argument("source", "topic to read"),
     *_RUN,
     _argument("--tasks", "tasks that decode each micro-batch", type=positive),
+    _argument("--partitioned", "the source folder holds folders partition=N", action="store_true"),
 )
 
 
@@ -113,7 +116,8 @@ def _grid(args: Namespace) -> WindowGrid:
 
 
 def _source(args: Namespace) -> Topic:
-    return topic_at(args.source, args.read_limit, args.tasks)
+    kind = PartitionedTopic if args.partitioned else topic_at
+    return kind(args.source, args.read_limit, args.tasks)
 
 
 def _run(args: Namespace) -> Run:
@@ -148,10 +152,17 @@ def _moving_average(spark: SparkSession, args: Namespace) -> None:
     write_moving_average(spark, args.files, args.output, _grid(args), args.quarantine)
 
 
-@_job("sort", _FILES, _argument("report", "new folder for the report"), _QUARANTINE, _SHOW)
+@_job(
+    "sort",
+    _FILES,
+    _argument("report", "new folder for the report"),
+    _argument("--by", "field whose text is the order", default="date"),
+    _QUARANTINE,
+    _SHOW,
+)
 def _sort(spark: SparkSession, args: Namespace) -> None:
-    """Sort result files by date into a report, and print its start."""
-    sorter.sort_results(spark, args.files, args.report, args.quarantine)
+    """Sort JSON-lines files into a typed table with all their fields, and print its start."""
+    sorter.sort_results(spark, args.files, args.report, args.quarantine, args.by)
     if args.show:
         _show(sorter.read_report(spark, args.report), args)
 
@@ -166,6 +177,8 @@ def _sort(spark: SparkSession, args: Namespace) -> None:
 )
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Compute client metrics from event files and replace their days in a table."""
+    if args.days is None and backfill.history_table(spark, args.table).exists():
+        raise ValueError("name the --days to replace: one stray event would replace its whole day")
     backfill.backfill_client_metrics(
         spark, args.files, args.table, _grid(args), args.quarantine, args.days
     )
@@ -177,6 +190,15 @@ def _load_new_files(spark: SparkSession, args: Namespace) -> None:
     incremental.load_new_files(spark, args.files, args.table, _grid(args), args.quarantine)
 
 
+@_job("repair", _argument("lines", "Parquet table of event lines"), _FOLDER, *_WINDOWS, _SHOW)
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Store a moving average with the lines that can be repaired, and print some that cannot."""
+    average = RepairableAverage(spark, args.folder, _grid(args))
+    average.load(spark.read.parquet(args.lines))
+    average.reload()
+    _show(average.still_bad(), args)
+
+
 @_job("store-on-time", _EVENTS, _TABLE, *_WINDOWS, _LATENESS)
 def _store_on_time(spark: SparkSession, args: Namespace) -> None:
     """Store client metrics without the late events, as the stream would send them."""
@@ -211,7 +233,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     _QUARANTINE,
     _LATENESS,
     _argument("--clock", "what closes windows", type=Clock, choices=Clock, default=Closing.clock),
-    _argument("--delay", "seconds by which messages may be out of order", type=int, default=0),
+    _argument("--delay", "seconds that writers may be apart", type=int, default=LIVE.delay),
     _argument("--previews", "seconds before closing to report", type=int, nargs="+", default=()),
     _argument("--deduplicate", "count a redelivered message once", action="store_true"),
 )
@@ -229,14 +251,27 @@ def _client_metrics(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_job("subscribe", *_STREAM, _argument("--table", "table to deliver to"), _QUARANTINE)
+@_job(
+    "subscribe",
+    *_STREAM,
+    _argument("--table", "table to deliver to (default: delivered, in the checkpoint)"),
+    _QUARANTINE,
+    _SHOW,
+)
 def _subscribe(spark: SparkSession, args: Namespace) -> None:
-    """Decode the metrics topic and deliver it to a table, or watch it on the console."""
-    sink = TableSink(args.table) if args.table else ConsoleSink()
-    subscriber.deliver_metrics(spark, _source(args), sink, _run(args), args.quarantine)
+    """Decode the metrics topic into a table, and print the start of each micro-batch."""
+    sink = TableSink(args.table or f"{args.checkpoint}/delivered")
+
+    def view(rows: DataFrame) -> None:
+        print(f"{rows.count()} messages go to {sink.path}")
+        _show(rows, args)
+
+    subscriber.deliver_metrics(
+        spark, _source(args), sink, _run(args), args.quarantine, view if args.show else None
+    )
 
 
-@_job("replay", _EVENTS, _argument("folder", "place for topics and progress"), *_WINDOWS, _SHOW)
+@_job("replay", _EVENTS, _FOLDER, *_WINDOWS, _SHOW)
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Pass stored events through publisher, client metrics and subscriber."""
     _show(replay.replay_events(spark.read.parquet(args.events), args.folder, _grid(args)), args)

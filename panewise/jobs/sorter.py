@@ -1,48 +1,124 @@
-"""The result sorter: from unordered JSON-lines result files to one report in date order."""
+"""The result sorter: from unordered JSON-lines files of any schema to one sorted, typed table."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panewise.functions.json_text import typed_value
 from panewise.jobs.moving_average import write_moving_average
-from panewise.operators import checks, decoding
+from panewise.operators import checks, decoding, inference
+from panewise.operators.inference import KINDS, MOST_COLUMNS, OTHER_FIELDS
+from panewise.operators.joins import lookup
 from panewise.operators.ordering import with_sort_position
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid
-from panewise.schemas import BIGINT, STRING, record
+from panewise.schemas import STRING
+from panewise.session import materialize
 from panewise.sources.lines import read_lines
-from panewise.sources.quarantine import LINE_EVIDENCE, screened
-
-REPORT = record(sort_position=BIGINT, file_name=STRING, split_start=BIGINT, raw_line=STRING)
+from panewise.sources.quarantine import screened
 
-# Equal dates are ordered by where they were read, so one frequent date spreads over many tasks.
-_REPORT_ORDER = ("sort_position", "file_name", "split_start")
+# Up to this many files are read back one after the other; more are quicker to order again.
+_FILES_IN_A_ROW = 128
 
 
 def sort_results(
-    spark: SparkSession, input_pattern: str, report_path: str, quarantine: str | None = None
+    spark: SparkSession,
+    input_pattern: str,
+    report_path: str,
+    quarantine: str | None = None,
+    field: str = "date",
 ) -> None:
-    """Write a new report of all result lines by ascending ``date`` text, those without one last.
+    """Write a new :class:`Report` of all lines of the files, as :func:`sort_lines` does."""
+    sort_lines(read_lines(spark, input_pattern), report_path, quarantine, field)
+
 
-    The files' schema is not needed: every line that is a JSON object is kept whole, whatever its
-    fields. The report's Parquet files are in order when taken by name, and ``sort_position`` is
-    1 plus the number of lines with an earlier date. Without a ``quarantine`` a line that is not
-    a JSON object fails the job.
+def sort_lines(
+    lines: DataFrame,
+    report_path: str,
+    quarantine: str | None = None,
+    field: str = "date",
+    most_columns: int = MOST_COLUMNS,
+) -> None:
+    """Write a new :class:`Report` of all ``raw_line`` by the text in ``field``, others last.
+
+    No schema is needed. The further columns of ``lines``, which tell where a line is from, are
+    kept and order equal texts, so one frequent text spreads over many tasks. Without a
+    ``quarantine`` a line that is neither blank nor a JSON object fails the job.
     """
-    dated = decoding.decode(read_lines(spark, input_pattern), "raw_line", record(date=STRING))
-    checked = checks.check_encoding(dated, "raw_line")
-    keep = ["date", "file_name", "split_start", "raw_line"]
-    with screened(checked, keep, LINE_EVIDENCE, quarantine, reused=True) as lines:
-        report = with_sort_position(lines, "date").select(REPORT.names).orderBy(*_REPORT_ORDER)
-        report.write.parquet(report_path)
-
-
-def read_report(spark: SparkSession, path: str, fields: StructType | None = None) -> DataFrame:
-    """A report in date order with ``sort_position``. Its fields are inferred unless given."""
-    report = spark.read.schema(REPORT).parquet(path)
-    in_order = report.orderBy(*_REPORT_ORDER).select("raw_line", "sort_position")
-    if fields is None:
-        columns = decoding.infer_columns(report, "raw_line")
-        return decoding.only_objects(in_order, "raw_line").select(*columns, "sort_position")
-    return decoding.decode(in_order, "raw_line", fields).select(*fields.names, "sort_position")
+    origin = [name for name in lines.columns if name != "raw_line"]
+    parsed = decoding.parse_objects(lines.where(~checks.is_blank()), "raw_line")
+    checked = checks.check_encoding(parsed, "raw_line")
+    checked = checked.withColumn("sort_text", typed_value(F.col("document")[field], STRING))
+    keep = [*origin, "document", "sort_text"]
+    with screened(checked, keep, lines.columns, quarantine, reused=True) as objects:
+        order = ["sort_position", *origin]
+        columns = inference.typed_columns(objects, order, most_columns)
+        report = with_sort_position(objects, "sort_text").select(*order, *columns)
+        report.orderBy(order).write.parquet(report_path)
+
+
+class Report:
+    """A sorted table with one row per line and a typed column per field.
+
+    Its Parquet files are in order when taken by name, and ``sort_position`` is 1 plus the number
+    of lines that sort strictly earlier.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = spark.read.parquet(path)
+        self.fields = {field.key: field for field in inference.stored_fields(self._table.schema)}
+
+    def rows(self, *columns: Column) -> DataFrame:
+        """In order, all fields or just these columns of them, and ``sort_position``."""
+        files, schema = sorted(self._table.inputFiles()), self._table.schema
+        if len(files) <= _FILES_IN_A_ROW:
+            reader = self._table.sparkSession.read.schema(schema)
+            in_order = reduce(DataFrame.union, map(reader.parquet, files))
+        else:
+            in_order = self._table.orderBy("sort_position", F.monotonically_increasing_id())
+        others = [OTHER_FIELDS] if OTHER_FIELDS in schema.names else []
+        everything = [*(field.shown() for field in self.fields.values()), *others]
+        return in_order.select(*(columns or everything), "sort_position")
+
+    def text(self, key: str) -> Column:
+        """A field where it is a string, and else null."""
+        return self._value(key, "text").alias(key)
+
+    def number(self, key: str) -> Column:
+        """A field as a double where it is any number, and else null."""
+        return F.coalesce(self._value(key, "number"), self._value(key, "integer")).alias(key)
+
+    def values(self, *origin: str) -> DataFrame:
+        """One row per line and field with a value: ``field_name``, ``field_type`` and each kind."""
+
+        def entry(key: Column, field_type: str | None, *values: Column) -> Column:
+            return F.struct(key, F.lit(field_type), *values).cast(entry_type)
+
+        members = ", ".join(f"{kind}: {sql_type}" for kind, sql_type in KINDS.items())
+        entry_type = f"struct<field_name: string, field_type: string, {members}>"
+        named = (entry(F.lit(f.key), f.type, *map(f.value, KINDS)) for f in self.fields.values())
+        entries = F.array(*named).cast(f"array<{entry_type}>")
+        kind = F.coalesce(*(F.when(F.isnotnull(name), name) for name in KINDS))
+        rows = self._table.select(*origin, "sort_position", F.inline(entries))
+        if OTHER_FIELDS in self._table.columns:
+            others = self._table.select(*origin, "sort_position", F.explode(OTHER_FIELDS))
+            others = others.selectExpr(*origin, "sort_position", "key AS field_name", "value.*")
+            one_kind = F.when(F.min(kind) == F.max(kind), F.min(kind)).otherwise("mixed")
+            types = others.groupBy("field_name").agg(one_kind.alias("field_type"))
+            rows = rows.unionByName(lookup(others, materialize(types, "types"), "field_name"))
+        return rows.where(kind.isNotNull())
+
+    def _value(self, key: str, kind: str) -> Column:
+        if key in self.fields:
+            return self.fields[key].value(kind)
+        if OTHER_FIELDS in self._table.columns:
+            return F.col(OTHER_FIELDS)[key][kind]
+        return F.lit(None).cast(KINDS[kind])
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """All fields of a report, in order, with ``sort_position``."""
+    return Report(spark, path).rows()
 
 
 def average_and_sort(

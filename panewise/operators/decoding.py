@@ -8,9 +8,6 @@ from pyspark.sql.types import StructType
 
 from panewise import schemas
 from panewise.functions import json_text, times
-from panewise.schemas import DOUBLE, STRING
-
-_MOST_COLUMNS = 1000
 
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -30,23 +27,10 @@ def only_objects(frame: DataFrame, text: str) -> DataFrame:
     return parsed.withColumn("document", F.explode(if_present))
 
 
-def infer_columns(frame: DataFrame, text: str) -> list[Column]:
-    """A column of ``document`` for each key that holds strings or numbers, as its commoner type."""
-    kind = json_text.json_type(F.col("value"))
-    keys = (
-        only_objects(frame, text)
-        .select(F.explode("document"))
-        .where(kind.isin("string", "number"))
-        .groupBy("key")
-        .agg(F.count_if(kind == "string") * 2 >= F.count("*"))
-        .take(_MOST_COLUMNS + 1)
-    )
-    if len(keys) > _MOST_COLUMNS:
-        raise ValueError(f"more than {_MOST_COLUMNS} distinct keys make no table; name the fields")
-    return [
-        json_text.typed_value(F.col("document")[key], STRING if is_text else DOUBLE).alias(key)
-        for key, is_text in sorted(keys)
-    ]
+def parse_objects(frame: DataFrame, text: str) -> DataFrame:
+    """Add ``document`` as in :func:`only_objects` to all rows, and ``is_object``."""
+    parsed = _parse_exactly(frame, F.col(text).cast("string"))
+    return parsed.withColumn("is_object", F.isnotnull("document"))
 
 
 def decode(frame: DataFrame, text: str, schema: StructType) -> DataFrame:

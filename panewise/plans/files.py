@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from panewise import schemas
 from panewise.functions.times import HOUR, MINUTE
-from panewise.jobs import backfill, incremental, moving_average, result_runs, sorter
+from panewise.jobs import backfill, incremental, moving_average, repairs, result_runs, sorter
+from panewise.operators.inference import KINDS
 from panewise.operators.windows import WindowGrid
 from panewise.plans import sql_parts as sql
 from panewise.plans.staging import restore_files
@@ -35,7 +36,7 @@ def batch_then_sort_job(spark: SparkSession, folder: str) -> DataFrame:
     files = restore_files(read_table(spark, folder, "event_lines"), f"{work}/events")
     report, grid = f"{work}/report", WindowGrid(HOUR, 5 * MINUTE)
     sorter.average_and_sort(spark, files, f"{work}/results", report, grid, f"{work}/quarantine")
-    return sorter.read_report(spark, report, schemas.MOVING_AVERAGE)
+    return _averages_in(sorter.Report(spark, report))
 
 
 BATCH_THEN_SORT_JOB_SQL = f"""
@@ -95,7 +96,7 @@ def sort_results_job(spark: SparkSession, folder: str) -> DataFrame:
     work = new_folder(spark, "sort-results")
     files = restore_files(read_table(spark, folder, "result_lines"), f"{work}/results")
     sorter.sort_results(spark, files, f"{work}/report", f"{work}/quarantine")
-    return sorter.read_report(spark, f"{work}/report", schemas.MOVING_AVERAGE)
+    return _averages_in(sorter.Report(spark, f"{work}/report"))
 
 
 SORT_RESULTS_JOB_SQL = f"""
@@ -103,6 +104,63 @@ SORT_RESULTS_JOB_SQL = f"""
     FROM {_RESULTS_SQL} WHERE document IS NOT NULL ORDER BY sort_position"""
 
 
+def sort_all_fields_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The event lines as a typed table sorted by ``timestamp``, shown as one row per value."""
+    work = new_folder(spark, "sort-all-fields")
+    lines = read_texts(spark, folder, "event_lines")
+    sorter.sort_lines(lines, f"{work}/report", f"{work}/quarantine", field="timestamp")
+    names = {kind: f"{kind}_value" for kind in KINDS} | {"nested": "nested_json"}
+    return sorter.Report(spark, f"{work}/report").values("line_id").withColumnsRenamed(names)
+
+
+SORT_ALL_FIELDS_JOB_SQL = f"""
+    WITH lines AS (
+        SELECT line_id, document, rank() OVER (ORDER BY "timestamp" NULLS LAST) AS sort_position
+        FROM {sql.FILE_EVENTS} WHERE document IS NOT NULL),
+    fields AS (
+        SELECT *, {sql.last_value("field_name")} AS value, value ->> '$' AS text,
+            CASE WHEN json_type(value) = 'VARCHAR' THEN 'text'
+                WHEN json_type(value) = 'BOOLEAN' THEN 'boolean'
+                WHEN json_type(value) IN ('ARRAY', 'OBJECT') THEN 'nested'
+                WHEN json_type(value) <> 'DOUBLE' AND try_cast(text AS BIGINT) IS NOT NULL
+                    THEN 'integer'
+                WHEN json_type(value) <> 'NULL' THEN 'number' END AS kind
+        FROM (SELECT *, unnest(list_distinct(json_keys(document))) AS field_name FROM lines))
+    SELECT line_id, sort_position, field_name,
+        if(count(DISTINCT kind) OVER (PARTITION BY field_name) = 1, kind, 'mixed') AS field_type,
+        if(kind = 'text', text, NULL) AS text_value,
+        if(kind = 'integer', text, NULL)::BIGINT AS integer_value,
+        if(kind = 'number', text, NULL)::DOUBLE AS number_value,
+        if(kind = 'boolean', text, NULL)::BOOLEAN AS boolean_value,
+        if(kind = 'nested', json_normalize(value::VARIANT::JSON), NULL)::VARCHAR AS nested_json
+    FROM fields WHERE kind IS NOT NULL"""
+
+
+def repair_and_reload_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored moving average after quarantined lines were repaired and merged into it."""
+    average = repairs.RepairableAverage(spark, new_folder(spark, "repair"))
+    average.load(read_texts(spark, folder, "event_lines"))
+    average.reload()
+    return average.read()
+
+
+_QUOTED_DURATION_SQL = f"({sql.last_value(repr('duration'))})::VARCHAR"
+REPAIR_AND_RELOAD_JOB_SQL = rf"""
+    WITH texts AS (
+        SELECT event_time IS NULL OR duration IS NULL AS is_repaired, duration AS good_duration,
+            regexp_extract({_QUOTED_DURATION_SQL}, '^"(-?[0-9]+)"$', 1) AS digits,
+            regexp_replace(replace("timestamp", 'T', ' '), 'Z$', '') AS plain,
+            regexp_replace(plain || if('.' IN plain, '', '.0'), '(\.\d{{6}})\d+', '\1') AS mended
+        FROM {sql.FILE_EVENTS}),
+    repaired AS (
+        SELECT is_repaired, coalesce(good_duration, try_cast(digits AS BIGINT)) AS duration,
+            {sql.event_time("mended")} AS event_time
+        FROM texts)
+    SELECT date, count(*) AS nr_events, count(*) FILTER (is_repaired) AS nr_repaired,
+        avg(duration) AS average_delivery_time
+    FROM {sql.windowed(sql.timed("repaired"))} GROUP BY date"""
+
+
 def merge_result_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The result of the latest run for every feed and window."""
     work = new_folder(spark, "result-runs")
@@ -117,3 +175,7 @@ MERGE_RESULT_RUNS_SQL = f"""
         max(run_id) AS run_id, count(DISTINCT run_id) AS nr_runs
     FROM {_RESULTS_SQL} WHERE window_end IS NOT NULL AND average_delivery_time IS NOT NULL
     GROUP BY feed_name, date"""
+
+
+def _averages_in(report: sorter.Report) -> DataFrame:
+    return report.rows(report.text("date"), report.number("average_delivery_time"))

@@ -79,10 +79,14 @@ def decoded(rows: str, schema: StructType) -> str:
     return f"(SELECT *, {', '.join(fields)} FROM {documents(rows)})"
 
 
+def event_time(text: str) -> str:
+    """The instant in an event's time text, or null."""
+    return _real_time(text, r"\d{4}-\d\d?-\d\d? ([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\.\d{1,6}")
+
+
 def decoded_events(rows: str) -> str:
     """Adds the event fields and ``event_time``."""
-    shape = r"\d{4}-\d\d?-\d\d? ([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\.\d{1,6}"
-    time = _real_time('"timestamp"', shape)
+    time = event_time('"timestamp"')
     return f"(SELECT *, {time} AS event_time FROM {decoded(rows, schemas.EVENT)})"
 
 

@@ -62,7 +62,7 @@ def test_publish_stream_and_subscribe(spark, tmp_path, call):
         (f"revise-metrics ~/events ~/out {ONCE} --quarantine ~/bad", 20),
         (f"revise-average ~/events ~/out {ONCE} --quarantine ~/bad", 13),
         (f"late-events ~/stored ~/out {ONCE}", 1),
-        (f"silences ~/stored ~/out {ONCE}", 2),
+        (f"silences ~/stored ~/out {ONCE}", 1),
         (f"current-metrics ~/metrics ~/out {ONCE}", 2),
         (f"status-board ~/metrics ~/out {ONCE}", 1),
         (f"alerts ~/metrics ~/out {ONCE} --threshold 19.5", 2),
@@ -100,6 +100,22 @@ def test_subscriber_prints_messages_with_their_ids(tmp_path, call, capsys):
     assert "|4711" in capsys.readouterr().out
 
 
+def test_subscriber_stores_every_message_however_few_it_prints(spark, tmp_path, call):
+    payload = metrics_json("10:00:00")
+    arrive(tmp_path / "metrics", [message(number, "10:00:01", payload) for number in range(700)])
+    call(f"subscribe ~/metrics {ONCE}")
+    delivered = spark.read.parquet(f"{tmp_path}/checkpoint/delivered").collect()
+    assert sorted(row.message_id for row in delivered) == list(range(700))
+
+
+def test_backfill_of_an_existing_table_needs_its_days(tmp_path, call, capsys):
+    write_lines(tmp_path / "events.jsonl", map(event_json, EVENTS))
+    call("backfill ~/events.jsonl ~/out")
+    with pytest.raises(SystemExit, match="1"):
+        call("backfill ~/events.jsonl ~/out")
+    assert "--days" in capsys.readouterr().err
+
+
 def test_a_failed_job_exits_with_its_reason(tmp_path, call, capsys):
     write_lines(tmp_path / "events.jsonl", ["{}"])
     with pytest.raises(SystemExit, match="1"):

@@ -14,13 +14,17 @@ from panewise import schemas
 from panewise.jobs import backfill, corrections, incremental, result_runs, sorter
 from panewise.jobs.moving_average import write_moving_average
 from panewise.jobs.publisher import publish_events
+from panewise.jobs.repairs import RepairableAverage
 from panewise.operators.windows import WindowGrid
+from panewise.plans.staging import restore_files
 from panewise.sources.partitioned_table import PartitionedTable
 from panewise.sources.topics import FolderTopic
 from panewise.sources.window_table import WindowTable, moving_average_table
 from tests.odd_data import odd_events
 from tests.support import (
+    SECOND,
     assert_same_rows,
+    at,
     event,
     event_json,
     frame,
@@ -89,7 +93,7 @@ def test_sorted_report_reads_back_in_order_file_by_file(spark, many_tasks, tmp_p
     parts = sorted((tmp_path / "report").glob("part-*"))
     stored = [row for part in parts for row in pq.read_table(part).to_pylist()]
     assert len(parts) > 1
-    assert [(json.loads(r["raw_line"])["date"], r["sort_position"]) for r in stored] == expected
+    assert [(row["date"], row["sort_position"]) for row in stored] == expected
     assert rows_of(sorter.read_report(spark, f"{tmp_path}/report")) == expected
 
 
@@ -105,6 +109,87 @@ def test_sorter_finds_the_fields_itself_and_is_strict_by_default(spark, tmp_path
         sorter.sort_results(spark, write_lines(tmp_path / "broken", [CUT_OFF]), report)
 
 
+@pytest.mark.parametrize("most_columns", [1000, 2])
+def test_sorter_keeps_every_value_under_its_own_type(spark, tmp_path, most_columns):
+    texts = [
+        '{"date": "b", "ok": true, "n": 9007199254740993, "x": "7", "deep": {"a": [1, null]}}',
+        '{"date": "a", "ok": false, "n": 0.5, "x": 1, "x": 7, "": [], "sort_position": null}',
+        '{"date": 5, "Line_Id": 18446744073709551616}',
+    ]
+    rows = [{"line_id": n, "file_name": "f", "raw_line": text} for n, text in enumerate(texts)]
+    path = f"{tmp_path}/report"
+    sorter.sort_lines(frame(spark, rows, "event_lines"), path, most_columns=most_columns)
+    values = rows_of(sorter.Report(spark, path).values("line_id"))
+    kinds = ("text", "integer", "number", "boolean", "nested")
+    filled = [(*row[:4], *(p for p in zip(kinds, row[4:]) if p[1] is not None)) for row in values]
+    assert sorted(filled) == [
+        (0, 2, "date", "mixed", ("text", "b")),
+        (0, 2, "deep", "nested", ("nested", '{"a":[1,null]}')),
+        (0, 2, "n", "mixed", ("integer", 9007199254740993)),
+        (0, 2, "ok", "boolean", ("boolean", True)),
+        (0, 2, "x", "mixed", ("text", "7")),
+        (1, 1, "", "nested", ("nested", "[]")),
+        (1, 1, "date", "mixed", ("text", "a")),
+        (1, 1, "n", "mixed", ("number", 0.5)),
+        (1, 1, "ok", "boolean", ("boolean", False)),
+        (1, 1, "x", "mixed", ("integer", 7)),
+        (2, 3, "Line_Id", "number", ("number", 2.0**64)),
+        (2, 3, "date", "mixed", ("integer", 5)),
+    ]
+
+
+def test_repaired_lines_are_merged_once_and_the_rest_stay_in_quarantine(spark, tmp_path):
+    # All but the first line are spoilt on purpose.
+    fields = [
+        ("2025-03-30 10:00:00.5", 10),
+        ("2025-03-30T10:00:59.999999999Z", "-04"),
+        ("2025-3-30 10:1:0", 30),
+        ("2025-03-30 10:00:00.5", "+4"),
+        ("2025-03-30T10:00:00ZZ", 1),
+    ]
+    texts = [json.dumps({"timestamp": time, "duration": value}) for time, value in fields]
+    texts.append(CUT_OFF)
+    rows = [{"line_id": n, "file_name": "f", "raw_line": text} for n, text in enumerate(texts)]
+    average = RepairableAverage(spark, str(tmp_path), WindowGrid(60, 60))
+    for _ in range(2):
+        average.load(frame(spark, rows, "event_lines"))
+        average.reload()
+    assert_same_rows(
+        average.read(), [("2025-03-30 10:01:00", 2, 1, 3.0), ("2025-03-30 10:02:00", 1, 1, 30.0)]
+    )
+    assert sorted(rows_of(average.still_bad())) == [
+        ("f", 3, texts[3], "bad_duration"),
+        ("f", 4, texts[4], "bad_timestamp"),
+        ("f", 5, CUT_OFF, "not_json_object"),
+    ]
+
+
+def test_a_small_load_writes_only_its_own_rows_even_if_it_is_retried(spark, tmp_path):
+    def stored_rows():
+        return {file: pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*")}
+
+    table = moving_average_table(spark, str(tmp_path))
+    loads = [[event(at("00:00:00") + n * 60 * SECOND) for n in range(1400)], EVENTS[:1]]
+    table.add(frame(spark, loads[0]), 0)
+    before = stored_rows()
+    table.add(frame(spark, loads[1]), 1)
+    assert sum(size for file, size in stored_rows().items() if file not in before) == 10
+    table.add(frame(spark, loads[1]), 1)
+    assert_same_rows(table.read(), plain_totals(loads[0] + loads[1]))
+
+    table.add(frame(spark, loads[0]), 2)
+    folded = spark.read.parquet(str(tmp_path)).select(table.published.names)
+    assert_same_rows(folded, plain_totals(loads[0] * 2 + loads[1]))
+    assert_same_rows(table.read(), folded)
+
+
+def test_the_quarantine_names_the_file_that_a_restored_line_is_from(spark, tmp_path):
+    lines = frame(spark, [{"file_name": "day-1.jsonl", "raw_line": CUT_OFF}], "event_lines")
+    files = restore_files(lines, f"{tmp_path}/in")
+    write_moving_average(spark, files, f"{tmp_path}/out", quarantine=f"{tmp_path}/bad")
+    assert "day-1.jsonl" in spark.read.parquet(f"{tmp_path}/bad").first().file_name
+
+
 def test_backfill_replaces_only_the_days_that_it_computes(spark, tmp_path):
     table = f"{tmp_path}/history"
     first, second = event("2025-03-28 10:00:00"), event("2025-03-29 10:00:00")
