@@ -6,7 +6,7 @@ the window's, and the exact weighted Jaccard similarity of their shingles decide
 as much as its words are long. A window is skipped only when too little of its weight occurs in the
 benchmark at all for the exact check to pass, which changes no result.
 
-Words are compared without case and punctuation. Documents are never shuffled.
+Words are compared without case and punctuation. The search shuffles no text.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewise.llm import arrays
-from panewise.llm.frames import BLOCK_BYTES, store, text_blocks
+from panewise.llm.frames import BLOCK_BYTES, row_key, store, text_blocks
 from panewise.llm.hamming_index import HammingIndex, SortedKeys, distance
 
 _LEAK = "similarity double, distance int, first_word long, n_words long"
@@ -58,7 +58,7 @@ def flag_leaks(
     leak = F.struct("item_id", "similarity", "distance", "first_word", "n_words")
     found = _leaks(docs, benchmark, search).groupBy("row_key")
     found = found.agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
-    rows = docs.select("doc_id", _row_key(docs).alias("row_key")).join(found, "row_key", "left")
+    rows = docs.select("doc_id", row_key(docs).alias("row_key")).join(found, "row_key", "left")
     return rows.select(
         "doc_id",
         F.isnotnull("leaks").alias("contaminated"),
@@ -72,16 +72,13 @@ def drop_leaks(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``flag_leaks`` finds clean."""
     leaked = _leaks(docs, benchmark, search).select("row_key")
-    return docs.join(leaked, _row_key(docs) == leaked["row_key"], "left_anti")
-
-
-def _row_key(docs: DataFrame) -> Column:
-    return F.xxhash64(docs["doc_id"], docs["text"])
+    return docs.join(leaked, row_key(docs) == leaked["row_key"], "left_anti")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    texts = docs.select(_row_key(docs).alias("row_key"), "text")
-    schema = f"row_key long, item_id {benchmark.schema['item_id'].dataType.simpleString()}, {_LEAK}"
+    texts = docs.select(row_key(docs).alias("row_key"), "text")
+    key_type, id_type = dict(texts.dtypes)["row_key"], dict(benchmark.dtypes)["item_id"]
+    schema = f"row_key {key_type}, item_id {id_type}, {_LEAK}"
 
     def one_pass(items: pa.Table) -> DataFrame:
         item_ids = items["item_id"].combine_chunks()

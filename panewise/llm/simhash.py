@@ -17,12 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewise.llm import arrays
 from panewise.llm.components import connected_components, spanning_stars
-from panewise.llm.frames import map_groups, salted_lookup, store, text_function
+from panewise.llm.frames import map_groups, row_key, salted_lookup, store, text_function
 from panewise.operators.joins import lookup
 
 HASH_SEED = 42
@@ -42,30 +42,27 @@ def near_duplicates(
     any other. Repeated rows each get their result. A null ``doc_id`` never names a component, so
     a component of only such rows has a null id. Other columns are ignored.
     """
-    printed = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
-    printed = store(printed, "fingerprints")
-    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    roots = connected_components(close_links(distinct, max_distance, tile_size))
-    rooted = salted_lookup(printed, roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = _with_roots(docs, F.col("doc_id"), shingle_words, max_distance, tile_size)
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return salted_lookup(rooted, names, "root").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, tile_size: int = 4096
 ) -> DataFrame:
-    """The document with the least ``doc_id`` of each component, with all its columns.
+    """Exactly one row of each component of ``near_duplicates``, with all its columns.
 
-    An id names one document: of several rows under a kept id, the one whose text hashes lowest
-    stays. Rows without an id go.
+    It is the one with the least ``doc_id``. Null ids come last, ties go to the text that hashes
+    lowest, and a repeated row stays once.
     """
-    found = near_duplicates(docs, shingle_words, max_distance)
-    kept = store(found.where("doc_id = component_id").select("doc_id"), "kept-ids")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    first = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY xxhash64(row.text))")
-    single = rows.withColumn("place", first).where("place = 1")
-    return single.join(kept, "doc_id", "left_semi").select("row.*")
+    key = row_key(docs).alias("key")
+    rooted = _with_roots(docs, key, shingle_words, max_distance, tile_size)
+    winner = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("key")
+    winners = store(rooted.groupBy("root").agg(winner).select("key"), "kept-keys")
+    rows = docs.select(key, F.struct("*").alias("row"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    single = rows.withColumn("copy", copy).where("copy = 1")
+    return single.join(winners, "key", "left_semi").select("row.*")
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -138,6 +135,18 @@ class HammingCover:
         )
 
 
+def _with_roots(
+    docs: DataFrame, key: Column, shingle_words: int, max_distance: int, tile_size: int
+) -> DataFrame:
+    """Each row's key and ``fingerprint``, and the fingerprint at the ``root`` of its component."""
+    printed = docs.select(key, fingerprint("text", shingle_words).alias("fingerprint"))
+    printed = store(printed, "fingerprints")
+    links = close_links(printed.select("fingerprint").distinct(), max_distance, tile_size)
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    rooted = salted_lookup(printed, roots, "fingerprint")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def _anchors(fingerprints: str, max_distance: int) -> Column:
     if not 0 <= max_distance < 32:
         raise ValueError("max_distance must be from 0 to 31")

@@ -57,8 +57,8 @@ def test_odd_rows_and_near_copies(spark):
 
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    names = {least for *_, least in expected} - {None}
-    assert sorted(row.doc_id for row in kept.collect()) == sorted(names)
+    names = {least for *_, least in expected}
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(names)
 
 
 def test_no_documents(spark):
