@@ -49,8 +49,8 @@ class LanguageCentroids:
         """A struct of ``lang_pred``, its cosine ``score``, ``rejected`` and the ``length_band``.
 
         A rejected text still names its nearest language, the first in order if several tie. A
-        text that is null or has no letter is ``und``, scores 0 and is rejected, and so is every
-        text if no language was learned.
+        text that is null or has no letter is ``und``, scores 0 and is rejected. If no language was
+        learned, all other texts are ``und`` too, but there is no distance to reject them by.
         """
         return text_function(self.classify, _VERDICT)(text)
 
@@ -58,9 +58,9 @@ class LanguageCentroids:
         """The verdicts on a block of texts, inside a task."""
         sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False)
-        judged = lettered.to_numpy(zero_copy_only=False) & bool(self.languages)
+        rejected = ~lettered.to_numpy(zero_copy_only=False)
+        judged, band = ~rejected & bool(self.languages), np.frexp(sizes)[1]
         language, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        band, rejected = np.frexp(sizes)[1], ~judged
         if judged.any():
             vectors = unit_vectors(texts.filter(judged), self.idf)
             cosines = np.concatenate([part @ self.centroids.T for part in vectors])
@@ -100,7 +100,7 @@ def fit_centroids(
     sizes = dict(sizes.collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    languages, idf = sorted(sizes), _inverse_document_frequencies(known)
+    idf = _inverse_document_frequencies(known)
 
     def cluster(sample: pa.Table) -> pa.Table:
         texts = sample.sort_by("lot")["text"].combine_chunks()[:sample_per_language]
@@ -113,6 +113,7 @@ def fit_centroids(
     drawn = F.col("lot") * n_texts.cast("map<string, long>")[F.col("lang")] <= sample_per_language
     fitted = lots.where(drawn).distinct().groupBy("lang")
     fitted = dict(fitted.applyInArrow(cluster, "lang string, centroids binary").collect())
+    languages = sorted(fitted)
     centres = [np.frombuffer(fitted[name], (np.float32, N_FEATURES)) for name in languages]
     model = LanguageCentroids(
         languages,
@@ -187,7 +188,11 @@ def _inverse_document_frequencies(known: DataFrame) -> np.ndarray:
 def _rejection_limits(
     known: DataFrame, model: LanguageCentroids, min_share: float, min_deviations: float
 ) -> np.ndarray:
-    """The limits never fall as texts get longer, and a band without texts takes the one below."""
+    """The limits never fall as texts get longer.
+
+    A band without texts takes the limit below it, or half of the one above if that is more:
+    halving a text costs it less than half of its cosine.
+    """
     judged = known.select(model.verdict("text").alias("verdict"))
     mean, deviation = F.avg("score"), F.stddev_pop("score")
     limit = F.least(min_share * mean, mean - min_deviations * deviation)
@@ -197,4 +202,7 @@ def _rejection_limits(
         if language in model.languages:
             limits[model.languages.index(language), band] = value
     lenient = np.fmin.accumulate(limits[:, ::-1], axis=1)[:, ::-1]
-    return np.maximum.accumulate(np.where(np.isnan(limits), 0, lenient), axis=1)
+    for band in reversed(range(_N_BANDS - 1)):
+        unseen = np.isnan(limits[:, band])
+        lenient[unseen, band] = lenient[unseen, band + 1] / 2
+    return np.maximum.accumulate(np.nan_to_num(lenient), axis=1)

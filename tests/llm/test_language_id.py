@@ -61,8 +61,8 @@ def test_odd_rows(spark, model):
 
 def test_without_labels_everything_is_undetermined(spark):
     empty = language_id.fit_centroids(documents(spark, []))
-    found = language_id.identify_languages(documents(spark, [(1, "words")]), empty)
-    assert found.collect() == [(1, "und", 0.0, True)]
+    found = language_id.identify_languages(documents(spark, [(1, "words"), (2, "3")]), empty)
+    assert sorted(found.collect()) == [(1, "und", 0.0, False), (2, "und", 0.0, True)]
     assert language_id.identify_languages(documents(spark, []), empty).collect() == []
 
 
