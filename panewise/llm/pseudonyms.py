@@ -9,7 +9,7 @@ also undoes the replacement. As in any permutation, a value may by chance be its
 
 import re
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -154,27 +154,20 @@ def _rewrite_all(texts: pa.Array, cipher: Feistel) -> pa.Array:
 
 
 def _rewrite(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
-    parts, spans, copied = [], [], 0
-    for match in _candidates(text):
-        kind, value = match.lastgroup, match.group()
-        if (kind == "email" or value.isascii()) and (image := FORMATS[kind][1](value, cipher)):
-            parts += [text[copied : match.start()], image]
-            spans.append((kind, *match.span()))
-            copied = match.end()
+    """Try each place shortly before a clue. An invalid value hides no valid one inside it."""
+    parts, spans, copied, tried = [], [], 0, 0
+    while clue := _CLUE.search(text, tried):
+        starts, tried = range(max(tried, clue.start() - _CLUE_REACH), clue.end()), clue.end()
+        for match in filter(None, (_VALUE.match(text, start) for start in starts)):
+            kind, value = match.lastgroup, match.group()
+            if (kind == "email" or value.isascii()) and (image := FORMATS[kind][1](value, cipher)):
+                parts += [text[copied : match.start()], image]
+                spans.append((kind, *match.span()))
+                copied = tried = match.end()
+                break
     return "".join([*parts, text[copied:]]), spans
 
 
-def _candidates(text: str) -> Iterable[re.Match]:
-    """What ``_VALUE.finditer`` gives, without trying the prose that lies far from any clue."""
-    position = 0
-    while clue := _CLUE.search(text, position):
-        starts = range(max(position, clue.start() - _CLUE_REACH), clue.end())
-        match = next(filter(None, (_VALUE.match(text, start) for start in starts)), None)
-        if match:
-            yield match
-        position = (match or clue).end()
-
-
 def _permute_text(text: str, cipher: Feistel, tweak: str) -> str:
     """Digits stay digits and ASCII letters stay letters of their case. All else is kept."""
     classes = (DIGITS, string.ascii_lowercase, string.ascii_uppercase)

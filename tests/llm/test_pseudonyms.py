@@ -77,6 +77,11 @@ def test_values_stay_linked_under_one_key_only(spark):
     assert len(images) == 1 and replace(spark, texts, b"other")[0].text not in images
 
 
+def test_a_number_before_a_card_does_not_hide_it(spark):
+    [row] = replace(spark, ["since 2019 4111 1111 1111 1111"])
+    assert row.replaced == [("card", 11, 30)]
+
+
 def test_the_key_restores_every_text(spark):
     docs = documents(spark, [(1, " and ".join(VALUES)), *ODD_ROWS])
     hidden = pseudonyms.pseudonymise(F.col("text"), KEY)["text"]
