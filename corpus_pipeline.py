@@ -15,14 +15,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the texts that are null, have no letter, or are far from every labelled language.
 
     A row without a label is judged like any other, and repeated rows all stay or all go. If no row
-    has a label, no language is known and every row goes.
+    has a label, nothing counts as far, and all texts with a letter stay.
     """
     verdict = language_id.fit_centroids(docs).verdict(docs["text"])
     return docs.where(~verdict["rejected"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies, once. Rows without an id go."""
+    """Keep one row of each group of near copies: that of the least id, with null last.
+
+    Null and wordless texts form one group, and so do repeated rows.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
