@@ -6,7 +6,7 @@ are not regular in this sense and are refused.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from re import _compiler, _parser
 
@@ -80,7 +80,7 @@ def compile_start_finder(patterns: Sequence[str]) -> Automaton:
     if len(patterns) > 64:
         raise ValueError("one automaton holds at most 64 patterns")
     graph = _Graph()
-    graph.moves[0].append((frozenset(range(256)), 0))
+    graph.moves.append((0, [True] * 256, 0))
     for pattern in patterns:
         graph.add_pattern(pattern, backwards=True)
     return _minimise(graph.determinise())
@@ -90,7 +90,8 @@ class _Graph:
     """A nondeterministic automaton under construction, by Thompson's method."""
 
     def __init__(self) -> None:
-        self.moves: list[list[tuple[frozenset[int], int]]] = [[]]
+        # Each move is a source state, a flag for every byte that it reads, and a target state.
+        self.moves: list[tuple[int, list[bool], int]] = []
         self.free_moves: list[list[int]] = [[]]
         self.finals: list[int] = []
 
@@ -102,22 +103,23 @@ class _Graph:
 
     def determinise(self) -> Automaton:
         """The subset construction, over classes of bytes that no move tells apart."""
-        sets = {matched for moves in self.moves for matched, _ in moves}
-        membership = [[byte in matched for matched in sets] for byte in range(256)]
-        _, samples, classes = np.unique(membership, axis=0, return_index=True, return_inverse=True)
-        subsets = [self._closure([0])]
+        sources, matched, targets = zip(*self.moves)
+        on_class, classes = np.unique(np.transpose(matched), axis=0, return_inverse=True)
+        # A subset is known by the moves that it can make and the patterns that it accepts.
+        traits = [*sources, *self.finals]
+        after = np.float32([np.isin(traits, self._closure(target)) for target in targets])
+        subsets = [np.isin(traits, self._closure(0)).tobytes()]
         numbers, steps = {subsets[0]: 0}, []
         for subset in subsets:
-            moves = [move for state in subset for move in self.moves[state]]
-            for byte in samples.tolist():
-                target = self._closure(to for matched, to in moves if byte in matched)
+            able = np.frombuffer(subset, bool, len(sources))
+            for target in map(bytes, on_class[:, able] @ after[able] > 0):
                 if target not in numbers:
                     numbers[target] = len(subsets)
                     subsets.append(target)
                 steps.append(numbers[target])
             if len(subsets) > MAX_STATES:
                 raise ValueError(f"the patterns need more than {MAX_STATES} states")
-        accepts = [sum(1 << i for i, f in enumerate(self.finals) if f in s) for s in subsets]
+        accepts = [sum(bit << i for i, bit in enumerate(s[len(sources) :])) for s in subsets]
         return Automaton(
             classes.astype(np.uint8),
             np.array(steps, np.int32).reshape(len(subsets), -1),
@@ -126,19 +128,18 @@ class _Graph:
 
     def _state(self, *sources: int) -> int:
         """A new state, which is reached from ``sources`` without reading a byte."""
-        self.moves.append([])
         self.free_moves.append([])
         for source in sources:
-            self.free_moves[source].append(len(self.moves) - 1)
-        return len(self.moves) - 1
+            self.free_moves[source].append(len(self.free_moves) - 1)
+        return len(self.free_moves) - 1
 
     def _sequence(self, items: _parser.SubPattern, at: int, backwards: bool) -> int:
         for kind, value in reversed(items.data) if backwards else items.data:
             if kind in (_parser.LITERAL, _parser.NOT_LITERAL, _parser.IN, _parser.ANY):
                 single = _compiler.compile(_parser.SubPattern(items.state, [(kind, value)]))
-                matched = frozenset(b for b in range(SEPARATOR) if single.match(bytes([b])))
+                matched = [b != SEPARATOR and bool(single.match(bytes([b]))) for b in range(256)]
                 source, at = at, self._state()
-                self.moves[source].append((matched, at))
+                self.moves.append((source, matched, at))
             elif kind is _parser.BRANCH:
                 ends = [self._sequence(way, self._state(at), backwards) for way in value[1]]
                 at = self._state(*ends)
@@ -163,13 +164,13 @@ class _Graph:
             at = self._state(at, self._sequence(body, self._state(at), backwards))
         return at
 
-    def _closure(self, states: Iterable[int]) -> frozenset[int]:
-        reached, pending = set(), list(states)
+    def _closure(self, start: int) -> list[int]:
+        reached, pending = set(), [start]
         while pending:
             if (state := pending.pop()) not in reached:
                 reached.add(state)
                 pending += self.free_moves[state]
-        return frozenset(reached)
+        return list(reached)
 
 
 def _minimise(automaton: Automaton) -> Automaton:

@@ -36,8 +36,10 @@ BASE_RULES = (
     SecretRule("access", "AKIA[A-Z0-9]+", ".{20,}"),
     SecretRule("hex", "[0-9a-f]{24,}"),
 )
-# The published formats of other common credentials.
+# The published formats of other common credentials. Lengths are left to ``confirm``, since the
+# counts of several patterns would multiply the combined automaton's states.
 FORMAT_RULES = (
+    SecretRule("upper_hex", "[0-9A-F]{8,}", ".{32,}"),
     SecretRule("private_key", "-----BEGIN ([A-Z]+ )*PRIVATE KEY( BLOCK)?-----"),
     SecretRule("jwt", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", ".{40,}"),
     SecretRule("bearer", r"Bearer [\w.~+/-]+=*", ".{27,}"),

@@ -61,6 +61,7 @@ def test_glued_fragments_and_odd_rows(spark):
         *("token", "PassWord", "api_key", "ApiKey", "ſecret", "=", ":", " ", '"', "'", "é", "😀"),
         *("AKIA", "X" * 15, "9", "abcdef" * 2, "-", "\n", " " * 600, "ghp_" + "z" * 36, "Bearer "),
         *("://me:pä@", "-----BEGIN RSA PRIVATE KEY-----", "eyJa.eyJb.", "xoxb-", "AIza" + "q" * 35),
+        "0A1B" * 6,
     ]
     draw = random.Random(4)
     rows = [(i, "".join(draw.choices(fragments, k=40))) for i in range(1500)]
