@@ -157,7 +157,8 @@ def following(
     spark: SparkSession, name: str, writer: DataStreamWriter, run: Run
 ) -> Iterator[StreamingQuery]:
     """Keep a query running while a block feeds it."""
-    interval = f"{_POLL_SECONDS} seconds" if run.until == Until.STOPPED else "0 seconds"
+    may_spin = is_one_machine(spark) and run.until != Until.STOPPED
+    interval = f"{0 if may_spin else _POLL_SECONDS} seconds"
     with _started(spark, name, writer.trigger(processingTime=interval), run) as query:
         yield query
 
