@@ -2,7 +2,7 @@
 
 Each query is a function of ``(spark, folder)``. The folder holds, as ``NAME.parquet``:
 ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url), ``benchmark``
-(item_id, text) and ``labels`` (doc_id, quality, toxic), where a page has the labels of its id.
+(item_id, text) and ``labels`` (doc_id, quality, toxic).
 """
 
 import logging
@@ -24,6 +24,7 @@ from panewise.llm import (
     simhash,
     url_rules,
 )
+from panewise.llm.frames import salted_lookup
 from panewise.llm.tokens import Tokenizer
 from panewise.llm.url_rules import ListedRule
 from panewise.session import spread
@@ -64,12 +65,16 @@ def read_tokenizer(folder: str | None = None) -> Tokenizer:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page, by the listed sites or rules mined from toxic and poor pages."""
+    """Allow or block each page, by the listed sites or rules mined from toxic and poor pages.
+
+    A page has the labels of the document that it shows, whose id is the last number in its path.
+    """
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     bad = F.max(F.greatest(F.col("toxic") == 1, F.col("quality") == 0))
-    labels = read_table(spark, folder, "labels").groupBy(F.col("doc_id").alias("page_id"))
-    mined = url_rules.mine_block_rules(pages.join(labels.agg(bad.alias("bad")), "page_id"))
-    return url_rules.filter_urls(pages, mined, LISTED_SITES)
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(bad.alias("bad"))
+    shown = F.regexp_extract(url_rules.url_path(F.col("url")), r"(?<!\d)(\d++)\D*+\z", 1)
+    labelled = salted_lookup(pages.withColumn("doc_id", shown.try_cast("long")), labels, "doc_id")
+    return url_rules.filter_urls(pages, url_rules.mine_block_rules(labelled), LISTED_SITES)
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,3 +81,14 @@ def test_every_sample_page_is_judged_without_python(spark, samples):
     ids = queries.read_table(spark, str(samples / "sf0.001"), "pages").select("page_id")
     assert sorted(found.select("page_id").collect()) == sorted(ids.collect())
     assert not runs_python(found)
+
+
+def test_a_site_whose_documents_are_toxic_is_blocked_unless_listed(spark, tmp_path):
+    urls = [f"http://{'news' if i % 4 else 'bets'}.net/en/{1000 + i}.html?p=2" for i in range(40)]
+    urls += ["http://m.bets.net/", "http://bets.org/"]
+    labels = [(1000 + i, None if i % 8 else 1, int(i % 4 == 0)) for i in range(30)]
+    pages(spark, enumerate(urls)).write.parquet(f"{tmp_path}/pages.parquet")
+    types = {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}
+    frame(spark, labels, **types).write.parquet(f"{tmp_path}/labels.parquet")
+    blocked = queries.url_verdicts(spark, str(tmp_path)).where("verdict = 'block'").collect()
+    assert sorted(row.page_id for row in blocked) == list(range(0, 41, 4))
