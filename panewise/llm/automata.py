@@ -15,8 +15,8 @@ import numpy as np
 # No UTF-8 text has this byte and no pattern matches it, so it separates texts.
 SEPARATOR = 0xFF
 MAX_STATES = 50_000
-# A scan cuts its bytes into lanes of this length, and steps all lanes at once.
-_LANE_BYTES = 256
+# A scan cuts its bytes into lanes of this length, and steps them all at once unless they are few.
+_LANE_BYTES, _FEW_LANES = 256, 16
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,10 @@ class Automaton:
             state = steps.take(state * width + symbol, out=course[column], mode="clip")
         while (lane := 1 + np.flatnonzero(entered[1:] != course[-1, :-1])).size:
             state = entered[lane] = course[-1, lane - 1]
+            if lane.size < _FEW_LANES:
+                for one in lane.tolist():
+                    course[:, one] = self._walk(entered.item(one), symbols[:, one].tolist())
+                continue
             for column, symbol in enumerate(symbols):
                 state = steps[state * width + symbol[lane]]
                 apart = state != course[column, lane]
@@ -56,6 +60,9 @@ class Automaton:
                     break
         return self.accepts.take(course).T.ravel()[: len(data)]
 
+    def _walk(self, state: int, symbols: list[int]) -> list[int]:
+        return [state := self.steps.item(state, symbol) for symbol in symbols]
+
     def longest_match(self, data: bytes, start: int = 0) -> int:
         """The end of the longest match that begins at ``start``, or -1."""
         dead, state, end = self.steps[0, self.classes[SEPARATOR]], 0, -1

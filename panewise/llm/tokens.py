@@ -17,6 +17,8 @@ from panewise.llm.frames import BLOCK_BYTES
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The first bytes of UTF-8 characters that may be white space.
 _MAYBE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Longer words and runs of spaces are encoded in parts, as tiktoken's stack would overflow on them.
+LONGEST_WORD = 2**16
 # A task remembers the tokens of this many words, each of at most so many bytes.
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 400_000, 32
 
@@ -51,7 +53,10 @@ class Tokenizer:
         )
 
     def encode(self, text: Column | str) -> Column:
-        """A text's ids and the end-of-text id, as binary of ``id_type``. Null counts as empty."""
+        """A text's ids and the end-of-text id, as binary of ``id_type``.
+
+        Null counts as empty, and bytes that are not UTF-8 as the replacement character.
+        """
 
         @F.arrow_udf("binary")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -71,7 +76,10 @@ class _WordEncoder(dict):
         self.end = np.array(tokenizer.end_of_text, self.id_type).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(word.decode()), self.id_type).tobytes()
+        text, numbers = word.decode(errors="replace"), []
+        for start in range(0, len(text), LONGEST_WORD):
+            numbers += self.encoding.encode_ordinary(text[start : start + LONGEST_WORD])
+        ids = np.array(numbers, self.id_type).tobytes()
         if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_BYTES:
             self[word] = ids
         return ids

@@ -65,6 +65,13 @@ def test_batches_hold_every_token_once_within_the_budget(spark, samples, many_ta
     assert not batches and len(unfilled) == len(set(unfilled))
 
 
+def test_a_million_spaces_make_the_round_trip(spark, tokenizer):
+    text = " " * 1_100_000 + "x"
+    rows = sorted(packing.pack_documents(documents(spark, [(1, text)]), tokenizer).collect())
+    ids = np.frombuffer(b"".join(row.token_ids for row in rows), "<u2")
+    assert tokenizer.encoding().decode(ids[:-1].tolist()) == text
+
+
 def test_partitioning_changes_nothing(spark, tokenizer):
     docs = documents(spark, [(i, prose(i % 7, 5 + i % 7)) for i in range(300)])
     first = sorted(packing.pack_documents(docs, tokenizer, 64, 3, 256).collect())
