@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panewise.llm import arrays
@@ -76,7 +76,7 @@ def drop_leaks(
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    texts = docs.select(row_key(docs).alias("row_key"), "text")
+    texts = docs.select(row_key(docs).alias("row_key"), F.make_valid_utf8("text").alias("text"))
     key_type, id_type = dict(texts.dtypes)["row_key"], dict(benchmark.dtypes)["item_id"]
     schema = f"row_key {key_type}, item_id {id_type}, {_LEAK}"
 

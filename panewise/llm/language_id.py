@@ -52,7 +52,7 @@ class LanguageCentroids:
         text that is null or has no letter is ``und``, scores 0 and is rejected. If no language was
         learned, all other texts are ``und`` too, but there is no distance to reject them by.
         """
-        return text_function(self.classify, _VERDICT)(text)
+        return text_function(self.classify, _VERDICT)(F.make_valid_utf8(text))
 
     def classify(self, texts: pa.Array) -> pa.Array:
         """The verdicts on a block of texts, inside a task."""
@@ -96,6 +96,7 @@ def fit_centroids(
     deviations below that mean.
     """
     known = labelled.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
+    known = known.withColumn("text", F.make_valid_utf8("text"))
     sizes = known.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1)
     sizes = dict(sizes.collect())
     if len(sizes) > MAX_LANGUAGES:

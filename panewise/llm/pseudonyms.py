@@ -46,12 +46,13 @@ def pseudonymise(text: Column, key: bytes, restore: bool = False) -> Column:
 
     Positions are code points, and are the same before and after. A null text stays null, and a
     text without valid values stays as it is. With ``restore``, pseudonyms are turned back.
+    Bytes that are not UTF-8 become the replacement character.
     """
     rewrite = text_function(
         partial(_rewrite_all, cipher=Feistel(key, inverse=restore)),
         f"struct<text: string, replaced: {_SPANS}>",
     )
-    return rewrite(text)
+    return rewrite(F.make_valid_utf8(text))
 
 
 def _card(value: str, cipher: Feistel) -> str | None:

@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panewise.llm import queries
+from panewise.llm.frames import store
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, frame, prose
 
 ITEM, CARD = prose(500, 30), "4111111111111111"
@@ -63,6 +65,15 @@ def test_the_last_stage_packs_every_odd_row(spark, tmp_path):
     assert Counter(starts) == Counter(row[:1] for row in ODD_ROWS)
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
+    # The last byte of each text is corrupted on purpose.
+    spoilt = F.expr("string(concat(binary(text), X'FF'))")
+    docs = stored(spark, tmp_path, CLEAN[:6]).withColumn("text", spoilt)
+    for name, stage in corpus_pipeline.STAGES:
+        docs = store(stage(spark, docs, str(tmp_path)), name)
+    assert docs.select("doc_id").distinct().count() == 6
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     stored(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
