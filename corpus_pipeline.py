@@ -8,6 +8,7 @@ table gives an empty table. Each result is written as Parquet before the next st
 from pyspark.sql import DataFrame, SparkSession
 
 from panewise.llm import decontamination, language_id, packing, pseudonyms, queries, simhash
+from panewise.llm.command import run_command
 from panewise.llm.frames import store
 
 
@@ -60,3 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    run_command([run], __doc__)
