@@ -174,7 +174,7 @@ def test_the_clock_waits_for_unread_files_wherever_the_job_stops(spark, samples,
 
 
 def test_windows_wait_for_the_slowest_partition_across_restarts(spark, tmp_path):
-    topic, target = PartitionedTopic(f"{tmp_path}/in"), TableSink(f"{tmp_path}/out")
+    topic, target = PartitionedTopic(f"{tmp_path}/in", tasks=2), TableSink(f"{tmp_path}/out")
     topic.create(spark, [0, 1])
     events = [event("10:00:30"), event("10:30:00"), event("10:02:30"), event("10:40:00")]
     steps = [(0, events[:2], "10:00"), (1, events[2:3], "10:02"), (1, events[3:], "10:30")]
