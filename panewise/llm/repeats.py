@@ -77,11 +77,22 @@ def _shared_runs(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
             text, start, stop, key = anchor_runs(data, offsets, length, anchor_bytes)
             rank, variant = (block[name].to_numpy()[text] for name in _DOCUMENT)
             _, first, which, count = np.unique_all(key)
-            # An anchor that repeats within the block needs one witness. The others are scattered.
-            route = arrays.scramble((rank ^ variant).view(np.uint64)).view(np.int64) + start
-            route[first] = key[first]
-            columns = {"rank": rank, "variant": variant, "start": start, "stop": stop}
-            yield pa.record_batch({**columns, "route": route, "repeats": count[which] > 1})
+            # An anchor that repeats within the block needs one witness at its own route. Its other
+            # runs are settled, so they are merged with their like and scattered.
+            settled = first[which] != np.arange(len(key))
+            scattered = arrays.scramble((rank ^ variant).view(np.uint64)).view(np.int64) + start
+            opens = np.ones(len(key), bool)
+            opens[1:] = ~(settled[1:] & settled[:-1]) | (text[1:] != text[:-1])
+            yield pa.record_batch(
+                {
+                    "rank": rank[opens],
+                    "variant": variant[opens],
+                    "start": start[opens],
+                    "stop": stop[np.roll(opens, -1)],
+                    "route": np.where(settled, scattered, key)[opens],
+                    "repeats": count[which[opens]] > 1,
+                }
+            )
 
     found = texts.drop("doc_id").mapInArrow(runs, f"{_RUN}, route long, repeats boolean")
     met = found.withColumn("n", F.count("*").over(Window.partitionBy("route")))
@@ -147,7 +158,10 @@ def _cut_pieces(
             content = data[arrays.ranges(places[part], sizes[part])]
             pieces = arrays.from_bytes(content, arrays.offsets_of(sizes[part]))
             own = {name: values[part] for name, values in columns.items()}
-            yield pa.record_batch({"bucket": key[part], "text": pieces, **own})
+            # A periodic text gives the same piece at every period, and only the first can matter.
+            codes = pieces.dictionary_encode().indices.to_numpy()
+            firsts = np.unique(rows[stretch[part]] * len(pieces) + codes, return_index=True)[1]
+            yield pa.record_batch({"bucket": key[part], "text": pieces, **own}).take(firsts)
 
 
 def _first_runs(

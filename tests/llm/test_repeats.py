@@ -66,6 +66,11 @@ def test_of_two_texts_under_one_id_one_keeps_the_passage(spark):
     assert sorted(len(kept) for *_, kept in found) == [1, len(passage) + 1]
 
 
+def test_a_long_run_of_one_character_keeps_its_first_byte(spark):
+    size = 2_000_000
+    assert removal(spark, [(1, "=" * size)]) == Counter([(1, size, ((1, size),), b"=")])
+
+
 def test_no_documents(spark):
     assert not removal(spark, [])
 
