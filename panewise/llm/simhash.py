@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from panewise.llm import arrays
 from panewise.llm.components import connected_components, spanning_stars
-from panewise.llm.frames import map_groups, row_key, salted_lookup, store, text_function
+from panewise.llm.frames import (
+    map_groups,
+    row_key,
+    salted_lookup,
+    shuffle_partitions,
+    store,
+    text_function,
+)
 from panewise.operators.joins import lookup
 
 HASH_SEED = 42
@@ -80,7 +87,9 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int) -> D
     An anchor with more than ``tile_size`` of either is cut into tiles for separate tasks. Tasks
     emit a spanning forest of the close pairs, and never the pairs themselves.
     """
-    sent = fingerprints.select("fingerprint", F.inline(_anchors("fingerprint", max_distance)))
+    # The number of tasks is stated, since Spark would size them by the rows and not their copies.
+    dealt = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession))
+    sent = dealt.select("fingerprint", F.inline(_anchors("fingerprint", max_distance)))
     slices = sent.groupBy("anchor").agg(
         F.ceil(F.count("*") / tile_size).cast("int").alias("guest_slices"),
         F.greatest(F.ceil(F.count_if("covered") / tile_size), F.lit(1)).alias("host_slices"),
