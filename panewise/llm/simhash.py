@@ -66,7 +66,8 @@ def drop_near_duplicates(
     rooted = _with_roots(docs, key, shingle_words, max_distance, tile_size)
     winner = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("key")
     winners = store(rooted.groupBy("root").agg(winner).select("key"), "kept-keys")
-    rows = docs.select(key, F.struct("*").alias("row"))
+    # With keys of exactly one type, the texts' single shuffle serves both the window and the join.
+    rows = docs.select(key.cast(winners.schema["key"].dataType), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     single = rows.withColumn("copy", copy).where("copy = 1")
     return single.join(winners, "key", "left_semi").select("row.*")
