@@ -18,6 +18,8 @@ from panewise.streaming.runner import Run, Until
 def restore_files(lines: DataFrame, path: str) -> str:
     """Add the stored lines to a folder as text, under ``file=NAME``, and return the folder."""
     named = lines.select(F.col("file_name").alias("file"), "raw_line")
+    if tasks := tasks_to_spread_over(named):
+        named = named.repartition(tasks, "file")
     named.write.mode("append").partitionBy("file").text(path)
     return path
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.operators.checks import is_blank
-from panewise.session import spread
+from panewise.session import default_settings, is_one_machine, spread
 from panewise.sources.filesystem import rewriter
 from panewise.sources.tables import file_stream
 
@@ -14,13 +14,13 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
     ``file_name`` and ``split_start``, the byte at which the task began to read, locate a line.
     """
-    return spread(_located_lines(spark.read.text(pattern, lineSep="\n")).where(~is_blank()))
+    return spread(_located_lines(_read_text(spark, pattern)).where(~is_blank()))
 
 
 def read_all_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Every line, blank or not, with a ``line_id`` that sorts as the lines of its file do."""
     line_id = F.struct("split_start", F.monotonically_increasing_id().alias("number"))
-    lines = _located_lines(spark.read.text(pattern, lineSep="\n"))
+    lines = _located_lines(_read_text(spark, pattern))
     return lines.select(line_id.alias("line_id"), "file_name", "raw_line")
 
 
@@ -36,6 +36,13 @@ def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.json(path, rows.schema, mode="FAILFAST")
 
 
+def _read_text(spark: SparkSession, pattern: str) -> DataFrame:
+    """On one machine, listing a few hundred folders is quicker than starting a task for each."""
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
+    with default_settings(spark, listing if is_one_machine(spark) else {}):
+        return spark.read.text(pattern, lineSep="\n")
+
+
 def _located_lines(text: DataFrame) -> DataFrame:
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
