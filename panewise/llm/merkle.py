@@ -1,9 +1,9 @@
 """Document fingerprints as Merkle trees, in column expressions only.
 
-The leaves are paragraphs, that is, the parts of a text between line feeds. A section ends after a
-blank paragraph, or after one in eight of the others, chosen by their digests. So an insertion
-changes the sections that it touches and no later ones. Equal roots mean equal texts, and a
-comparison opens only the sections whose digests differ.
+A text is cut into paragraphs at line feeds, and these into sentences, which are the leaves. A
+section ends after a blank paragraph, or after one in eight of the others, chosen by their digests.
+So an insertion changes the sections that it touches and no later ones. Equal roots mean equal
+texts, and a comparison opens only the sections and paragraphs whose digests differ.
 """
 
 from collections.abc import Callable
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # A paragraph whose hex digest sorts before this, as one in eight do, ends its section.
 _SECTION_END_BELOW = "2"
+# A sentence, with the closing marks, spaces and line feed that follow it.
+_SENTENCE = r"(?s)(?=.)[^.!?。！？\n]*+[.!?。！？]*+ *+\n?"
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -26,18 +28,19 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def merkle_tree(text: Column) -> Column:
-    """A struct of the ``root`` digest, the ``size`` and the ``sections`` with their paragraphs.
+    """A struct of the ``root`` digest, the ``size`` and the ``sections``.
 
-    Each section and paragraph has a ``digest`` (hex SHA-256), and a ``start`` and ``size`` in code
-    points. Sizes include a closing line feed, even that of the last paragraph, which has none.
+    Sections hold ``paragraphs``, and these hold ``sentences``. Each has a ``digest`` (hex SHA-256),
+    and a ``start`` and ``size`` in code points. Sizes include a closing line feed, even that of the
+    last paragraph, which has none.
     """
 
-    def section(paragraphs: Column) -> Column:
-        return F.struct(
-            _digest("section", F.array_join(paragraphs["digest"], "")).alias("digest"),
-            paragraphs[0]["start"].alias("start"),
-            _total(paragraphs["size"]).alias("size"),
-            paragraphs.alias("paragraphs"),
+    def branch(level: str, holds: str) -> Callable[[Column], Column]:
+        return lambda children: F.struct(
+            _digest(level, F.array_join(children["digest"], "")).alias("digest"),
+            children[0]["start"].alias("start"),
+            _total(children["size"]).alias("size"),
+            children.alias(holds),
         )
 
     def tree(sections: Column) -> Column:
@@ -50,49 +53,58 @@ def merkle_tree(text: Column) -> Column:
     def ends_section(paragraph: Column, _: Column) -> Column:
         return (paragraph["size"] == 1) | (paragraph["digest"] < _SECTION_END_BELOW)
 
-    paragraphs = _paragraphs(F.coalesce(text, F.lit("")))
-    return _let(F.transform(_split(paragraphs, ends_section), section), tree)
+    sentences = _sentences(F.concat_ws("", text, F.lit("\n")))
+    lines = _split(sentences, lambda sentence, _: sentence["ends_paragraph"])
+    paragraphs = F.transform(lines, branch("paragraph", "sentences"))
+    sections = F.transform(_split(paragraphs, ends_section), branch("section", "paragraphs"))
+    return _let(sections, tree)
 
 
 def compare_trees(old: Column, new: Column) -> Column:
-    """A struct of ``equal``, ``likeness`` and the ``edits`` that turn one tree into the other.
+    """A struct of ``equal``, ``likeness``, and the ``edits`` and ``sentence_edits`` of a new tree.
 
     ``edits`` are the ``start`` and ``end`` in the new text of the paragraphs that the old text
-    lacks, or has less often; swap the trees to locate deletions. ``likeness`` is the share of
-    both texts that lies in common paragraphs, so moving a paragraph changes only ``equal``.
+    lacks, or has less often, and ``sentence_edits`` those of such sentences inside them; swap the
+    trees to locate deletions. ``likeness`` is the share of both texts that lies in common
+    sentences, so moving a paragraph changes only ``equal``.
     """
 
     def compare(trees: Column) -> Column:
-        def report(edits: Column) -> Column:
-            common = trees["new"]["size"] - _total(edits["size"])
+        def report(paragraphs: Column, sentences: Column) -> Column:
+            common = after["size"] - _total(sentences["size"])
             return F.struct(
                 equal.alias("equal"),
-                (2 * common / (trees["old"]["size"] + trees["new"]["size"])).alias("likeness"),
-                F.sort_array(F.transform(edits, _span)).alias("edits"),
+                (2 * common / (before["size"] + after["size"])).alias("likeness"),
+                _spans(paragraphs, lambda _: F.lit(True)).alias("edits"),
+                _spans(sentences, lambda leaf: leaf["ends_paragraph"]).alias("sentence_edits"),
             )
 
-        def opened(side: str, other: str) -> Column:
-            differing = _unmatched(trees[side]["sections"], trees[other]["sections"])
-            return F.flatten(differing["paragraphs"])
+        def into_sentences(paragraphs: Column) -> Column:
+            sentences = _unmatched_children(paragraphs, "sentences")["new"]
+            return _let(sentences, lambda known: report(paragraphs["new"], known))
 
-        equal = trees["old"]["root"] == trees["new"]["root"]
-        edits = _unmatched(opened("new", "old"), opened("old", "new"))
-        return _let(F.when(equal, F.array()).otherwise(edits), report)
+        before, after = trees["old"], trees["new"]
+        equal = before["root"] == after["root"]
+        roots = _sides(*(F.filter(F.array(tree), lambda _: ~equal) for tree in (before, after)))
+        sections = _unmatched_children(roots, "sections")
+        return _let(_unmatched_children(sections, "paragraphs"), into_sentences)
 
-    return _let(F.struct(old.alias("old"), new.alias("new")), compare)
+    return _let(_sides(old, new), compare)
 
 
-def _paragraphs(text: Column) -> Column:
+def _sentences(text: Column) -> Column:
     def leaf(part: Column, start: Column) -> Column:
-        size = (F.length(part) + 1).cast("long")
         return F.struct(
-            _digest("paragraph", part).alias("digest"), start.alias("start"), size.alias("size")
+            _digest("sentence", part).alias("digest"),
+            start.alias("start"),
+            F.length(part).cast("long").alias("size"),
+            part.endswith("\n").alias("ends_paragraph"),
         )
 
     def leaves(parts: Column) -> Column:
-        return F.zip_with(parts, _starts(F.transform(parts, lambda part: F.length(part) + 1)), leaf)
+        return F.zip_with(parts, _starts(F.transform(parts, lambda part: F.length(part))), leaf)
 
-    return _let(F.split(text, "\n"), leaves)
+    return _let(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), leaves)
 
 
 def _starts(sizes: Column) -> Column:
@@ -110,8 +122,11 @@ def _starts(sizes: Column) -> Column:
     return _let(sizes, scan)
 
 
-def _unmatched(nodes: Column, others: Column) -> Column:
-    """The nodes left over when each is paired with one of ``others`` that has its digest."""
+def _unmatched_children(parents: Column, level: str) -> Column:
+    """The ``old`` and ``new`` children that are left when those of equal digests are paired off."""
+
+    def children(known: Column) -> Column:
+        return _sides(F.flatten(known["old"][level]), F.flatten(known["new"][level]))
 
     def tagged(items: Column, place: Callable[[Column], Column]) -> Column:
         return F.transform(
@@ -119,15 +134,29 @@ def _unmatched(nodes: Column, others: Column) -> Column:
         )
 
     def surplus(group: Column) -> Column:
-        paired = 2 * F.size(F.filter(group, lambda entry: entry["place"] < 0))
-        return F.slice(group["place"], paired + 1, F.size(group))
+        """Old nodes have negative places, so they come first among those of one digest."""
+        gain = F.size(group) - 2 * F.size(F.filter(group, lambda entry: entry["place"] < 0))
+        return _let(
+            gain, lambda n: F.slice(group["place"], F.when(n > 0, -n).otherwise(1), F.abs(n))
+        )
 
-    def leftovers(own: Column) -> Column:
-        merged = F.concat(tagged(others, lambda _: F.lit(-1)), tagged(own, lambda i: i))
+    def leftovers(nodes: Column) -> Column:
+        def picked(places: Column) -> Column:
+            return _sides(
+                F.transform(F.filter(places, lambda i: i < 0), lambda i: old[-1 - i]),
+                F.transform(F.filter(places, lambda i: i >= 0), lambda i: new[i]),
+            )
+
+        old, new = nodes["old"], nodes["new"]
+        merged = F.concat(tagged(old, lambda i: -1 - i), tagged(new, lambda i: i))
         groups = _split(F.sort_array(merged), lambda a, b: a["digest"] != b["digest"])
-        return F.transform(F.flatten(F.transform(groups, surplus)), lambda place: own[place])
+        return _let(F.flatten(F.transform(groups, surplus)), picked)
+
+    return _let(_let(parents, children), leftovers)
 
-    return _let(nodes, leftovers)
+
+def _sides(old: Column, new: Column) -> Column:
+    return F.struct(old.alias("old"), new.alias("new"))
 
 
 def _split(items: Column, is_cut: Callable[[Column, Column], Column]) -> Column:
@@ -162,6 +191,9 @@ def _total(sizes: Column) -> Column:
     return F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
 
 
-def _span(paragraph: Column) -> Column:
-    end = paragraph["start"] + paragraph["size"] - 1
-    return F.struct(paragraph["start"].alias("start"), end.alias("end"))
+def _spans(nodes: Column, has_line_feed: Callable[[Column], Column]) -> Column:
+    def span(node: Column) -> Column:
+        end = node["start"] + node["size"] - has_line_feed(node).cast("int")
+        return F.struct(node["start"].alias("start"), end.alias("end"))
+
+    return F.sort_array(F.transform(nodes, span))
