@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panewise.llm import arrays
-from panewise.llm.frames import BLOCK_BYTES, store, sum_vectors, text_blocks, vector_row
+from panewise.llm.frames import (
+    BLOCK_BYTES,
+    salted_lookup,
+    store,
+    sum_vectors,
+    text_blocks,
+    vector_row,
+)
 from panewise.llm.log_bilinear import CONTEXT, LogBilinear
 
 # No word is empty, so the empty string can be the end token.
@@ -109,7 +116,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "log_counts double, log_units double, rare array<string>",
     )
     scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.explode("rare").alias("token")).join(model.vocabulary, "token")
+    # A token that is too long to broadcast, or was rare in training, may still be in most texts.
+    rare = scored.select("row", F.explode("rare").alias("token"))
+    rare = salted_lookup(rare, model.vocabulary, "token").dropna(subset="count")
     rare = rare.groupBy("row").agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_counts")
     )

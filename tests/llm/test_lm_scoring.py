@@ -77,6 +77,17 @@ def test_odd_rows_score_alike_whether_counts_are_broadcast_or_joined(spark):
     assert scores[0] == pytest.approx(scores[1]) and max(scores[0].values()) < 0
 
 
+def test_long_and_unseen_tokens_that_fill_most_texts_are_counted_exactly(spark, many_tasks):
+    banner = "=" * 80
+    training = [(i, f"{banner} {prose(i, 5)} {banner}") for i in range(200)]
+    rows = [(i, f"{text} unseen " * (1 + i % 3)) for i, text in training]
+    model = lm_scoring.train_language_model(documents(spark, training))
+    assert banner not in model.lexicon.tokens.to_pylist()
+    counts = count_tokens(text for _, text in training)
+    found = sorted(lm_scoring.score_documents(documents(spark, rows), model).collect())
+    assert [row[:4] for row in found] == [(i, *plain_base(text, counts)) for i, text in rows]
+
+
 def test_nothing_to_learn_from(spark):
     model = lm_scoring.train_language_model(documents(spark, []))
     [row] = lm_scoring.score_documents(documents(spark, [(1, "a b")]), model).collect()
