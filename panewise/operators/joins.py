@@ -1,6 +1,6 @@
 """A join that stays balanced when a few keys hold most of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewise.session import materialize
@@ -17,21 +17,34 @@ def lookup(
     key: str,
     broadcast_bytes: int = BROADCAST_BYTES,
     hot_keys: int = HOT_KEYS,
+    hot_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add to each row the columns of its key's one entry in ``table``, or nulls.
 
     A null key matches a null key. ``table`` is measured first, so it should be a stored frame.
     If it is too large to broadcast, the entries of the most frequent keys are broadcast and only
-    the other rows are shuffled, where no key then holds more than one in ``hot_keys`` rows.
+    the other rows are shuffled, where no key then holds more than one in ``hot_keys`` rows. Those
+    entries are measured too: beyond ``hot_bytes`` in all, the largest are left to the shuffle.
     """
     entries = table.withColumnRenamed(key, "entry_key")
     matches = F.col(key).eqNullSafe(F.col("entry_key"))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))).first()[0]
-    if (size or 0) <= broadcast_bytes:
+    if (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(entries), matches, "left").drop("entry_key")
 
     frequent = rows.groupBy(key).count().orderBy(F.desc("count")).limit(hot_keys).select(key)
     hot = frequent.join(entries, matches, "left").withColumn("entry_key", F.col(key)).drop(key)
-    hot = F.broadcast(materialize(hot, "hot-keys"))
+    hot = F.broadcast(smallest_rows(materialize(hot, "hot-keys"), hot_bytes))
     rest = rows.join(hot, matches, "left_anti").join(entries.hint("merge"), matches, "left")
     return rows.join(hot, matches).unionByName(rest).drop("entry_key")
+
+
+def smallest_rows(table: DataFrame, total_bytes: int) -> DataFrame:
+    """The rows of a short table up to the greatest size at which all fit in ``total_bytes``."""
+    sizes = table.select(_row_bytes(table).alias("size"))
+    running = sizes.withColumn("total", F.sum("size").over(Window.orderBy("size")))
+    largest = running.where(F.col("total") <= total_bytes).agg(F.max("size")).first()[0]
+    return table.where(_row_bytes(table) <= (largest or 0))
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    return F.octet_length(F.to_json(F.struct(*table.columns)))

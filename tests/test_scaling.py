@@ -93,3 +93,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
         new_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+@pytest.mark.parametrize(("total_bytes", "widths"), [(0, []), (50, [1]), (70, [1, 9, 9])])
+def test_only_rows_that_fit_a_budget_together_are_chosen(spark, total_bytes, widths):
+    table = spark.createDataFrame([("x" * width,) for width in (9, 500, 1, 9)], "value string")
+    chosen = joins.smallest_rows(table, total_bytes).collect()
+    assert sorted(len(row.value) for row in chosen) == widths
+
+
+def test_a_hot_entry_that_is_too_large_to_broadcast_is_still_joined(spark):
+    rows = spark.range(90).selectExpr("id", "if(id < 40, 0, id % 9) AS key")
+    table = spark.range(7).selectExpr("id AS key", "repeat('x', if(id = 0, 5000, 3)) AS value")
+    found = joins.lookup(rows, table, "key", broadcast_bytes=0, hot_keys=4, hot_bytes=200)
+    expected = rows.join(table, "key", "left").select(found.columns)
+    assert sorted(found.collect()) == sorted(expected.collect())
