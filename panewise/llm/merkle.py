@@ -1,9 +1,10 @@
 """Document fingerprints as Merkle trees, in column expressions only.
 
-A text is cut into paragraphs at line feeds, and these into sentences, which are the leaves. A
-section ends after a blank paragraph, or after one in eight of the others, chosen by their digests.
-So an insertion changes the sections that it touches and no later ones. Equal roots mean equal
-texts, and a comparison opens only the sections and paragraphs whose digests differ.
+The leaves are paragraphs, that is, the parts of a text between line feeds. A section ends after a
+blank paragraph, or after one in eight of the others, chosen by their digests. So an insertion
+changes the sections that it touches and no later ones. Equal roots mean equal texts, and a
+comparison opens only the sections whose digests differ. A leaf also lists a mark for each of its
+sentences, which tells a lightly edited paragraph from a new one.
 """
 
 from collections.abc import Callable
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 # A paragraph whose hex digest sorts before this, as one in eight do, ends its section.
 _SECTION_END_BELOW = "2"
-# A sentence, with the closing marks, spaces and line feed that follow it.
-_SENTENCE = r"(?s)(?=.)[^.!?。！？\n]*+[.!?。！？]*+ *+\n?"
+# Sentences are what lies between full stops. One literal is split on without the regex engine.
+_FULL_STOP = r"\."
+# The bits of a sentence's mark that hold its size. The others are those of its hash.
+_SIZE_BITS = 2**31 - 1
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -28,19 +31,19 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def merkle_tree(text: Column) -> Column:
-    """A struct of the ``root`` digest, the ``size`` and the ``sections``.
+    """A struct of the ``root`` digest, the ``size`` and the ``sections`` with their paragraphs.
 
-    Sections hold ``paragraphs``, and these hold ``sentences``. Each has a ``digest`` (hex SHA-256),
-    and a ``start`` and ``size`` in code points. Sizes include a closing line feed, even that of the
-    last paragraph, which has none.
+    Each section and paragraph has a ``digest`` (hex SHA-256), and a ``start`` and ``size`` in code
+    points. Sizes include a closing line feed, even that of the last paragraph, which has none.
+    The marks of a paragraph's ``sentences`` serve only likeness, and enter no digest.
     """
 
-    def branch(level: str, holds: str) -> Callable[[Column], Column]:
-        return lambda children: F.struct(
-            _digest(level, F.array_join(children["digest"], "")).alias("digest"),
-            children[0]["start"].alias("start"),
-            _total(children["size"]).alias("size"),
-            children.alias(holds),
+    def section(paragraphs: Column) -> Column:
+        return F.struct(
+            _digest("section", F.array_join(paragraphs["digest"], "")).alias("digest"),
+            paragraphs[0]["start"].alias("start"),
+            _total(paragraphs["size"]).alias("size"),
+            paragraphs.alias("paragraphs"),
         )
 
     def tree(sections: Column) -> Column:
@@ -53,58 +56,60 @@ def merkle_tree(text: Column) -> Column:
     def ends_section(paragraph: Column, _: Column) -> Column:
         return (paragraph["size"] == 1) | (paragraph["digest"] < _SECTION_END_BELOW)
 
-    sentences = _sentences(F.concat_ws("", text, F.lit("\n")))
-    lines = _split(sentences, lambda sentence, _: sentence["ends_paragraph"])
-    paragraphs = F.transform(lines, branch("paragraph", "sentences"))
-    sections = F.transform(_split(paragraphs, ends_section), branch("section", "paragraphs"))
-    return _let(sections, tree)
+    paragraphs = _paragraphs(F.coalesce(text, F.lit("")))
+    return _let(F.transform(_split(paragraphs, ends_section), section), tree)
 
 
 def compare_trees(old: Column, new: Column) -> Column:
-    """A struct of ``equal``, ``likeness``, and the ``edits`` and ``sentence_edits`` of a new tree.
+    """A struct of ``equal``, ``likeness`` and the ``edits`` that turn one tree into the other.
 
     ``edits`` are the ``start`` and ``end`` in the new text of the paragraphs that the old text
-    lacks, or has less often, and ``sentence_edits`` those of such sentences inside them; swap the
-    trees to locate deletions. ``likeness`` is the share of both texts that lies in common
-    sentences, so moving a paragraph changes only ``equal``.
+    lacks, or has less often; swap the trees to locate deletions. ``likeness`` is the share of
+    both texts that lies in common paragraphs, or in the distinct sentences that the other
+    paragraphs have in common. So moving a paragraph changes only ``equal``.
     """
 
     def compare(trees: Column) -> Column:
-        def report(paragraphs: Column, sentences: Column) -> Column:
-            common = after["size"] - _total(sentences["size"])
+        def report(changed: Column) -> Column:
+            edits = changed["new"]
+            common = trees["new"]["size"] - _total(edits["size"]) + _in_common_sentences(changed)
             return F.struct(
                 equal.alias("equal"),
-                (2 * common / (before["size"] + after["size"])).alias("likeness"),
-                _spans(paragraphs, lambda _: F.lit(True)).alias("edits"),
-                _spans(sentences, lambda leaf: leaf["ends_paragraph"]).alias("sentence_edits"),
+                (2 * common / (trees["old"]["size"] + trees["new"]["size"])).alias("likeness"),
+                F.sort_array(F.transform(edits, _span)).alias("edits"),
             )
 
-        def into_sentences(paragraphs: Column) -> Column:
-            sentences = _unmatched_children(paragraphs, "sentences")["new"]
-            return _let(sentences, lambda known: report(paragraphs["new"], known))
-
-        before, after = trees["old"], trees["new"]
-        equal = before["root"] == after["root"]
-        roots = _sides(*(F.filter(F.array(tree), lambda _: ~equal) for tree in (before, after)))
-        sections = _unmatched_children(roots, "sections")
-        return _let(_unmatched_children(sections, "paragraphs"), into_sentences)
+        equal = trees["old"]["root"] == trees["new"]["root"]
+        roots = (F.filter(F.array(trees[side]), lambda _: ~equal) for side in ("old", "new"))
+        sections = _unmatched_children(_sides(*roots), "sections")
+        return _let(_unmatched_children(sections, "paragraphs"), report)
 
     return _let(_sides(old, new), compare)
 
 
-def _sentences(text: Column) -> Column:
+def _paragraphs(text: Column) -> Column:
     def leaf(part: Column, start: Column) -> Column:
         return F.struct(
-            _digest("sentence", part).alias("digest"),
+            _digest("paragraph", part).alias("digest"),
             start.alias("start"),
-            F.length(part).cast("long").alias("size"),
-            part.endswith("\n").alias("ends_paragraph"),
+            (F.length(part) + 1).cast("long").alias("size"),
+            F.transform(F.split(part, _FULL_STOP), _mark).alias("sentences"),
         )
 
     def leaves(parts: Column) -> Column:
-        return F.zip_with(parts, _starts(F.transform(parts, lambda part: F.length(part))), leaf)
+        return F.zip_with(parts, _starts(F.transform(parts, lambda part: F.length(part) + 1)), leaf)
+
+    return _let(F.split(text, "\n"), leaves)
+
 
-    return _let(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), leaves)
+def _mark(sentence: Column) -> Column:
+    """Hash and size in one number, since Spark intersects arrays of structs in quadratic time."""
+    return F.xxhash64(sentence).bitwiseAND(~_SIZE_BITS) + F.length(sentence)
+
+
+def _in_common_sentences(paragraphs: Column) -> Column:
+    marks = (F.flatten(paragraphs[side]["sentences"]) for side in ("old", "new"))
+    return _total(F.transform(F.array_intersect(*marks), lambda mark: mark.bitwiseAND(_SIZE_BITS)))
 
 
 def _starts(sizes: Column) -> Column:
@@ -191,9 +196,6 @@ def _total(sizes: Column) -> Column:
     return F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
 
 
-def _spans(nodes: Column, has_line_feed: Callable[[Column], Column]) -> Column:
-    def span(node: Column) -> Column:
-        end = node["start"] + node["size"] - has_line_feed(node).cast("int")
-        return F.struct(node["start"].alias("start"), end.alias("end"))
-
-    return F.sort_array(F.transform(nodes, span))
+def _span(paragraph: Column) -> Column:
+    end = paragraph["start"] + paragraph["size"] - 1
+    return F.struct(paragraph["start"].alias("start"), end.alias("end"))

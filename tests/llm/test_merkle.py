@@ -2,7 +2,6 @@
 
 import hashlib
 import random
-import re
 from collections import Counter
 
 import pyarrow as pa
@@ -17,18 +16,17 @@ def digest(level, content):
     return hashlib.sha256(f"{level}:{content}".encode()).hexdigest()
 
 
-def sentences_of(text):
-    return [part for part in re.findall("[^.!?。！？\n]*[.!?。！？]* *\n?", text + "\n") if part]
+def sentences_of(paragraphs):
+    return {part for text in paragraphs for part in text.split(".")}
 
 
 def plain_root(text):
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        leaves = "".join(digest("sentence", part) for part in sentences_of(paragraph))
-        sections[-1] += (branch := digest("paragraph", leaves))
-        if not paragraph or branch[0] in "01":
+        sections[-1] += (leaf := digest("paragraph", paragraph))
+        if not paragraph or leaf[0] in "01":
             sections.append("")
-    return digest("document", "".join(digest("section", held) for held in sections if held))
+    return digest("document", "".join(digest("section", leaves) for leaves in sections if leaves))
 
 
 def compare(spark, pairs):
@@ -50,9 +48,9 @@ def test_odd_rows_and_no_rows(spark):
     assert merkle.fingerprint_documents(documents(spark, [])).count() == 0
 
 
-def test_edits_are_the_paragraphs_and_sentences_that_the_old_text_lacks(spark):
+def test_edits_are_the_paragraphs_that_the_old_text_lacks(spark):
     draw, parts = random.Random(3), ["", "😀 é", *(prose(i, i) for i in range(1, 25))]
-    parts += [mark.join(draw.choices(parts, k=4)) for mark in (". ", "?!", "。", ".\r") * 3]
+    parts += [mark.join(draw.choices(parts[:9], k=4)) for mark in (". ", "?!", "。", ".\r") * 4]
     pairs = [(None, ""), ("a", None), ("a\nb", "b\na"), ("a\na", "a\na\na")]
     for _ in range(60):
         old = draw.choices(parts, k=draw.randint(1, 70))
@@ -63,19 +61,22 @@ def test_edits_are_the_paragraphs_and_sentences_that_the_old_text_lacks(spark):
     for old, new, change in compare(spark, pairs):
         old, new = old or "", new or ""
         before, after = Counter(old.split("\n")), Counter(new.split("\n"))
-        had, has = Counter(sentences_of(old)), Counter(sentences_of(new))
-        common = sum(map(len, (had & has).elements()))
+        common = sum(len(paragraph) + 1 for paragraph in (before & after).elements())
+        common += sum(map(len, sentences_of(before - after) & sentences_of(after - before)))
         assert change.equal == (old == new)
         assert change.likeness == pytest.approx(2 * common / (len(old) + len(new) + 2))
         assert Counter(new[start:end] for start, end in change.edits) == after - before
-        added = Counter(sentence.removesuffix("\n") for sentence in (has - had).elements())
-        assert Counter(new[start:end] for start, end in change.sentence_edits) == added
 
 
-def test_an_edit_inside_the_only_paragraph_is_narrowed_to_its_sentence(spark):
-    [(_, new, change)] = compare(spark, [("One. Two! Six? Ten.", "One. 222! Six? Ten.")])
-    assert change.edits == [(0, len(new))] and change.sentence_edits == [(5, 10)]
-    assert change.likeness == 0.75 and not change.equal
+def test_an_edit_inside_the_only_paragraph_leaves_its_other_sentences_alike(spark):
+    [(_, new, change)] = compare(spark, [("One. Two. Six. Ten.", "One. 222. Six. Ten.")])
+    assert (change.equal, change.likeness, change.edits) == (False, 0.55, [(0, len(new))])
+
+
+def test_one_paragraph_of_very_many_sentences(spark):
+    text = "".join(f" Sentence {i}." for i in range(200_000))
+    [(_, _, change)] = compare(spark, [(text, f"New.{text}")])
+    assert change.likeness == 2 * len(text.replace(".", "")) / len(f"{text}\nNew.{text}\n")
 
 
 def test_one_insertion_is_located_among_very_many_paragraphs(spark):
