@@ -6,8 +6,9 @@ checked only against rules that can match it. Nothing here runs Python on the ex
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.ml.fpm import FPGrowth
@@ -49,8 +50,8 @@ def filter_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     """
     urls = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"))
     preference = F.struct("confidence", (-F.size("body")).alias("brevity"), "body")
-    best = _matches(urls.select("url").distinct(), mined).groupBy("url")
-    best = best.agg(F.max(preference).alias("best"))
+    probes = urls.select("url").distinct().withColumn("tokens", url_tokens(F.col("url")))
+    best = _matches(probes, mined).groupBy("url").agg(F.max(preference).alias("best"))
     parts = {"host": url_host(F.col("url")), "path": url_path(F.col("url"))}
     judged = salted_lookup(urls, best, "url").withColumns(parts)
     fitting = F.lit(None).cast("struct<rule: string, verdict: string>")
@@ -80,9 +81,12 @@ def mine_block_rules(
 
     A rule must hold for ``min_support`` of the labelled rows and for ``min_count`` of them, and be
     right in ``min_confidence`` of the rows that it matches. A null label is no label, and without
-    labels there are no rules. A frequent URL of n tokens has 2^n frequent combinations, so the
-    miner sees of each URL its ``basket_tokens`` most telling tokens. Support and confidence are
-    then counted on all tokens of all labelled rows.
+    labels there are no rules.
+
+    A frequent URL of n tokens has 2^n frequent combinations, so FP-growth gets of each URL its
+    ``basket_tokens`` most telling tokens. For longer URLs, all rules without a spare token are
+    then grown one token at a time. So ``basket_tokens`` changes no verdict: a rule that is left
+    out contains one that is returned. Counts are always of all tokens of all labelled rows.
     """
     known = store(labelled.select("url", "bad").dropna(subset="bad"), "labelled-urls")
     total = known.count()
@@ -94,20 +98,26 @@ def mine_block_rules(
     tokens = known.select("bad", F.explode(url_tokens(F.col("url"))).alias("token"))
     tokens = tokens.groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"))
     tokens = store(tokens.where(F.col("n_bad") >= needed), "url-tokens")
+    baskets = _baskets(known, tokens)
+    label = F.array_compact(F.array(F.when(F.col("bad"), _BAD)))
+    items = F.concat(F.slice("tokens", 1, basket_tokens), label)
     miner = FPGrowth(minSupport=(needed - 1e-6) / total, minConfidence=min_confidence)
-    found = miner.fit(_baskets(known, tokens, basket_tokens)).associationRules
+    found = miner.fit(baskets.select(items.alias("items"))).associationRules
     bodies = found.where(F.col("consequent")[0] == _BAD)
-    entries = bodies.select(
-        F.sort_array("antecedent").alias("body"), F.explode("antecedent").alias("token")
-    )
-    rarest = F.min(F.struct("n", "token"))["token"].alias("index_token")
-    candidates = lookup(entries, tokens, "token").groupBy("body").agg(rarest)
-    counted = _matches(known, candidates).groupBy("body", "index_token")
-    rules = counted.agg(
-        (F.count_if("bad") / total).alias("support"),
-        (F.count_if("bad") / F.count("*")).alias("confidence"),
+
+    evidence = _Evidence.of(baskets, tokens)
+    frequent, confident = F.col("n_bad") >= needed, F.col("n_bad") / F.col("n") >= min_confidence
+    counted = [
+        evidence.count(bodies.select(F.sort_array("antecedent").alias("body"))),
+        *_grown_bodies(evidence, basket_tokens, frequent, confident),
+    ]
+    rules = reduce(DataFrame.unionByName, counted).where(confident).distinct()
+    return rules.select(
+        "body",
+        "index_token",
+        (F.col("n_bad") / total).alias("support"),
+        (F.col("n_bad") / F.col("n")).alias("confidence"),
     )
-    return rules.where(F.col("confidence") >= min_confidence)
 
 
 def url_host(url: Column) -> Column:
@@ -134,30 +144,95 @@ def _url_part(url: Column, part: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)([^#]*)", part)
 
 
-def _baskets(known: DataFrame, tokens: DataFrame, basket_tokens: int) -> DataFrame:
-    """For each labelled row, its URL's frequent tokens, the most often bad first, and its label."""
-    urls = known.select("url").distinct()
-    entries = urls.select(
-        F.xxhash64("url").alias("url_key"), F.explode(url_tokens(F.col("url"))).alias("token")
-    )
+def _baskets(known: DataFrame, tokens: DataFrame) -> DataFrame:
+    """For each labelled row, ``bad`` and its URL's frequent ``tokens``, the most telling first."""
+    urls = known.select("url").distinct().withColumn("url_key", F.xxhash64("url"))
+    entries = urls.select("url_key", F.explode(url_tokens(F.col("url"))).alias("token"))
     frequent = lookup(entries, tokens, "token").dropna(subset="n")
     ranked = F.sort_array(F.collect_set(F.struct(-F.col("n_bad") / F.col("n"), "token")))
-    chosen = frequent.groupBy("url_key").agg(
-        F.slice(ranked["token"], 1, basket_tokens).alias("tokens")
-    )
+    chosen = frequent.groupBy("url_key").agg(ranked["token"].alias("tokens"))
     rows = salted_lookup(known.select(F.xxhash64("url").alias("url_key"), "bad"), chosen, "url_key")
-    label = F.array_compact(F.array(F.when(F.col("bad"), _BAD)))
-    items = F.concat(F.coalesce("tokens", F.array()), label)
-    return store(rows.select(items.alias("items")), "baskets")
+    return store(rows.select("bad", F.coalesce("tokens", F.array()).alias("tokens")), "baskets")
 
 
-def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row of ``urls`` with the columns of each rule all of whose tokens its ``url`` has."""
+@dataclass(frozen=True)
+class _Evidence:
+    """The distinct baskets and the frequent tokens, each with its rows ``n`` and ``n_bad``."""
+
+    baskets: DataFrame
+    tokens: DataFrame
+
+    @classmethod
+    def of(cls, baskets: DataFrame, tokens: DataFrame) -> "_Evidence":
+        """Merge equal baskets, so that a hot URL is matched once."""
+        merged = baskets.groupBy("tokens").agg(
+            F.count("*").alias("n"), F.count_if("bad").alias("n_bad")
+        )
+        mark = F.when(F.col("n") > F.col("n_bad"), F.xxhash64("tokens")).otherwise(0)
+        return cls(store(merged.withColumn("good_rows", mark), "distinct-baskets"), tokens)
+
+    def count(self, bodies: DataFrame) -> DataFrame:
+        """Add each ``body``'s ``index_token``, ``n``, ``n_bad`` and a hash of its ``good_rows``."""
+        entries = lookup(bodies.withColumn("token", F.explode("body")), self.tokens, "token")
+        rarest = F.min(F.struct("n", "token"))["token"].alias("index_token")
+        indexed = entries.groupBy(*bodies.columns).agg(rarest)
+        sums = [F.sum(name).alias(name) for name in ("n", "n_bad")]
+        matched = _matches(self.baskets, indexed).groupBy(*indexed.columns)
+        return matched.agg(*sums, F.bit_xor("good_rows").alias("good_rows"))
+
+
+def _grown_bodies(
+    evidence: _Evidence, basket_tokens: int, frequent: Column, confident: Column
+) -> Iterator[DataFrame]:
+    """Size by size, the counted frequent bodies in bad baskets that FP-growth did not see whole.
+
+    A body is grown only while it is not confident, and only if each of its tokens keeps out a good
+    row: without a token that does not, a body is at least as frequent and as confident.
+    """
+    cut = evidence.baskets.where((F.size("tokens") > basket_tokens) & (F.col("n_bad") > 0))
+    if cut.isEmpty():
+        return
+    singles = cut.select(F.explode("tokens").alias("token")).distinct()
+    level = store(evidence.count(singles.select(F.array("token").alias("body"))), "bodies")
+    yield level
+
+    undecided = level.where(~confident)
+    options = F.collect_list(F.struct(F.col("index_token").alias("token"), "good_rows"))
+    cut = _matches(cut.select(F.xxhash64("tokens").alias("basket"), "tokens"), undecided)
+    cut = store(cut.groupBy("basket").agg(options.alias("options")), "long-baskets")
+    cut = cut.withColumn("tokens", F.col("options.token"))
+
+    def may_follow(option: Column) -> Column:
+        return (option["good_rows"] != F.col("good_rows")) & (option["token"] > F.array_max("body"))
+
+    while not undecided.isEmpty():
+        added = F.explode(F.filter("options", may_follow)["token"]).alias("token")
+        grown = _matches(cut, undecided).select("body", added).distinct()
+        grown = grown.select(F.array_append("body", F.col("token")).alias("body"))
+        counted = evidence.count(_with_all_parts_in(grown, undecided))
+        has_spare_token = F.array_contains("parts_good_rows", F.col("good_rows"))
+        level = store(counted.where(frequent & ~has_spare_token).drop("parts_good_rows"), "bodies")
+        yield level
+        undecided = level.where(~confident)
+
+
+def _with_all_parts_in(bodies: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The bodies that are in ``shorter`` without any one token, and those ``parts_good_rows``."""
+    parts = F.transform("body", lambda token: F.array_remove("body", token))
+    known = shorter.select(F.col("body").alias("part"), "good_rows")
+    found = bodies.withColumn("part", F.explode(parts)).join(known, "part")
+    found = found.groupBy("body").agg(F.collect_list("good_rows").alias("parts_good_rows"))
+    return found.where(F.size("parts_good_rows") == F.size("body"))
+
+
+def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row with the columns of each rule whose whole body is among the row's ``tokens``."""
     postings = F.collect_list(F.struct(*rules.columns)).alias("postings")
     index = store(rules.groupBy(F.col("index_token").alias("token")).agg(postings), "rule-index")
-    probes = urls.withColumn("tokens", url_tokens(F.col("url")))
-    hits = lookup(probes.withColumn("token", F.explode("tokens")), index, "token")
-    complete = F.filter(
-        "postings", lambda rule: F.forall(rule["body"], lambda t: F.array_contains("tokens", t))
-    )
-    return hits.select(*urls.columns, F.inline(complete))
+    hits = lookup(rows.withColumn("token", F.explode("tokens")), index, "token")
+
+    def is_present(token: Column) -> Column:
+        return (token == F.col("token")) | F.array_contains("tokens", token)
+
+    complete = F.filter("postings", lambda rule: F.forall(rule["body"], is_present))
+    return hits.where(F.isnotnull("postings")).select(*rows.columns, F.inline(complete))

@@ -73,7 +73,36 @@ def test_mined_rules_and_their_matches_equal_brute_force(spark):
 def test_a_frequent_url_with_many_tokens_does_not_explode(spark):
     spam = "http://spam.test/" + "/".join(map(str, range(200)))
     rows = [(spam, True)] * 20 + [("http://fine.test/", False)] * 40
-    assert url_rules.mine_block_rules(labelled(spark, rows), basket_tokens=6).count() == 2**6 - 1
+    mined = url_rules.mine_block_rules(labelled(spark, rows), basket_tokens=6).collect()
+    singles = {rule.body[0] for rule in mined if len(rule.body) == 1}
+    assert singles == {*tokens_of(spam)} - {"host:test"}
+    assert len(mined) == len(singles) + 2**6 - 1 - 6
+
+
+def test_a_long_url_with_mixed_labels_gives_no_rule(spark):
+    url = "http://mixed.test/" + "/".join(map(str, range(2000)))
+    rows = [(url, True), (url, False), ("http://fine.test/", False)] * 10
+    assert url_rules.mine_block_rules(labelled(spark, rows)).count() == 0
+
+
+def test_small_baskets_lose_no_rule_that_could_change_a_verdict(spark):
+    draw, rows = random.Random(5), []
+    for _ in range(600):
+        words = draw.sample("abcdefgh", 4)
+        is_bad = {*"abc"} <= {*words} or {*"gh"} <= {*words} or draw.random() < 0.3
+        rows.append(("http://test/" + "/".join(words), is_bad))
+    seen, bad = Counter(), Counter()
+    for url, is_bad in rows:
+        for body in (body for size in range(1, 6) for body in combinations(tokens_of(url), size)):
+            seen[body] += 1
+            bad[body] += is_bad
+    rules = {b: n / seen[b] for b, n in bad.items() if n >= 5 and n / seen[b] >= 0.8}
+    minimal = {body for body in rules if not any({*other} < {*body} for other in rules)}
+    assert {("path:a", "path:b", "path:c"), ("path:g", "path:h")} <= minimal
+
+    mined = url_rules.mine_block_rules(labelled(spark, rows), basket_tokens=2)
+    found = {tuple(rule.body): rule.confidence for rule in mined.collect()}
+    assert minimal <= found.keys() and found.items() <= rules.items()
 
 
 def test_every_sample_page_is_judged_without_python(spark, samples):
