@@ -19,8 +19,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _MAYBE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # Longer words and runs of spaces are encoded in parts, as tiktoken's stack would overflow on them.
 LONGEST_WORD = 2**16
-# A task remembers the tokens of this many words, each of at most so many bytes.
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 400_000, 32
 
 
 @dataclass(frozen=True)
@@ -65,35 +63,54 @@ class Tokenizer:
                 parts = arrays.text_slices(texts, 4 * BLOCK_BYTES)
                 yield pa.concat_arrays([encoder.encode(texts[part]) for part in parts])
 
-        return token_ids(text)
+        return token_ids(F.make_valid_utf8(text))
 
 
-class _WordEncoder(dict):
-    """Encodes each distinct word once. The split pattern always cuts at a space before a word."""
+class _WordEncoder:
+    """Encodes each distinct word of a block once. The split pattern always cuts before a word."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.encoding, self.id_type = tokenizer.encoding(), tokenizer.id_type
         self.end = np.array(tokenizer.end_of_text, self.id_type).tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        text, numbers = word.decode(errors="replace"), []
-        for start in range(0, len(text), LONGEST_WORD):
-            numbers += self.encoding.encode_ordinary(text[start : start + LONGEST_WORD])
-        ids = np.array(numbers, self.id_type).tobytes()
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
+        self.token_bytes = np.zeros(tokenizer.end_of_text, np.int64)
+        self.token_bytes[list(tokenizer.ranks.values())] = list(map(len, tokenizer.ranks))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = arrays.as_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAYBE_SPACE[data[1:]]
+        is_cut = _spaces_before_words(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = arrays.from_bytes(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([*map(self.__getitem__, distinct), self.end], pa.binary())
+        encoded = pa.concat_arrays([self._encode_words(words.dictionary), pa.array([self.end])])
         between = np.searchsorted(cuts, offsets)
-        order = np.insert(words.indices.to_numpy(), between[1:], len(distinct))
+        order = np.insert(words.indices.to_numpy(), between[1:], len(words.dictionary))
         ids, places = arrays.as_bytes(encoded.take(order))
         return arrays.from_bytes(ids, places[between + np.arange(len(between))])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that bring their own space cannot merge with a neighbour, so they share a call."""
+        data, offsets = arrays.as_bytes(words)
+        sizes = np.diff(offsets)
+        spaced = _spaces_before_words(data)[offsets[:-1]] & (sizes > 1) & (sizes <= LONGEST_WORD)
+        alone = pa.array(map(self._encode_alone, words.filter(~spaced).to_pylist()), pa.binary())
+        encoded = pa.concat_arrays([alone, self._encode_together(words.filter(spaced))])
+        return encoded.take(np.where(spaced, len(alone) + spaced.cumsum(), (~spaced).cumsum()) - 1)
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        data, offsets = arrays.as_bytes(words)
+        ids = np.array(self.encoding.encode_ordinary(data.tobytes().decode()), self.id_type)
+        first_ids = np.searchsorted(arrays.offsets_of(self.token_bytes[ids]), offsets)
+        return arrays.from_bytes(ids.view(np.uint8), first_ids * self.id_type.itemsize)
+
+    def _encode_alone(self, word: bytes) -> bytes:
+        text, numbers = word.decode(), []
+        for start in range(0, len(text), LONGEST_WORD):
+            numbers += self.encoding.encode_ordinary(text[start : start + LONGEST_WORD])
+        return np.array(numbers, self.id_type).tobytes()
+
+
+def _spaces_before_words(data: np.ndarray) -> np.ndarray:
+    """For each position and the end, whether it holds a space that no white space follows."""
+    found = np.zeros(len(data) + 1, bool)
+    found[:-2] = (data[:-1] == ord(" ")) & ~_MAYBE_SPACE[data[1:]]
+    return found
