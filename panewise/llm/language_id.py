@@ -25,6 +25,14 @@ N_FEATURES = 2**FEATURE_BITS
 MAX_LANGUAGES = 500
 # Texts are banded by the bit length of their size in bytes.
 _N_BANDS = 33
+# A band with fewer distinct texts is pooled with its neighbours.
+_MIN_POOL_TEXTS = 20
+# A cluster is thin if it has fewer sampled texts than both this number and this share.
+_MIN_CLUSTER_TEXTS, _MIN_CLUSTER_SHARE = 20, 0.05
+# Cosines are counted in steps this fine, so the counts do not grow with the corpus.
+_SCORE_STEPS = 512
+# The standard deviation of a normal distribution, in median absolute deviations.
+_MAD_TO_DEVIATION = 1.4826
 _VECTORS_AT_ONCE = 32
 # Keeps the bytes of lower-case letters and of all non-ASCII characters; others become spaces.
 _LETTERS = np.uint8([b if b >= 0x80 or bytes([b]).islower() else 0x20 for b in range(256)])
@@ -91,9 +99,10 @@ def fit_centroids(
     """Learn from the rows of ``labelled`` that have a ``lang`` and a ``text`` with a letter.
 
     Only the clustering uses a sample, of at most ``sample_per_language`` distinct texts. Document
-    frequencies and rejection limits come from all rows. A text is rejected if its cosine is under
-    ``min_share`` of the mean for its language and length, and ``min_deviations`` standard
-    deviations below that mean.
+    frequencies come from all rows, and rejection limits from all distinct texts. A text is rejected
+    if its cosine is under ``min_share`` of the median for its language and length, and
+    ``min_deviations`` standard deviations below it, as estimated by the median absolute deviation.
+    Where texts of one length are few or out of line, the neighbouring lengths set their limit.
     """
     known = labelled.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
     known = known.withColumn("text", F.make_valid_utf8("text"))
@@ -107,6 +116,7 @@ def fit_centroids(
         texts = sample.sort_by("lot")["text"].combine_chunks()[:sample_per_language]
         vectors = np.concatenate([*unit_vectors(texts, idf)])
         centres = spherical_kmeans(vectors, centroids_per_language)
+        centres = _without_strays(centres, vectors, min_share)
         return pa.table({"lang": sample["lang"][:1], "centroids": [centres.tobytes()]})
 
     n_texts = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))
@@ -146,6 +156,13 @@ def spherical_kmeans(vectors: np.ndarray, k: int, max_steps: int = 20) -> np.nda
     return centroids
 
 
+def _without_strays(centroids: np.ndarray, vectors: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Leave out thin clusters far from all full ones, by which junk would vouch for itself."""
+    sizes = np.bincount((vectors @ centroids.T).argmax(axis=1), minlength=len(centroids))
+    full = sizes >= min(_MIN_CLUSTER_TEXTS, _MIN_CLUSTER_SHARE * len(vectors), sizes.max())
+    return centroids[full | ((centroids @ centroids[full].T).max(axis=1) >= min_cosine)]
+
+
 def _normalised(vectors: np.ndarray) -> np.ndarray:
     lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
     return np.divide(vectors, np.maximum(lengths, 1e-12)[:, None], out=vectors)
@@ -189,21 +206,59 @@ def _inverse_document_frequencies(known: DataFrame) -> np.ndarray:
 def _rejection_limits(
     known: DataFrame, model: LanguageCentroids, min_share: float, min_deviations: float
 ) -> np.ndarray:
-    """The limits never fall as texts get longer.
+    """The least accepted cosine per language and band. Copies of a text count once."""
+    judged = known.select(F.xxhash64("text").alias("text_hash"), model.verdict("text").alias("v"))
+    texts = judged.select("text_hash", "v.*").groupBy("text_hash", "lang_pred", "length_band")
+    texts = texts.agg((F.round(F.max("score") * _SCORE_STEPS) / _SCORE_STEPS).alias("score"))
+    counted = texts.groupBy("lang_pred", "length_band", "score").count().toArrow()
+    limits = np.zeros(model.min_scores.shape)
+    for place, language in enumerate(model.languages):
+        if own := counted.filter(pc.field("lang_pred") == language):
+            columns = (own[name].to_numpy() for name in ("length_band", "score", "count"))
+            limits[place] = _band_limits(*columns, min_share, min_deviations)
+    return limits
+
+
+def _band_limits(
+    bands: np.ndarray,
+    scores: np.ndarray,
+    counts: np.ndarray,
+    min_share: float,
+    min_deviations: float,
+) -> np.ndarray:
+    """One language's limits, from how many of its texts have each band and score.
 
-    A band without texts takes the limit below it, or half of the one above if that is more:
-    halving a text costs it less than half of its cosine.
+    A pool's limit holds at the band of its median text, and is kept between those of the pools
+    beside it, so one pool of junk or near copies cannot move all others. The limits never fall as
+    texts get longer, and each is at least half of the next: halving a text costs it less than half
+    of its cosine.
     """
-    judged = known.select(model.verdict("text").alias("verdict"))
-    mean, deviation = F.avg("score"), F.stddev_pop("score")
-    limit = F.least(min_share * mean, mean - min_deviations * deviation)
-    bands = judged.select("verdict.*").groupBy("lang_pred", "length_band").agg(limit)
-    limits = np.full(model.min_scores.shape, np.nan)
-    for language, band, value in bands.collect():
-        if language in model.languages:
-            limits[model.languages.index(language), band] = value
-    lenient = np.fmin.accumulate(limits[:, ::-1], axis=1)[:, ::-1]
+    pools, centres, pooled = _pools(np.bincount(bands, counts))[bands], [], []
+    for own in np.unique(pools)[:, None] == pools:
+        median = _median(scores[own], counts[own])
+        deviation = _MAD_TO_DEVIATION * _median(np.abs(scores[own] - median), counts[own])
+        pooled.append(min(min_share * median, median - min_deviations * deviation))
+        centres.append(_median(bands[own], counts[own]))
+    if len(pooled) > 2:
+        pooled[1:-1] = np.median([pooled[:-2], pooled[1:-1], pooled[2:]], axis=0)
+        pooled[0] = min(pooled[:2])
+    limits = np.zeros(_N_BANDS)
+    limits[centres] = pooled
     for band in reversed(range(_N_BANDS - 1)):
-        unseen = np.isnan(limits[:, band])
-        lenient[unseen, band] = lenient[unseen, band + 1] / 2
-    return np.maximum.accumulate(np.nan_to_num(lenient), axis=1)
+        limits[band] = max(limits[band], limits[band + 1] / 2)
+    return np.maximum.accumulate(limits)
+
+
+def _pools(sizes: np.ndarray) -> np.ndarray:
+    """Number runs of consecutive bands so that each has enough texts, unless there is only one."""
+    pools, held = np.zeros(len(sizes), int), 0
+    for band, size in enumerate(sizes):
+        if min(held, sizes[band:].sum()) >= _MIN_POOL_TEXTS:
+            pools[band:] += 1
+            held = 0
+        held += size
+    return pools
+
+
+def _median(values: np.ndarray, counts: np.ndarray) -> np.number:
+    return np.quantile(values, 0.5, weights=counts, method="inverted_cdf")

@@ -1,8 +1,10 @@
 """Language identification, by held-out accuracy and against plain vectors."""
 
+import random
 import re
 import zlib
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,20 @@ from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose, stored_rows
 
 # Sentences made up for the test, in languages that the model has not seen.
 FOREIGN = ["Это предложение написано на другом языке. " * 9, "这句话是用另一种语言写的。" * 20]
+CLEAN = [prose(i, 20 + 2 * i) for i in range(300)]
+
+
+def junk(seed, n_words):
+    """Random letters, made up for the test."""
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices(ascii_lowercase, k=6)) for _ in range(n_words))
+
+
+def rejected_among(spark, texts):
+    """The texts that a model rejects after it was fitted on all of them as one language."""
+    docs = documents(spark, [(i, text, "aa") for i, text in enumerate(texts)])
+    found = language_id.identify_languages(docs, language_id.fit_centroids(docs))
+    return {texts[row.doc_id] for row in found.collect() if row.rejected}
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +65,23 @@ def test_new_texts_are_accepted_and_foreign_ones_rejected(spark, model):
     assert all(row.rejected and row.lang_pred in SYLLABLES for row in found[-2:])
 
 
+@pytest.mark.parametrize(
+    "skew", [[junk(100, 20_000)], [junk(101, 400)] * 152], ids=["one long text", "a third copies"]
+)
+def test_junk_in_training_does_not_let_far_texts_through(spark, skew):
+    far = [junk(i, n_words) for i, n_words in enumerate([50, 100, 200, 400])]
+    assert rejected_among(spark, CLEAN + far + skew) == {*far, *skew}
+
+
+@pytest.mark.parametrize("score", [0.1, 1.0])
+@pytest.mark.parametrize("band", range(7, 15))
+def test_one_crowded_band_neither_admits_junk_nor_rejects_usual_texts(band, score):
+    bands, usual = np.arange(8, 14), np.array([0.42, 0.48, 0.6, 0.7, 0.8, 0.9])
+    counted = np.append(bands, band), np.append(usual, score), np.array([50] * 6 + [5000])
+    limits = language_id._band_limits(*counted, 0.5, 3.0)[bands]
+    assert all(limits < usual) and all(limits >= usual / 4)
+
+
 def test_odd_rows(spark, model):
     found = language_id.identify_languages(documents(spark, ODD_ROWS), model).collect()
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in ODD_ROWS)
