@@ -6,7 +6,10 @@ the window's, and the exact weighted Jaccard similarity of their shingles decide
 as much as its words are long. A window is skipped only when too little of its weight occurs in the
 benchmark at all for the exact check to pass, which changes no result.
 
-Words are compared without case and punctuation. The search shuffles no text.
+An item shorter than a shingle is looked up exactly, among all windows of its own number of words.
+
+Words are compared without case and punctuation. In scripts written without spaces, each character
+is a word. The search shuffles no text.
 """
 
 from collections.abc import Iterator
@@ -27,6 +30,12 @@ from panewise.llm.hamming_index import HammingIndex, SortedKeys, distance
 _LEAK = "similarity double, distance int, first_word long, n_words long"
 # How many window starts, and how many shingles of candidates, a task handles at a time.
 _STARTS_AT_ONCE, _SHINGLES_AT_ONCE = 2**14, 2**20
+# A character, with its marks, of the scripts written without spaces or of their shared signs.
+_UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\p{Tibetan}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}"
+    r"\x{3000}-\x{30FF}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF1F}\x{FF61}-\x{FF9F}]\pM*"
+)
 
 
 @dataclass(frozen=True)
@@ -51,7 +60,7 @@ def flag_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. Each leak names an item, and gives the similarity,
     Hamming distance, first word and number of words of its best window, the earliest of ties.
-    A text shorter than a window is one window, and a text shorter than a shingle is one shingle.
+    A text shorter than a window is one window. An item shorter than a shingle must occur whole.
     Null and wordless texts and items match nothing, and a clean row has similarity 0. Null and
     repeated ids pass through, and other columns are ignored.
     """
@@ -110,18 +119,18 @@ def _shards(items: DataFrame, shard_bytes: int, depth: int = 0) -> Iterator[pa.T
 
 
 @dataclass(frozen=True)
-class Shingles:
-    """The hashes and weights of the shingles of some texts, and each text's shingles and words."""
+class Words:
+    """The hashes and sizes of the words of some texts, and the offsets between texts."""
 
     hashes: np.ndarray
-    weights: np.ndarray
-    counts: np.ndarray
-    n_words: np.ndarray
+    sizes: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, shingle_words: int) -> "Shingles":
-        """The shingles of ``texts``, in order."""
-        words, offsets = arrays.split_words(texts)
+    def of(cls, texts: pa.Array) -> "Words":
+        """The words of ``texts``, in order."""
+        spaced = pc.replace_substring_regex(texts.cast(pa.string()), _UNSPACED, r" \0 ")
+        words, offsets = arrays.split_words(spaced)
         words = words.dictionary_encode()
         plain = pc.utf8_lower(words.dictionary)
         marked = pc.invert(pc.utf8_is_alnum(plain))
@@ -131,18 +140,36 @@ class Shingles:
         sizes, codes = pc.binary_length(plain).to_numpy(), words.indices.to_numpy()
         is_word = sizes[codes] > 0
         codes, offsets = codes[is_word], arrays.offsets_of(is_word)[offsets]
+        return cls(np.fromiter(digests, np.uint64)[codes], sizes[codes], offsets)
+
+
+@dataclass(frozen=True)
+class Shingles:
+    """The hashes and weights of the shingles of some texts, and each text's shingles and words."""
+
+    hashes: np.ndarray
+    weights: np.ndarray
+    counts: np.ndarray
+    n_words: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, shingle_words: int) -> "Shingles":
+        """The shingles of ``texts``, in order."""
+        return cls.of_words(Words.of(texts), shingle_words)
 
+    @classmethod
+    def of_words(cls, words: Words, shingle_words: int) -> "Shingles":
+        """The shingles of texts that are already split."""
         # Empty words fill up a text that is shorter than a shingle.
-        n_words = np.diff(offsets)
+        n_words = np.diff(words.offsets)
         missing = np.where(n_words > 0, np.maximum(shingle_words - n_words, 0), 0)
-        codes = np.insert(codes, np.repeat(offsets[1:], missing), len(plain))
+        gaps = np.repeat(words.offsets[1:], missing)
         counts = np.maximum(n_words + missing - shingle_words + 1, 0)
         first = arrays.ranges(arrays.offsets_of(n_words + missing)[:-1], counts)
-        word_hashes = np.append(np.fromiter(digests, np.uint64), np.uint64(0))[codes]
-        hashes = word_hashes
+        hashes = word_hashes = np.insert(words.hashes, gaps, 0)
         for step in range(1, shingle_words):
             hashes = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + word_hashes[step:]
-        letters = arrays.offsets_of(np.append(sizes, 0)[codes])
+        letters = arrays.offsets_of(np.insert(words.sizes, gaps, 0))
         weights = letters[first + shingle_words] - letters[first]
         return cls(arrays.scramble(hashes[first]).view(np.int64), weights, counts, n_words)
 
@@ -159,11 +186,45 @@ class Shingles:
         return prints
 
 
+class ShortItems:
+    """The items of ``n_words`` words, fewer than a shingle. A window equals one or is unlike it."""
+
+    def __init__(self, words: Words, n_words: int) -> None:
+        shingles = Shingles.of_words(words, n_words)
+        items = np.flatnonzero(shingles.n_words == n_words)
+        hashes = shingles.hashes[arrays.offsets_of(shingles.counts)[items]]
+        terms, self._counts = np.unique(hashes, return_counts=True)
+        self._n_words, self._terms = n_words, SortedKeys(terms)
+        self._items, self._offsets = items[np.argsort(hashes)], arrays.offsets_of(self._counts)
+
+    def first_copies(self, words: Words) -> dict[str, np.ndarray]:
+        """The first copy of each item in each text, as ``ItemIndex.best_windows`` reports it."""
+        windows = Shingles.of_words(words, self._n_words)
+        offsets = arrays.offsets_of(windows.counts)
+        start, term = self._terms.find(windows.hashes)
+        text = np.searchsorted(offsets, start, "right") - 1
+        first = np.unique(text * len(self._counts) + term, return_index=True)[1]
+        n_items = self._counts[term[first]]
+        copy = np.repeat(first, n_items)
+        return {
+            "text": text[copy],
+            "item": self._items[arrays.ranges(self._offsets[term[first]], n_items)],
+            "similarity": np.ones(len(copy)),
+            "distance": np.zeros(len(copy), np.int32),
+            "first_word": start[copy] - offsets[text[copy]],
+            "n_words": np.full(len(copy), self._n_words),
+        }
+
+
 class ItemIndex:
     """The fingerprints and shingles of benchmark items, as a task needs them."""
 
     def __init__(self, texts: pa.Array, search: LeakSearch) -> None:
-        items = Shingles.of(texts, search.shingle_words)
+        words = Words.of(texts)
+        n_words = np.diff(words.offsets)
+        is_short = n_words < search.shingle_words
+        self._short = [ShortItems(words, size) for size in np.unique(n_words[is_short]) if size]
+        items = Shingles.of(pc.if_else(is_short, "", texts), search.shingle_words)
         offsets = arrays.offsets_of(items.counts)
         self._search, self._sizes = search, np.unique(items.counts[items.counts > 0])
         self._prints = items.simhash(offsets[:-1], offsets[1:])
@@ -178,7 +239,8 @@ class ItemIndex:
 
     def best_windows(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """The best window for each ``text`` and ``item`` that leaks into it, both by position."""
-        shingles = Shingles.of(texts, self._search.shingle_words)
+        words = Words.of(texts)
+        shingles = Shingles.of_words(words, self._search.shingle_words)
         offsets = arrays.offsets_of(shingles.counts)
         found = [np.zeros((5, 0)), *map(np.array, self._similar_windows(shingles, offsets))]
         *whole, similarity = np.concatenate(found, axis=1)
@@ -194,7 +256,11 @@ class ItemIndex:
             "first_word": start - offsets[text],
             "n_words": stop - start + (shingles.n_words - shingles.counts)[text],
         }
-        return {name: values[best] for name, values in columns.items()}
+        copies = [items.first_copies(words) for items in self._short]
+        return {
+            name: np.concatenate([values[best], *(part[name] for part in copies)])
+            for name, values in columns.items()
+        }
 
     def _similar_windows(self, shingles: Shingles, offsets: np.ndarray) -> Iterator[list]:
         term = np.full(len(shingles.hashes), -1)

@@ -33,9 +33,9 @@ def plain_simhash(words):
 def plain_best_window(words, item, radius):
     found, wanted = [], weighted(item)
     for start in range(max(len(words) - len(item), 0) + 1):
-        window = words[start : start + len(item) if len(item) >= 5 else start + 5]
+        window = words[start : start + len(item)]
         similarity = (weighted(window) & wanted).total() / (weighted(window) | wanted).total()
-        if similarity >= 0.8 and (len(item) >= 5 or start == 0):
+        if similarity >= 0.8:
             bits = (plain_simhash(window) ^ plain_simhash(item)).bit_count()
             found += [(similarity, bits, start, len(window))] * (bits <= radius)
     return max(found, key=lambda window: window[0], default=None)
@@ -83,7 +83,7 @@ def test_odd_rows_and_disguised_passages(spark, shard_bytes):
         (3, ITEMS[5][1], [5]),
         (None, ITEMS[2][1], [2]),
         (9008, ITEMS[4][1], [4]),
-        (4, f"{ITEMS[5][1]} and more words", []),
+        (4, f"{ITEMS[5][1]} and more words", [5]),
     ]
     rows = leaks + [(*row, []) for row in ODD_ROWS]
     docs = documents(spark, [row[:2] for row in rows])
@@ -97,6 +97,26 @@ def test_odd_rows_and_disguised_passages(spark, shard_bytes):
     assert Counter(row[:2] for row in kept.collect()) == Counter(r[:2] for r in rows if not r[2])
 
 
+def test_short_items_are_found_inside_longer_texts():
+    items = ["red", "Red fox!", "red fox", "fox ran off", "the red fox ran", "off the", None]
+    texts = ["So the RED fox ran off.", "the reddish fox ran", "a red, red fox", "fox", None]
+    found = ItemIndex(pa.array(items), LeakSearch()).best_windows(pa.array(texts))
+    places = [(0, 0, 2, 1), (0, 1, 2, 2), (0, 2, 2, 2), (0, 3, 3, 3), (0, 4, 1, 4)]
+    places += [(2, 0, 1, 1), (2, 1, 2, 2), (2, 2, 2, 2)]
+    assert sorted(zip(*found.values())) == [(t, i, 1.0, 0, *span) for t, i, *span in places]
+
+
+def test_items_without_spaces_are_found_inside_longer_texts(spark):
+    # Questions made up for the test.
+    items = ["哪一条河流经这座城市？", "このコーヒーはいくらですか", "แม่น้ำสายใดยาวที่สุด", "长江"]
+    texts = [f"请回答{item}然后继续" for item in items] + ["请回答这座山有多长然后继续"]
+    docs, items = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    found = sorted(decontamination.flag_leaks(docs, items).collect())
+    leaks = [[(x.item_id, x.similarity, x.first_word) for x in row.leaks] for row in found]
+    assert leaks == [[(i, 1.0, 3)] for i in range(4)] + [[]]
+    assert [row.doc_id for row in decontamination.drop_leaks(docs, items).collect()] == [4]
+
+
 def test_empty_tables(spark):
     assert decontamination.flag_leaks(documents(spark, []), benchmark(spark, ITEMS)).count() == 0
     assert decontamination.drop_leaks(documents(spark, ITEMS), benchmark(spark, [])).count() == 6
