@@ -1,6 +1,6 @@
 """Connected components of a graph whose links are rows of a DataFrame."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,24 +9,28 @@ from pyspark.sql import functions as F
 
 from panewise.llm.frames import salted_lookup, store
 
-# The most links that one task may hold: 16 MB of node ids.
-TASK_LINKS = 1_000_000
+# The most links that are left to the single last task.
+TASK_LINKS = 1_000
+# How many links a task gathers before it reduces them: 16 MB of node ids.
+_LINKS_AT_ONCE = 1_000_000
 
 
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """``node, root`` for every node that is not itself the root of its component.
 
-    ``links`` has the integer columns ``node`` and ``other``. The graph is contracted with joins,
-    each node into its first neighbour in a pseudo-random order, which shrinks it geometrically.
+    ``links`` has the integer columns ``node`` and ``other``. Every partition reduces its links to
+    stars, at the start and after each step. A step contracts the graph with joins, each node into
+    its first neighbour in a pseudo-random order, which shrinks it geometrically.
     Once at most ``task_links`` links are left, one task finishes them. Every step is stored.
     """
-    links, steps = store(links, "links"), []
+    # Stored first: if Python made the links, one task would otherwise keep two Python workers.
+    links, steps = store(_reduced(store(links, "links")), "links"), []
     while links.count() > task_links:
         steps.append(store(_first_neighbours(links, seed=len(steps)), "contraction"))
         for end in ("node", "other"):
             links = _relabel(links, end, steps[-1])
         ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-        links = store(links.where("node != other").select(*ends).distinct(), "links")
+        links = store(_reduced(links.where("node != other").select(*ends).distinct()), "links")
     roots = store(links.coalesce(1).mapInArrow(_finish, "node long, root long"), "roots")
     for step in reversed(steps):
         # The labels of a contracted graph name groups, so they say nothing of a node that moved.
@@ -50,6 +54,23 @@ def spanning_stars(nodes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, n
     return names[led], names[root[led]]
 
 
+def _reduced(links: DataFrame) -> DataFrame:
+    """The same components, without the links that a partition can tell are needless."""
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_held += len(batch)
+            if n_held >= _LINKS_AT_ONCE:
+                yield from _finish(held)
+                held, n_held = [], 0
+        yield from _finish(held)
+
+    ends = links.select(F.col("node").cast("long"), F.col("other").cast("long"))
+    return ends.mapInArrow(stars, "node long, root long").withColumnRenamed("root", "other")
+
+
 def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
     both_ways = links.unionByName(links.selectExpr("other AS node", "node AS other"))
     place = F.xxhash64(F.lit(seed), "other")
@@ -63,7 +84,7 @@ def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     return moved.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
         links = pa.concat_batches(held)
         nodes, roots = spanning_stars(links["node"].to_numpy(), links["other"].to_numpy())

@@ -91,3 +91,20 @@ def test_contraction_joins_long_paths_and_large_stars(spark):
     roots = connected_components(table, task_links=30).collect()
     assert groups_of(names, roots) == groups_of(names, links)
     assert len(dict(roots)) == len(roots) and not set(dict(roots)) & set(dict(roots).values())
+
+
+def test_only_a_small_remainder_reaches_the_last_task(spark, many_tasks, monkeypatch):
+    names = random.Random(2).sample(range(-(10**6), 10**6), 6000)
+    links = [pair for i in range(0, 6000, 6) for pair in combinations(names[i : i + 6], 2)]
+    table = spark.createDataFrame(pa.table(list(zip(*links)), names=["node", "other"]))
+    gathered, coalesce = [], type(table).coalesce
+
+    def counted(rows, tasks):
+        gathered.append(rows.count())
+        return coalesce(rows, tasks)
+
+    monkeypatch.setattr(type(table), "coalesce", counted)
+    roots = connected_components(table.repartition(4)).collect()
+    assert groups_of(names, roots) == groups_of(names, links)
+    assert len(roots) == 5000 and len(set(dict(roots).values())) == 1000
+    assert max(gathered) < len(links) / 10
