@@ -8,6 +8,7 @@ probabilities sum to one over a vocabulary of any size, while the network stays
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,9 @@ from panewise.llm.log_bilinear import CONTEXT, LogBilinear
 
 # No word is empty, so the empty string can be the end token.
 END = ""
-WORD_UNITS, SHARED_UNITS = 1024, 1021
+MIN_WORD_UNITS, SHARED_UNITS = 1024, 1021
+# A token that is seen this often has enough examples to learn a unit of its own.
+_WORD_UNIT_COUNT = 100
 # Only tokens up to this size are broadcast, which bounds the bytes of the common tokens.
 _COMMON_TOKEN_BYTES = 32
 # Where each training phase ends, in shares of the texts. Tasks average their models after each.
@@ -37,18 +40,20 @@ _PHASE_ENDS = (0.125, 0.5, 1.0)
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest tokens with their counts, commonest first."""
+    """The commonest tokens with their counts, commonest first. The first ``n_words`` are units."""
 
     tokens: pa.Array
     counts: np.ndarray
+    n_words: int
 
     def examples(self, tokens: pa.Array, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each token, its context units and own unit, and its place in the lexicon or -1."""
         place = pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
-        units = np.where((place >= 0) & (place < WORD_UNITS), place, _shared_units(tokens))
+        shared = self.n_words + _shared_units(tokens)
+        units = np.where((place >= 0) & (place < self.n_words), place, shared)
         position = arrays.ranges(np.zeros_like(sizes), sizes)
         columns = [
-            np.where(position >= back, np.roll(units, back), WORD_UNITS + SHARED_UNITS)
+            np.where(position >= back, np.roll(units, back), self.n_words + SHARED_UNITS)
             for back in range(CONTEXT, -1, -1)
         ]
         return np.column_stack(columns), place
@@ -71,27 +76,31 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, width: int = 16, common_tokens: int = 2**18
+    docs: DataFrame, width: int = 16, common_tokens: int = 2**18, normaliser_bytes: int = 2**26
 ) -> LanguageModel:
     """Count all tokens in the ``text`` of ``docs``, and train the network once on each of them.
 
     ``width`` is the size of an embedding. The counts of the ``common_tokens`` commonest tokens are
     broadcast for scoring and the others are joined, so that number changes no result. A null text
     is empty and repeated rows count again. Without rows, all units are about equally likely.
+
+    The number of word units grows with the corpus, as far as the table of all contexts' normalisers
+    fits ``normaliser_bytes``. Every scoring task holds that table; the default allows 3,074 words.
     """
     texts = docs.select("text")
     counted = texts.mapInArrow(_count_tokens, "token string, unit int, count long")
     vocabulary = counted.groupBy("token", "unit").agg(F.sum("count").alias("count"))
     vocabulary = store(vocabulary, "vocabulary")
-    lexicon = _commonest(vocabulary, max(common_tokens, WORD_UNITS))
-    words = Lexicon(pa.concat_arrays([lexicon.tokens[:WORD_UNITS]]), lexicon.counts[:WORD_UNITS])
+    lexicon = _commonest(vocabulary, common_tokens, isqrt(normaliser_bytes // 4) - 1 - SHARED_UNITS)
+    n_words = lexicon.n_words
+    words = Lexicon(pa.concat_arrays([lexicon.tokens[:n_words]]), lexicon.counts[:n_words], n_words)
 
-    masses, n_tokens, n_types = np.ones(WORD_UNITS + SHARED_UNITS), 0, 0
+    masses, n_tokens, n_types = np.ones(n_words + SHARED_UNITS), 0, 0
     by_unit = vocabulary.groupBy("unit").agg(F.sum("count"), F.count("*"))
     for unit, tokens, types in by_unit.collect():
-        masses[unit] += tokens + types
+        masses[n_words + unit] += tokens + types
         n_tokens, n_types = n_tokens + tokens, n_types + types
-    np.subtract.at(masses, _shared_units(words.tokens), words.counts + 1)
+    np.subtract.at(masses, n_words + _shared_units(words.tokens), words.counts + 1)
     masses[: len(words.counts)] += words.counts
     network = _fit_network(texts, words, masses / masses.sum(), width)
     return LanguageModel(vocabulary.drop("unit"), n_tokens, n_types, lexicon, masses, network)
@@ -106,9 +115,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     repeated ids pass through, and other columns are ignored.
     """
     parts = (model.lexicon, model.unit_masses, model.network, model.network.log_normalisers())
+    # In a closure, a worker would hold the normalisers twice: pickled and unpickled.
+    shared = docs.sparkSession.sparkContext.broadcast(parts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_score(block, *parts) for block in text_blocks(batches, 2 * BLOCK_BYTES))
+        return (_score(block, *shared.value) for block in text_blocks(batches, 2 * BLOCK_BYTES))
 
     scored = docs.select("doc_id", "text").mapInArrow(
         score,
@@ -149,7 +160,7 @@ def _shared_units(tokens: pa.Array) -> np.ndarray:
     padded = np.concatenate([np.zeros(4, np.uint8), data])
     last_bytes = np.ndarray(len(data) + 1, ">u4", padded, strides=1)[offsets[1:]]
     ending = last_bytes & ((1 << 8 * np.minimum(np.diff(offsets), 3)) - 1)
-    return WORD_UNITS + ending.astype(np.int32) % SHARED_UNITS
+    return ending.astype(np.int32) % SHARED_UNITS
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,19 +169,22 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": tokens, "unit": _shared_units(tokens), "count": counts})
 
 
-def _commonest(vocabulary: DataFrame, limit: int) -> Lexicon:
+def _commonest(vocabulary: DataFrame, limit: int, max_words: int) -> Lexicon:
     """The tokens of the word units, and beyond them those of the highest counts that all fit."""
     short = vocabulary.where(F.octet_length("token") <= _COMMON_TOKEN_BYTES)
     levels = short.groupBy("count").agg(F.count("*").alias("types"))
-    levels = levels.orderBy(F.desc("count")).limit(limit).toArrow()
-    fitting = levels["count"].to_numpy()[np.cumsum(levels["types"].to_numpy()) <= limit]
-    if levels["types"].to_numpy()[: len(fitting)].sum() >= WORD_UNITS:
+    levels = levels.orderBy(F.desc("count")).limit(max(limit, max_words, MIN_WORD_UNITS)).toArrow()
+    counts, types = levels["count"].to_numpy(), levels["types"].to_numpy()
+    n_words = max(MIN_WORD_UNITS, min(int(types[counts >= _WORD_UNIT_COUNT].sum()), max_words))
+    fitting = counts[np.cumsum(types) <= max(limit, n_words)]
+    if types[: len(fitting)].sum() >= n_words:
         chosen = short.where(F.col("count") >= int(fitting[-1]))
     else:
-        chosen = short.orderBy(F.desc("count"), "token").limit(WORD_UNITS)
+        chosen = short.orderBy(F.desc("count"), "token").limit(n_words)
     common = chosen.select("token", "count").toArrow()
     common = common.sort_by([("count", "descending"), ("token", "ascending")])
-    return Lexicon(common["token"].combine_chunks().cast(pa.string()), common["count"].to_numpy())
+    tokens = common["token"].combine_chunks().cast(pa.string())
+    return Lexicon(tokens, common["count"].to_numpy(), n_words)
 
 
 def _fit_network(texts: DataFrame, words: Lexicon, prior: np.ndarray, width: int) -> LogBilinear:

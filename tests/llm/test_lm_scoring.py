@@ -63,6 +63,22 @@ def test_word_order_is_learned(spark):
     assert ordered.perplexity < 3 and shuffled.score < shuffled.base_score
 
 
+def test_word_units_follow_the_corpus_as_far_as_memory_allows(spark):
+    words = [f"w{i:04}ing" for i in range(1300)]
+    training = [" ".join(words[i % 50 :]) for i in range(300)]
+    docs = documents(spark, enumerate(training))
+    model = lm_scoring.train_language_model(docs)
+    texts = [" ".join(words[-100:]), " ".join(reversed(words[-100:]))]
+    scores = lm_scoring.score_documents(documents(spark, enumerate(texts)), model)
+    ordered, backwards = sorted(scores.collect())
+    assert ordered.perplexity < backwards.perplexity / 2
+    assert model.lexicon.n_words == sum(n >= 100 for n in count_tokens(training).values())
+
+    small = lm_scoring.train_language_model(docs, normaliser_bytes=18 * 2**20)
+    assert 1024 < small.lexicon.n_words < 1301
+    assert small.network.log_normalisers().nbytes <= 18 * 2**20
+
+
 def test_odd_rows_score_alike_whether_counts_are_broadcast_or_joined(spark):
     training = ODD_ROWS[1:] + [(1, "x" * 5000), (2, prose(2, 5000, "bb"))]
     rows = [*ODD_ROWS, (1, "x" * 5000), (3, prose(3, 500, "bb") + " unseen")]
