Store the sort keys once in sort_all_fields_job

Symptom: Sorting 450,000 lines read 2.7 million rows, most of them intermediate copies of the sort keys.
Evidence: The stage profile shows the 439,967 distinct keys written twice, as counts and as positions, and read back in full four times.
Fix: Number the keys of each range before storing them, and keep the range's total on its last key. Positions are then a projection of that one table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1316 -> 1069 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 19.89 -> 19.83 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6607 -> 3619 s, shuffle 9.06 -> 9.06 GB, spill 0.03 -> 0.03 GB, read 72.74 -> 73.36 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1417 -> 977 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 19.89 -> 19.83 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -25,12 +25,20 @@ def with_sort_position(rows: DataFrame, key: str) -> DataFrame:
     """
     order = F.asc_nulls_last(key)
     ranges = rows.groupBy(key).count().repartitionByRange(order)
+    in_range = Window.partitionBy("part").orderBy(order)
+    before = in_range.rowsBetween(Window.unboundedPreceding, -1)
+    numbered = ranges.withColumn("part", F.spark_partition_id()).withColumns(
+        {
+            "earlier": F.coalesce(F.sum("count").over(before), F.lit(0)),
+            "is_last": F.lead("count").over(in_range).isNull(),
+        }
+    )
+    # Only the last key of a range holds its total, so looking the totals up skips most pages.
+    total = F.when(F.col("is_last"), F.col("earlier") + F.col("count")).alias("total")
     # Range bounds come from a sample, so they are fixed in storage before they are used twice.
-    counts = materialize(ranges.withColumn("part", F.spark_partition_id()), "key-counts")
-    totals = dict(counts.groupBy("part").sum("count").collect())
+    stored = materialize(numbered.select(key, "part", "earlier", total), "positions")
+    totals = dict(stored.where(F.isnotnull("total")).select("part", "total").collect())
     sizes = (totals.get(part, 0) for part in range(max(totals, default=0)))
     starts = ", ".join(f"{start}L" for start in accumulate(sizes, initial=1))
-    earlier = Window.partitionBy("part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    position = F.expr(f"array({starts})[part]") + F.coalesce(F.sum("count").over(earlier), F.lit(0))
-    positions = materialize(counts.select(key, position.alias("sort_position")), "positions")
-    return lookup(rows, positions, key)
+    position = F.expr(f"array({starts})[part]") + F.col("earlier")
+    return lookup(rows, stored.select(key, position.alias("sort_position")), key)

@@ -1,12 +1,14 @@
 """The properties of plans and helpers that keep the jobs workable on a large cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from panewise.operators import checks, joins
+from panewise.operators.ordering import with_sort_position
 from panewise.plans.catalog import QUERIES
 from panewise.session import SHARED_FOLDER_SETTING, new_folder
 from panewise.sources.quarantine import accepted
@@ -77,6 +79,22 @@ def test_lookup_keeps_every_row_whether_or_not_the_table_is_broadcast(spark, bro
     assert_same_rows(found, [(number, key, entries.get(key)) for number, key in enumerate(keys)])
 
 
+@pytest.mark.parametrize(
+    "keys",
+    [[], [None] * 3, ["b", "", *[None] * 20, *["hot"] * 200, *map(str, range(300))]],
+    ids=["empty", "only nulls", "many ranges"],
+)
+def test_sort_positions_need_only_one_stored_table(spark, many_tasks, keys):
+    every_row_twice = list(enumerate(keys)) * 2
+    rows = spark.createDataFrame(every_row_twice, "number int, key string")
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    nr_tables = len(list(shared.iterdir()))
+    found = with_sort_position(rows, "key")
+    in_order = sorted(keys * 2, key=lambda key: (key is None, key or ""))
+    assert_same_rows(found, [(n, key, in_order.index(key) + 1) for n, key in every_row_twice])
+    assert len(list(shared.iterdir())) == nr_tables + 1
+
+
 def test_a_storm_of_copies_is_thinned_before_any_shuffle(spark, plan_of):
     key = F.when(F.col("id") % 1000 == 0, F.col("id"))
     thinned = thin_copies(spark.range(0, 80_000, 1, 4).select(key.alias("key")), ["key"])
