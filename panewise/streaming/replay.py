@@ -35,7 +35,8 @@ def replay_events(events: DataFrame, folder: str, grid: WindowGrid = DEFAULT_GRI
         Closing(Clock.STANDING),
         quarantine=f"{folder}/quarantine",
     )
-    deliver_metrics(spark, metrics_topic, received, Run(f"{folder}/subscription", Until.CAUGHT_UP))
+    subscription = Run(f"{folder}/subscription", Until.CAUGHT_UP)
+    deliver_metrics(spark, metrics_topic, received, subscription, direct=True)
     return received.records(spark, schemas.CLIENT_METRICS)
 
 

@@ -11,6 +11,7 @@ from panewise.operators import checks, decoding
 from panewise.operators.ordering import latest
 from panewise.operators.published import NEWEST_MESSAGE
 from panewise.schemas import BIGINT, CLIENT_METRICS, DATE, DOUBLE, ENVELOPE, INT, STRING
+from panewise.sources import filesystem
 from panewise.sources.partitioned_table import PartitionedTable
 from panewise.sources.quarantine import MESSAGE_EVIDENCE, screened
 from panewise.sources.revised_table import RevisedTable
@@ -27,6 +28,8 @@ ALERT = schemas.record(
 
 # Changes rewrite only those buckets of the status board that hold one of their clients.
 _BOARD_BUCKETS = 16
+# In a subscription's checkpoint, the name of the query that writes to the sink tells its kind.
+_DIRECT, _STAGED = "direct", "deliveries"
 
 
 def deliver_metrics(
@@ -36,15 +39,27 @@ def deliver_metrics(
     run: Run,
     quarantine: str | None = None,
     view: Callable[[DataFrame], None] | None = None,
+    direct: bool = False,
 ) -> None:
     """Decode every message and deliver it with its id; nothing is merged or left out.
 
     The checkpoint is the subscription. A read position is committed to it only after the sink
     has the rows, so a restart begins with the first message that was not yet acknowledged.
     ``view`` is shown each micro-batch on its way to the sink.
+
+    A ``direct`` subscription decodes straight into the sink, without staging the rows and reading
+    them again, and can never have a quarantine or a view. A subscription goes on as it was begun.
     """
     decoded = decoding.decode(source.subscribe(spark), "payload", CLIENT_METRICS)
     checked = checks.check_encoding(decoded, "payload")
+    was_direct = filesystem.exists(spark, f"{run.checkpoint}/{_DIRECT}")
+    was_staged = filesystem.exists(spark, f"{run.checkpoint}/{_STAGED}")
+    if was_direct or (direct and not was_staged):
+        if quarantine is not None or view is not None:
+            raise ValueError(f"{run.checkpoint} is direct, and cannot have a quarantine or a view")
+        with screened(checked, DELIVERY.names, MESSAGE_EVIDENCE, quarantine) as rows:
+            run_stream(spark, _DIRECT, sink.writer(rows), run)
+        return
 
     def stage(batch: DataFrame, handover: Handover) -> None:
         number, reused = handover.number, view is not None
@@ -54,7 +69,7 @@ def deliver_metrics(
                 view(rows)
 
     relay = Relay(spark, run)
-    relay.carry(checked, stage, "deliveries", sink.writer(relay.rows(DELIVERY)))
+    relay.carry(checked, stage, _STAGED, sink.writer(relay.rows(DELIVERY)))
 
 
 def send_slow_alerts(

@@ -305,3 +305,11 @@ def test_a_replay_resumes_without_publishing_or_sending_twice(spark, tmp_path, m
     for _ in range(2):
         received = replay.replay_events(frame(spark, events), str(tmp_path))
         assert_same_rows(received, plain_metrics(events))
+
+
+def test_a_replay_delivers_its_results_without_staging_them(spark, tmp_path):
+    events = [event("10:00:30", client_name=name) for name in (None, None, "", "A")]
+    received = replay.replay_events(frame(spark, events), str(tmp_path))
+    assert_same_rows(received, plain_metrics(events))
+    assert len(list(tmp_path.glob("subscription/*/offsets"))) == 1
+    assert not (tmp_path / "subscription/relay").exists()

@@ -183,6 +183,28 @@ def test_a_message_is_acknowledged_only_once_it_is_delivered(spark, source, run,
     assert_same_rows(spark.read.parquet(path).select("message_id"), [(1,), (2,), (3,)])
 
 
+@pytest.mark.parametrize(("first", "then"), [(True, True), (True, False), (False, True)])
+def test_a_subscription_resumes_as_it_was_begun(spark, source, run, tmp_path, first, then):
+    sink, result = TableSink(f"{tmp_path}/delivered"), metrics_json("10:00:00", client_name=None)
+    arrive(source.path, [message(1, "10:00:01", result)] * 2)
+    subscriber.deliver_metrics(spark, source, sink, run, direct=first)
+    arrive(source.path, [message(2, "10:00:02", "{}")])
+    subscriber.deliver_metrics(spark, source, sink, run, direct=then)
+    repeated, empty = (1, None, 1, 30, 1.5, 20.0, "2025-03-30 10:00:00"), (2, *[None] * 6)
+    assert_same_rows(sink.records(spark, subscriber.DELIVERY), [repeated, repeated, empty])
+
+
+def test_a_direct_subscription_stays_strict(spark, source, run, tmp_path):
+    sink = TableSink(f"{tmp_path}/delivered")
+    # The second message is made up for the test, and cut off on purpose.
+    arrive(source.path, [message(1, "10:00:01", "{}"), message(2, "10:00:02", '{"date"')])
+    with pytest.raises(StreamingQueryException, match="bad record: not_json_object"):
+        subscriber.deliver_metrics(spark, source, sink, run, direct=True)
+    assert sink.records(spark, subscriber.DELIVERY).isEmpty()
+    with pytest.raises(ValueError, match="cannot have a quarantine"):
+        subscriber.deliver_metrics(spark, source, sink, run, quarantine=f"{tmp_path}/bad")
+
+
 def test_a_silence_is_shown_while_it_lasts_then_completed_and_can_still_be_split(spark, tmp_path):
     log, start = SilenceLog(spark, f"{tmp_path}/log"), at("2025-03-28 10:00:00")
 
