@@ -1,6 +1,6 @@
 """The streaming job: per-client metrics of delivered translations, sent as windows close."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,6 +113,7 @@ class _Intake:
                 F.max(F.unix_seconds(reading)).alias("newest"),
                 F.max("beat").alias("beat"),
                 F.count("fault").alias("nr_bad"),
+                F.count_if(counted).alias("nr_counted"),
                 F.count_if(counted & (first <= last)).alias("nr_overtaken"),
             )
             lanes = lanes.collect()
@@ -127,7 +128,9 @@ class _Intake:
                 }
                 overtaken = batch.where(counted & (first <= last)).drop("lane", "fault", "beat")
                 set_aside(overtaken.withColumns(notes), self.stragglers, handover.number)
-            self.windows.panes(batch.where(counted), handover.clock).write.parquet(handover.rows)
+            if any(lane.nr_counted for lane in lanes):
+                panes = self.windows.panes(batch.where(counted), handover.clock)
+                panes.write.parquet(handover.rows)
 
         shown = {lane.lane: Lane(lane.nr_rows, lane.newest) for lane in lanes if lane.nr_rows}
         complete = self.pacing.advance(shown, handover.marks)
@@ -143,14 +146,15 @@ def _send(events: DataFrame, intake: _Intake, sink: Sink, run: Run, read_limit:
     source = events.unionByName(heartbeat.stream(), allowMissingColumns=True)
     closed = windows.close(relay.rows(windows.panes(events, None).schema), relay.clock())
     writer = sink.writer(_results(closed, windows.grid, windows.closing))
+    end_time = None
     if run.until == Until.DRAINED:
         # Time may end together with the last input, but not ahead of input that is held back.
-        if read_limit is not None:
-            backlog = Relay(spark, replace(run, until=Until.CAUGHT_UP))
-            backlog.carry(source, intake.stage, "metrics", writer)
-        heartbeat.end_time()
+        if read_limit is None:
+            heartbeat.end_time()
+        else:
+            end_time = heartbeat.end_time
     watch = heartbeat.beat_if_idle if run.until == Until.STOPPED else None
-    relay.carry(source, intake.stage, "metrics", writer, watch)
+    relay.carry(source, intake.stage, "metrics", writer, watch, add_last_input=end_time)
 
 
 def _results(windows: DataFrame, grid: WindowGrid, closing: Closing) -> DataFrame:

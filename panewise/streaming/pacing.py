@@ -80,8 +80,10 @@ class FileBacklog(Pacing):
         taken = {*lanes, *marks.get("last_files", [])}
         front = max(map(_written, taken), default=0)
         marks["last_files"] = sorted(name for name in taken if _written(name) == front)
-        since = F.timestamp_micros(F.lit(max([front, *map(_written, self._waiting)])))
-        new = self.all_rows().where(F.col("_metadata.file_modification_time") >= since)
+        since = max([front, *map(_written, self._waiting)])
+        known = [name for name in (*taken, *self._waiting) if _written(name) == since]
+        is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(since))
+        new = self.all_rows().where(is_recent & ~self.lane().isin(known))
         earliest = new.groupBy(self.lane()).agg(F.min(F.unix_seconds("publish_time"))).collect()
         self._waiting = {
             name: time

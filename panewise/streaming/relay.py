@@ -54,8 +54,13 @@ class Relay:
         name: str,
         writer: DataStreamWriter,
         watch: Callable[[StreamingQuery], None] | None = None,
+        add_last_input: Callable[[], None] | None = None,
     ) -> None:
-        """Run both queries. ``stage`` writes a micro-batch's rows and updates its handover."""
+        """Run both queries. ``stage`` writes a micro-batch's rows and updates its handover.
+
+        ``add_last_input`` is called once the source is caught up, and what it adds is carried too.
+        The second query keeps running meanwhile, since a new start would load all its state again.
+        """
         with following(self.spark, name, writer, self.run) as follower:
 
             def take(batch: DataFrame, number: int) -> None:
@@ -70,6 +75,9 @@ class Relay:
                     filesystem.discard(self.spark, own_path)
 
             run_batches(source, take, self.run, watch)
+            if add_last_input is not None:
+                add_last_input()
+                run_batches(source, take, self.run, watch)
 
     def _hand_over(self, handover: Handover, follower: StreamingQuery) -> list[str]:
         """Let the follower finish the rows and then the clock; return the files that it read."""

@@ -1,11 +1,13 @@
 """The streaming client metrics, micro-batch by micro-batch and across restarts."""
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +20,7 @@ from panewise.sources import filesystem
 from panewise.sources.sinks import TableSink
 from panewise.sources.tables import EventFeed
 from panewise.sources.topics import FolderTopic, PartitionedTopic
-from panewise.streaming import replay
+from panewise.streaming import relay, replay
 from panewise.streaming.client_metrics import (
     result_schema,
     send_feed_metrics,
@@ -27,7 +29,7 @@ from panewise.streaming.client_metrics import (
 )
 from panewise.streaming.closing import ON_TIME, Clock, Closing
 from panewise.streaming.dead_letters import read_dead_letters
-from panewise.streaming.pacing import Lane, MainStream
+from panewise.streaming.pacing import Lane, MainStream, pacing_for
 from panewise.streaming.runner import Run, Until
 from tests.odd_data import odd_events
 from tests.support import (
@@ -173,6 +175,36 @@ def test_the_clock_waits_for_unread_files_wherever_the_job_stops(spark, samples,
     assert nr_sent[0] < nr_sent[1] / 2
 
 
+def test_draining_a_backlog_loads_the_windows_once_and_stages_no_empty_batch(job, monkeypatch):
+    events = [event("10:00:30", client_name=name) for name in (None, None, "")]
+    job.receive(*events)
+    job.receive(failure("10:02:00"))
+    monkeypatch.setattr(relay, "following", starts := Mock(wraps=relay.following))
+    assert_same_rows(job.run(Until.DRAINED, read_limit=1), plain_metrics(events))
+    assert starts.call_count == 1
+    batches_of_panes = list(job.folder.glob("checkpoint/metrics/sources/0/[0-9]*"))
+    assert len(batches_of_panes) == 1
+
+
+def test_the_clock_opens_no_known_file_again_but_sees_a_new_one_of_the_same_age(spark, tmp_path):
+    def add_file(when):
+        arrive(tmp_path, [event(when)], "translation_events")
+        for path in tmp_path.iterdir():
+            os.utime(path, (1000, 1000))
+
+    pacing, marks = pacing_for(spark, EventFeed(str(tmp_path), read_limit=1), ON_TIME), {}
+    add_file("10:30:00")
+    taken = spark.read.parquet(str(tmp_path)).select(pacing.lane()).first()[0]
+    add_file("10:20:00")
+    lanes = {taken: Lane(1, int(at("10:30:00").timestamp()))}
+    assert pacing.advance(lanes, marks) == at("10:20:00").timestamp()
+    for path in tmp_path.iterdir():
+        # The bytes are made up for the test, so that opening the file again fails.
+        path.write_bytes(b"not a Parquet file")
+    add_file("10:10:00")
+    assert pacing.advance({}, marks) == at("10:10:00").timestamp()
+
+
 def test_windows_wait_for_the_slowest_partition_across_restarts(spark, tmp_path):
     topic, target = PartitionedTopic(f"{tmp_path}/in", tasks=2), TableSink(f"{tmp_path}/out")
     topic.create(spark, [0, 1])
