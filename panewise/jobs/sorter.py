Let the JVM compile the field typing of sort_all_fields_job

Symptom: The final sort types every field twice, for its sample and for its shuffle, and those two stages took 32 of the job's 53 CPU seconds.
Evidence: The typing alone ran several times faster without whole-stage code generation, which points to one generated method too long for the JVM to compile.
Fix: While the report is written, set Spark's limit on generated methods to the JVM's 8000 bytes, unless the user has set it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1316 -> 1069 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 19.89 -> 19.83 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6607 -> 3619 s, shuffle 9.06 -> 9.06 GB, spill 0.03 -> 0.03 GB, read 72.74 -> 73.36 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1417 -> 977 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 19.89 -> 19.83 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,12 +13,15 @@ from panewise.operators.joins import lookup
 from panewise.operators.ordering import with_sort_position
 from panewise.operators.windows import DEFAULT_GRID, WindowGrid
 from panewise.schemas import STRING
-from panewise.session import materialize
+from panewise.session import default_settings, materialize
 from panewise.sources.lines import read_lines
 from panewise.sources.quarantine import screened
 
 # Up to this many files are read back one after the other; more are quicker to order again.
 _FILES_IN_A_ROW = 128
+# The JVM only interprets a method of over 8000 bytes, and typing a dozen fields generates one.
+# With this limit Spark runs such a stage operator by operator, in methods that get compiled.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def sort_results(
@@ -54,7 +57,8 @@ def sort_lines(
         order = ["sort_position", *origin]
         columns = inference.typed_columns(objects, order, most_columns)
         report = with_sort_position(objects, "sort_text").select(*order, *columns)
-        report.orderBy(order).write.parquet(report_path)
+        with default_settings(lines.sparkSession, _SHORT_METHODS):
+            report.orderBy(order).write.parquet(report_path)
 
 
 class Report:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from panewise import schemas
 from panewise.jobs import backfill, corrections, incremental, result_runs, sorter
@@ -138,6 +139,25 @@ def test_sorter_keeps_every_value_under_its_own_type(spark, tmp_path, most_colum
     ]
 
 
+def test_sorter_types_its_fields_in_methods_short_enough_to_compile(spark, tmp_path, monkeypatch):
+    setting, limits, write = "spark.sql.codegen.hugeMethodLimit", {}, DataFrameWriter.parquet
+
+    def note_limit(writer, path):
+        limits[path] = int(spark.conf.get(setting))
+        write(writer, path)
+
+    keys = [f"field {number}" for number in range(20)]
+    texts = [json.dumps(dict.fromkeys(keys, value)) for value in (7, 7, "", None)]
+    rows = [{"line_id": 1, "file_name": "f", "raw_line": text} for text in (*texts, "{}", "", None)]
+    report = f"{tmp_path}/report"
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_limit)
+    sorter.sort_lines(frame(spark, rows, "event_lines"), report)
+    values = sorter.Report(spark, report).values().select("field_name", "text", "integer")
+    typed = [(None, 7), (None, 7), ("", None)]
+    assert_same_rows(values, [(key, *value) for key in keys for value in typed])
+    assert limits[report] <= 8000 and spark.conf.get(setting, None) is None
+
+
 def test_repaired_lines_are_merged_once_and_the_rest_stay_in_quarantine(spark, tmp_path):
     # All but the first line are spoilt on purpose.
     fields = [
